@@ -1,0 +1,402 @@
+"""Reference SQL (DuckDB dialect) stating what the queries in :mod:`panelkit.catalog` return.
+
+Each constant is a complete query over the landed tables registered as views named
+``area_reports``, ``release_files`` and ``releases``. It is written directly from the
+definitions (join every silver row to its labels, then average; windows over whole groups),
+not from the Spark plans, so the tests compare two independent formulations. Rounding goes
+through decimal text to round halves away from zero like Spark does.
+"""
+
+from __future__ import annotations
+
+# The six CSV headers a delivered file must hold, as a DuckDB list literal.
+_REQUIRED = (
+    "['Entity', 'Code', 'Year', 'Carbon intensity of GDP (kg CO2e per 2021 PPP $)', "
+    "'GDP per capita, PPP (constant 2021 international $)', 'World region according to OWID']"
+)
+
+_DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+
+FILE_HEADERS = f"""
+file_headers AS (
+  SELECT f.*,
+         list_filter({_REQUIRED}, lambda h: NOT list_contains(
+             list_transform(regexp_extract_all(f.header_line, '"[^"]*"|[^,"]+'),
+                            lambda x: replace(x, '"', '')), h)) AS missing_headers
+  FROM release_files f
+)"""
+
+PARSED = f"""
+{FILE_HEADERS},
+parsed AS (
+  SELECT a.*,
+         fh.file_id IS NOT NULL AND len(fh.missing_headers) = 0 AS accepted,
+         CASE WHEN regexp_full_match(trim(a.year), '[0-9]+') THEN TRY_CAST(trim(a.year) AS INTEGER) END AS year_v,
+         CASE WHEN regexp_full_match(trim(a.carbon_intensity), '{_DECIMAL}')
+                   AND isfinite(TRY_CAST(trim(a.carbon_intensity) AS DOUBLE))
+              THEN TRY_CAST(trim(a.carbon_intensity) AS DOUBLE) END AS ci_v,
+         CASE WHEN regexp_full_match(trim(a.gdp_per_capita), '{_DECIMAL}')
+                   AND isfinite(TRY_CAST(trim(a.gdp_per_capita) AS DOUBLE))
+              THEN TRY_CAST(trim(a.gdp_per_capita) AS DOUBLE) END AS gdp_v
+  FROM area_reports a LEFT JOIN file_headers fh USING (file_id)
+),
+classified AS (
+  SELECT *,
+         CASE WHEN NOT accepted THEN 'rejected_file'
+              WHEN code IS NULL THEN 'null_code'
+              WHEN year_v IS NULL THEN 'bad_year'
+              WHEN year_v < 1960 OR year_v > year(current_date) THEN 'year_out_of_range'
+              WHEN ci_v IS NULL THEN 'bad_carbon_intensity'
+              WHEN gdp_v IS NULL THEN 'bad_gdp_per_capita' END AS reason
+  FROM parsed
+)"""
+
+SILVER = f"""
+{PARSED},
+silver AS (
+  SELECT file_id, line_number, entity AS country, code AS iso_code, ci_v AS carbon_intensity,
+         gdp_v AS gdp_per_capita, coalesce(world_region, 'Unknown') AS region, notes, year_v AS year
+  FROM classified WHERE reason IS NULL
+)"""
+
+GOLD = f"""
+{SILVER},
+lookup AS (SELECT DISTINCT iso_code, region FROM silver WHERE region <> 'Unknown'),
+paired AS (
+  SELECT s.file_id, s.line_number, s.country, s.iso_code, s.carbon_intensity, s.gdp_per_capita,
+         l.region, s.notes, s.year
+  FROM silver s JOIN lookup l USING (iso_code)
+),
+country_gold AS (
+  SELECT country, iso_code, region, avg(carbon_intensity) AS avg_carbon_intensity,
+         avg(gdp_per_capita) AS avg_gdp_per_capita, year
+  FROM paired GROUP BY year, country, iso_code, region
+),
+region_gold AS (
+  SELECT region, avg(carbon_intensity) AS avg_carbon_intensity,
+         avg(gdp_per_capita) AS avg_gdp_per_capita, count(DISTINCT iso_code) AS countries_count, year
+  FROM paired GROUP BY year, region
+)"""
+
+
+def _round2(x: str) -> str:
+    return f"CAST(round(CAST(CAST({x} AS VARCHAR) AS DECIMAL(38, 12)), 2) AS DOUBLE)"
+
+
+BUILD_SILVER = f"WITH {SILVER} SELECT * FROM silver"
+
+QUARANTINE_REJECTED_ROWS = f"""WITH {PARSED}
+SELECT file_id, line_number, entity, code, year, carbon_intensity, gdp_per_capita, world_region,
+       notes, reason
+FROM classified WHERE reason IS NOT NULL"""
+
+REGION_LOOKUP = f"WITH {GOLD} SELECT iso_code, region FROM lookup"
+
+BACKFILLED_PANEL = f"WITH {GOLD} SELECT * FROM paired"
+
+BUILD_COUNTRY_GOLD = f"WITH {GOLD} SELECT * FROM country_gold"
+
+BUILD_REGION_GOLD = f"WITH {GOLD} SELECT * FROM region_gold"
+
+SILVER_YEAR_RANGE = f"WITH {SILVER} SELECT min(year) AS min_year, max(year) AS max_year FROM silver"
+
+SILVER_PROFILE = f"""WITH {SILVER}
+SELECT column_name, data_type, (SELECT count(*) FROM silver) AS row_count
+FROM (VALUES ('file_id', 'bigint'), ('line_number', 'bigint'), ('country', 'string'),
+             ('iso_code', 'string'), ('carbon_intensity', 'double'), ('gdp_per_capita', 'double'),
+             ('region', 'string'), ('notes', 'string'), ('year', 'int')) t(column_name, data_type)"""
+
+LAYER_PREVIEW = f"""WITH {SILVER}
+SELECT * FROM silver ORDER BY year, iso_code, file_id, line_number LIMIT 10"""
+
+REGION_LEADERS = f"""WITH {GOLD}
+SELECT region, country, iso_code, avg_carbon_intensity, avg_gdp_per_capita FROM (
+  SELECT *, row_number() OVER (PARTITION BY region
+                               ORDER BY avg_carbon_intensity, iso_code, country) AS rn
+  FROM country_gold WHERE year = 2023) WHERE rn = 1"""
+
+REGION_LEADERS_ALL_YEARS = f"""WITH {GOLD}
+SELECT year, region, country, iso_code, avg_carbon_intensity, avg_gdp_per_capita FROM (
+  SELECT *, row_number() OVER (PARTITION BY year, region
+                               ORDER BY avg_carbon_intensity, iso_code, country) AS rn
+  FROM country_gold) WHERE rn = 1"""
+
+_REGION_ENDPOINTS = """
+region_ends AS (
+  SELECT region,
+         max(CASE WHEN year = 1990 THEN avg_carbon_intensity END) AS i0,
+         max(CASE WHEN year = 2023 THEN avg_carbon_intensity END) AS i1,
+         max(CASE WHEN year = 1990 THEN avg_gdp_per_capita END) AS g0,
+         max(CASE WHEN year = 2023 THEN avg_gdp_per_capita END) AS g1
+  FROM region_gold WHERE year IN (1990, 2023) GROUP BY region
+),
+region_pct AS (
+  SELECT region,
+         CASE WHEN i0 <> 0 THEN (i0 - i1) / i0 * 100 END AS intensity_reduction_pct,
+         CASE WHEN g0 <> 0 THEN (g1 - g0) / g0 * 100 END AS gdp_growth_pct
+  FROM region_ends
+)"""
+
+_ENTITY_ENDPOINTS = """
+entity_ends AS (
+  SELECT country, iso_code, region,
+         max(CASE WHEN year = 1990 THEN avg_carbon_intensity END) AS i0,
+         max(CASE WHEN year = 2023 THEN avg_carbon_intensity END) AS i1,
+         max(CASE WHEN year = 1990 THEN avg_gdp_per_capita END) AS g0,
+         max(CASE WHEN year = 2023 THEN avg_gdp_per_capita END) AS g1
+  FROM country_gold WHERE year IN (1990, 2023) GROUP BY country, iso_code, region
+),
+entity_pct AS (
+  SELECT country, iso_code, region,
+         CASE WHEN i0 <> 0 THEN (i0 - i1) / i0 * 100 END AS intensity_reduction_pct,
+         CASE WHEN g0 <> 0 THEN (g1 - g0) / g0 * 100 END AS gdp_growth_pct,
+         i0, i1
+  FROM entity_ends
+)"""
+
+REGION_CHANGE = f"""WITH {GOLD}, {_REGION_ENDPOINTS}
+SELECT region, {_round2('intensity_reduction_pct')} AS intensity_reduction_pct,
+       {_round2('gdp_growth_pct')} AS gdp_growth_pct
+FROM region_pct"""
+
+REGION_COVERAGE = f"WITH {GOLD} SELECT region, countries_count FROM region_gold WHERE year = 2023"
+
+
+def _counter_trend(require_region_improved: bool) -> str:
+    extra = "AND r.intensity_reduction_pct > 0" if require_region_improved else ""
+    return f"""WITH {GOLD}, {_REGION_ENDPOINTS}, {_ENTITY_ENDPOINTS}
+SELECT country, iso_code, region, {_round2('e.intensity_reduction_pct')} AS entity_improvement_pct,
+       {_round2('r.intensity_reduction_pct')} AS group_improvement_pct
+FROM entity_pct e LEFT JOIN region_pct r USING (region)
+WHERE e.i0 IS NOT NULL AND e.i1 IS NOT NULL AND e.intensity_reduction_pct < 0 {extra}
+ORDER BY e.intensity_reduction_pct, iso_code, country, region
+LIMIT 10"""
+
+
+COUNTER_TREND_COUNTRIES = _counter_trend(False)
+
+COUNTER_TREND_IN_IMPROVING_REGIONS = _counter_trend(True)
+
+REGION_DECOUPLING = f"""WITH {GOLD}, {_REGION_ENDPOINTS}
+SELECT region, intensity_reduction_pct, gdp_growth_pct,
+       CASE WHEN intensity_reduction_pct IS NOT NULL AND gdp_growth_pct IS NOT NULL
+            THEN gdp_growth_pct > 0 AND intensity_reduction_pct >= 0 END AS is_decoupled
+FROM region_pct"""
+
+ENTITY_DECOUPLING = f"""WITH {GOLD}, {_ENTITY_ENDPOINTS}
+SELECT country, iso_code, region, intensity_reduction_pct, gdp_growth_pct,
+       CASE WHEN intensity_reduction_pct IS NOT NULL AND gdp_growth_pct IS NOT NULL
+            THEN gdp_growth_pct > 0 AND intensity_reduction_pct >= 0 END AS is_decoupled
+FROM entity_pct"""
+
+ENTITY_CHANGE = f"""WITH {GOLD}, {_ENTITY_ENDPOINTS}
+SELECT country, iso_code, region, intensity_reduction_pct, gdp_growth_pct FROM entity_pct"""
+
+REGION_DECOUPLED_SHARE = f"""WITH {GOLD}, {_ENTITY_ENDPOINTS},
+flags AS (
+  SELECT region, CASE WHEN intensity_reduction_pct IS NOT NULL AND gdp_growth_pct IS NOT NULL
+                      THEN gdp_growth_pct > 0 AND intensity_reduction_pct >= 0 END AS d
+  FROM entity_pct)
+SELECT region, count(*) AS series, sum(CASE WHEN d THEN 1 ELSE 0 END) AS decoupled,
+       sum(CASE WHEN d THEN 1 ELSE 0 END) / count(*) AS share
+FROM flags WHERE d IS NOT NULL GROUP BY region"""
+
+YEAR_KPIS = f"""WITH {GOLD}
+SELECT year, avg(avg_carbon_intensity) AS mean_carbon_intensity, count(*) AS countries,
+       avg(avg_gdp_per_capita) AS mean_gdp_per_capita
+FROM country_gold GROUP BY year"""
+
+YEAR_P95_INTENSITY = f"""WITH {GOLD}
+SELECT year, quantile_cont(avg_carbon_intensity, 0.95) AS p95_carbon_intensity
+FROM country_gold GROUP BY year"""
+
+MAP_VALUES = f"""WITH {GOLD},
+caps AS (SELECT year, quantile_cont(avg_carbon_intensity, 0.95) AS p FROM country_gold GROUP BY year)
+SELECT year, iso_code, country, region, avg_carbon_intensity,
+       greatest(0.0, least(avg_carbon_intensity, p)) AS color_value
+FROM country_gold JOIN caps USING (year)"""
+
+TOP10_INTENSITY_BY_YEAR = f"""WITH {GOLD}
+SELECT year, rank, country, iso_code, region, avg_carbon_intensity FROM (
+  SELECT *, CAST(row_number() OVER (PARTITION BY year ORDER BY avg_carbon_intensity DESC,
+                                    iso_code, country, region) AS INTEGER) AS rank
+  FROM country_gold) WHERE rank <= 10"""
+
+REGION_TREND_LINES = f"WITH {GOLD} SELECT region, year, avg_carbon_intensity FROM region_gold"
+
+REGION_PAIRED_SERIES = f"""WITH {GOLD}
+SELECT region, year, avg_gdp_per_capita, avg_carbon_intensity FROM region_gold"""
+
+REGION_BASE100_INDEX = f"""WITH {GOLD},
+based AS (
+  SELECT region, year, avg_gdp_per_capita AS g, avg_carbon_intensity AS i,
+         first_value(avg_gdp_per_capita) OVER w AS g0, first_value(avg_carbon_intensity) OVER w AS i0
+  FROM region_gold WINDOW w AS (PARTITION BY region ORDER BY year))
+SELECT region, year, 'gdp_per_capita_index' AS indicator, CASE WHEN g0 <> 0 THEN g / g0 * 100 END AS value FROM based
+UNION ALL
+SELECT region, year, 'carbon_intensity_index', CASE WHEN i0 <> 0 THEN i / i0 * 100 END FROM based"""
+
+ENTITY_TRAJECTORIES = f"""WITH {GOLD}
+SELECT country, iso_code, region, year, avg_gdp_per_capita, avg_carbon_intensity FROM country_gold"""
+
+AVAILABLE_YEARS = f"WITH {GOLD} SELECT DISTINCT year FROM country_gold ORDER BY year DESC"
+
+AVAILABLE_REGIONS = f"WITH {GOLD} SELECT DISTINCT region FROM region_gold ORDER BY region"
+
+CONFLICTING_REGION_LABELS = f"""WITH {GOLD}
+SELECT iso_code, list_sort(list(region)) AS labels, count(*) AS n_labels
+FROM lookup GROUP BY iso_code HAVING count(*) >= 2"""
+
+UNLABELLED_CODES = f"""WITH {SILVER}
+SELECT iso_code, count(*) AS silver_rows FROM silver GROUP BY iso_code
+HAVING sum(CASE WHEN region <> 'Unknown' THEN 1 ELSE 0 END) = 0"""
+
+ENTITY_COVERAGE = f"""WITH {SILVER}
+SELECT iso_code, min(year) AS first_year, max(year) AS last_year, count(DISTINCT year) AS years,
+       max(year) - min(year) + 1 - count(DISTINCT year) AS missing_years
+FROM silver GROUP BY iso_code"""
+
+PANEL_REPEATS = f"""WITH {SILVER}
+SELECT iso_code, year, count(*) AS rows, count(DISTINCT carbon_intensity) AS distinct_values
+FROM silver GROUP BY iso_code, year HAVING count(*) > 1"""
+
+DECADE_MEANS = f"""WITH {GOLD}
+SELECT region, CAST(floor(year / 10) * 10 AS INTEGER) AS decade,
+       avg(avg_carbon_intensity) AS mean_carbon_intensity, avg(avg_gdp_per_capita) AS mean_gdp_per_capita,
+       count(*) AS years
+FROM region_gold GROUP BY ALL"""
+
+INVALID_CODES = f"""WITH {SILVER}
+SELECT iso_code, regexp_full_match(iso_code, '[A-Z]{{3}}') AS is_valid, count(*) AS rows
+FROM silver GROUP BY iso_code"""
+
+EFFICIENCY_RANKING = f"""WITH {GOLD},
+scored AS (SELECT year, country, iso_code, region,
+                  CASE WHEN avg_carbon_intensity <> 0 THEN 1.0 / avg_carbon_intensity END AS efficiency
+           FROM country_gold)
+SELECT *, CAST(rank() OVER (PARTITION BY year ORDER BY efficiency DESC NULLS LAST) AS INTEGER) AS efficiency_rank
+FROM scored"""
+
+YEAR_OVER_YEAR_CHANGE = f"""WITH {GOLD},
+lagged AS (
+  SELECT country, iso_code, region, year, avg_carbon_intensity AS i, avg_gdp_per_capita AS g,
+         lag(year) OVER w AS prev_year, lag(avg_carbon_intensity) OVER w AS pi,
+         lag(avg_gdp_per_capita) OVER w AS pg
+  FROM country_gold WINDOW w AS (PARTITION BY country, iso_code, region ORDER BY year))
+SELECT country, iso_code, region, year, prev_year,
+       CASE WHEN pi <> 0 THEN (pi - i) / pi * 100 END AS intensity_reduction_pct,
+       CASE WHEN pg <> 0 THEN (g - pg) / pg * 100 END AS gdp_growth_pct
+FROM lagged WHERE prev_year IS NOT NULL"""
+
+ENTITY_VS_REGION_GAP = f"""WITH {GOLD}
+SELECT c.year, c.country, c.iso_code, c.region,
+       CASE WHEN r.avg_carbon_intensity <> 0
+            THEN (c.avg_carbon_intensity - r.avg_carbon_intensity) / r.avg_carbon_intensity * 100 END AS intensity_gap_pct,
+       CASE WHEN r.avg_gdp_per_capita <> 0
+            THEN (c.avg_gdp_per_capita - r.avg_gdp_per_capita) / r.avg_gdp_per_capita * 100 END AS gdp_gap_pct
+FROM country_gold c JOIN region_gold r USING (year, region)"""
+
+ENTITY_BASE100_INDEX = f"""WITH {GOLD},
+based AS (
+  SELECT country, iso_code, region, year, avg_gdp_per_capita AS g, avg_carbon_intensity AS i,
+         first_value(avg_gdp_per_capita) OVER w AS g0, first_value(avg_carbon_intensity) OVER w AS i0
+  FROM country_gold WINDOW w AS (PARTITION BY country, iso_code, region ORDER BY year))
+SELECT country, iso_code, region, year,
+       CASE WHEN g0 <> 0 THEN g / g0 * 100 END AS gdp_per_capita_index,
+       CASE WHEN i0 <> 0 THEN i / i0 * 100 END AS carbon_intensity_index
+FROM based"""
+
+ENTITY_INTENSITY_TREND = f"""WITH {GOLD}
+SELECT country, iso_code, region, count(*) AS n_years,
+       regr_slope(avg_carbon_intensity, year) AS slope, avg(avg_carbon_intensity) AS mean_carbon_intensity
+FROM country_gold GROUP BY country, iso_code, region HAVING count(*) >= 2"""
+
+DUPLICATE_RAW_LINES = """SELECT file_id, line_number, count(*) AS copies FROM area_reports
+GROUP BY file_id, line_number HAVING count(*) > 1"""
+
+VALIDATE_RELEASE_FILES = f"""WITH {FILE_HEADERS},
+counts AS (SELECT file_id, count(DISTINCT line_number) AS landed_lines, count(*) AS n
+           FROM area_reports GROUP BY file_id)
+SELECT fh.file_id, fh.release_id, len(fh.missing_headers) = 0 AS header_ok, fh.missing_headers,
+       fh.release_id IN (SELECT release_id FROM releases) AS release_known, fh.declared_rows,
+       coalesce(c.landed_lines, 0) AS landed_lines, coalesce(c.n - c.landed_lines, 0) AS repeated_lines,
+       CASE WHEN fh.declared_rows IS NOT NULL THEN fh.declared_rows = coalesce(c.landed_lines, 0) END AS count_matches,
+       CASE WHEN len(fh.missing_headers) = 0 THEN 'accepted' ELSE 'rejected' END AS status
+FROM file_headers fh LEFT JOIN counts c USING (file_id)"""
+
+RELEASE_LATENESS = """WITH f AS (
+  SELECT file_id, release_id, published_at, landed_at
+  FROM release_files JOIN releases USING (release_id))
+SELECT file_id, release_id, published_at, landed_at,
+       (epoch_us(landed_at) - epoch_us(published_at)) / 1e6 AS delay_seconds,
+       EXISTS (SELECT 1 FROM f g WHERE g.published_at > f.published_at AND g.landed_at < f.landed_at)
+         AS landed_out_of_order
+FROM f"""
+
+DAILY_LANDING_VOLUME = """SELECT CAST(f.landed_at AS DATE) AS landing_date, count(DISTINCT a.file_id) AS files,
+       count(*) AS lines
+FROM area_reports a JOIN release_files f USING (file_id) GROUP BY 1"""
+
+_VERSIONED = f"""
+{SILVER},
+published AS (
+  SELECT s.*, f.release_id, r.published_at
+  FROM silver s JOIN release_files f USING (file_id) JOIN releases r USING (release_id)
+)"""
+
+CURRENT_PANEL = f"""WITH {_VERSIONED}
+SELECT iso_code, year, country, carbon_intensity, gdp_per_capita, region, release_id, published_at
+FROM (SELECT *, row_number() OVER (PARTITION BY iso_code, year
+        ORDER BY published_at DESC, release_id DESC, file_id DESC, line_number DESC) AS rn
+      FROM published) WHERE rn = 1"""
+
+_CURRENT_PAIRED = f"""WITH {_VERSIONED},
+lookup AS (SELECT DISTINCT iso_code, region FROM silver WHERE region <> 'Unknown'),
+cur AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY iso_code, year
+        ORDER BY published_at DESC, release_id DESC, file_id DESC, line_number DESC) AS rn
+      FROM published) WHERE rn = 1),
+paired AS (SELECT c.country, c.iso_code, l.region, c.carbon_intensity, c.gdp_per_capita, c.year
+           FROM cur c JOIN lookup l USING (iso_code))"""
+
+CURRENT_COUNTRY_GOLD = f"""{_CURRENT_PAIRED}
+SELECT country, iso_code, region, avg(carbon_intensity) AS avg_carbon_intensity,
+       avg(gdp_per_capita) AS avg_gdp_per_capita, year
+FROM paired GROUP BY year, country, iso_code, region"""
+
+CURRENT_REGION_GOLD = f"""{_CURRENT_PAIRED}
+SELECT region, avg(carbon_intensity) AS avg_carbon_intensity, avg(gdp_per_capita) AS avg_gdp_per_capita,
+       count(DISTINCT iso_code) AS countries_count, year
+FROM paired GROUP BY year, region"""
+
+_RELEASE_VERSIONS = f"""WITH {_VERSIONED},
+versions AS (
+  SELECT iso_code, year, release_id, published_at, carbon_intensity, gdp_per_capita FROM (
+    SELECT *, row_number() OVER (PARTITION BY iso_code, year, release_id
+                                 ORDER BY file_id DESC, line_number DESC) AS rn
+    FROM published) WHERE rn = 1)"""
+
+REVISION_SUMMARY = f"""{_RELEASE_VERSIONS},
+ordered AS (
+  SELECT *, first_value(carbon_intensity) OVER w AS first_ci, last_value(carbon_intensity) OVER w AS last_ci,
+         count(*) OVER (PARTITION BY iso_code, year) AS n
+  FROM versions
+  WINDOW w AS (PARTITION BY iso_code, year ORDER BY published_at, release_id
+               ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING))
+SELECT DISTINCT iso_code, year, n AS versions, first_ci AS first_carbon_intensity,
+       last_ci AS latest_carbon_intensity,
+       CASE WHEN first_ci <> 0 THEN (last_ci - first_ci) / first_ci * 100 END AS revision_pct
+FROM ordered"""
+
+RELEASE_CHANGE_COUNTS = f"""{_RELEASE_VERSIONS},
+prev AS (
+  SELECT *, lag(carbon_intensity) OVER w AS pci, lag(gdp_per_capita) OVER w AS pgdp,
+         lag(release_id) OVER w AS prid
+  FROM versions WINDOW w AS (PARTITION BY iso_code, year ORDER BY published_at, release_id))
+SELECT release_id, count(*) AS cells,
+       sum(CASE WHEN prid IS NULL THEN 1 ELSE 0 END) AS new_cells,
+       sum(CASE WHEN prid IS NOT NULL AND (carbon_intensity IS DISTINCT FROM pci
+                                        OR gdp_per_capita IS DISTINCT FROM pgdp) THEN 1 ELSE 0 END) AS revised_cells,
+       sum(CASE WHEN prid IS NOT NULL AND carbon_intensity IS NOT DISTINCT FROM pci
+                 AND gdp_per_capita IS NOT DISTINCT FROM pgdp THEN 1 ELSE 0 END) AS unchanged_cells
+FROM prev GROUP BY release_id"""
