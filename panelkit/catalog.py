@@ -9,13 +9,16 @@ from the scans to its result; jobs that must store tables write under the shared
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelkit.operators import aggregates, audit, change, labels, ranking, versions
-from panelkit.plans import reports
-from panelkit.plans.layers import PanelLayers
-from panelkit.sources.tables import Landed
+from panelkit.plans import jobs, reports
+from panelkit.plans.layers import LayerPaths, PanelLayers, write_bronze, write_gold, write_silver
+from panelkit.session import fresh_dir
+from panelkit.sources.tables import Landed, normalize_names, scan_optional, scan_parquet
 from panelkit.spec import CARBON_PANEL
 
 P = CARBON_PANEL
@@ -322,3 +325,136 @@ def release_change_counts(spark: SparkSession, root: str) -> DataFrame:
     return versions.release_change_counts(
         versions.release_versions(_published_silver(spark, root))
     )
+
+
+# Jobs that store layers under the shared work folder and return what they stored.
+
+
+def land_bronze(spark: SparkSession, root: str) -> DataFrame:
+    """Land the delivered rows unchanged as bronze; returns the stored table."""
+    path = fresh_dir(spark, "bronze")
+    write_bronze(Landed.load(spark, root).area_reports, path)
+    return scan_parquet(spark, path)
+
+
+def build_silver(spark: SparkSession, root: str) -> DataFrame:
+    """Clean the landed rows into silver, stored by year; returns the stored table."""
+    path = fresh_dir(spark, "silver")
+    write_silver(_layers(spark, root).silver(), path)
+    return scan_parquet(spark, path)
+
+
+def _stored_gold(spark: SparkSession, root: str) -> LayerPaths:
+    paths = LayerPaths(fresh_dir(spark, "layers"))
+    jobs.build_gold_from(spark, _layers(spark, root).silver(), paths)
+    return paths
+
+
+def build_country_gold(spark: SparkSession, root: str) -> DataFrame:
+    """Build and store the country gold table by year; returns the stored table."""
+    path = fresh_dir(spark, "gold_country")
+    write_gold(_layers(spark, root).country_gold(), path, "gold_country")
+    return scan_parquet(spark, path)
+
+
+def build_region_gold(spark: SparkSession, root: str) -> DataFrame:
+    """Build and store the region gold table by year; returns the stored table."""
+    path = fresh_dir(spark, "gold_region")
+    write_gold(_layers(spark, root).region_gold(), path, "gold_region")
+    return scan_parquet(spark, path)
+
+
+def build_trends_gold(spark: SparkSession, root: str) -> DataFrame:
+    """Build and store the trends gold table (the region table's rows); returns it."""
+    path = fresh_dir(spark, "gold_trends")
+    write_gold(_layers(spark, root).region_gold(), path, "gold_trends")
+    return scan_parquet(spark, path)
+
+
+def refresh_all_layers(spark: SparkSession, root: str) -> DataFrame:
+    """Run bronze, silver and the three gold tables in order; rows written per table."""
+    paths = LayerPaths(fresh_dir(spark, "layers"))
+    written = jobs.refresh_all_layers(spark, Landed.load(spark, root), paths)
+    rows = [(layer, written[layer].rows) for layer in LAYER_ORDER]
+    return spark.createDataFrame(rows, "layer string, rows bigint")
+
+
+LAYER_ORDER = ["bronze", "silver", "gold_country", "gold_region", "gold_trends"]
+
+
+def load_gold_optional(spark: SparkSession, root: str) -> DataFrame | None:
+    """Store the country gold table, then open it as the dashboard does (names normalized)."""
+    path = fresh_dir(spark, "gold_country")
+    write_gold(_layers(spark, root).country_gold(), path, "gold_country")
+    table = scan_optional(spark, path)
+    return None if table is None else normalize_names(table)
+
+
+def insight_report(spark: SparkSession, root: str) -> DataFrame:
+    """The insight report over stored gold tables, all sections in one long frame."""
+    paths = _stored_gold(spark, root)
+    report = reports.insight_report(
+        scan_parquet(spark, paths.gold_country), scan_parquet(spark, paths.gold_region)
+    )
+    return report.as_long()
+
+
+def dashboard_refresh(spark: SparkSession, root: str) -> DataFrame:
+    """Every dashboard number over stored gold tables, in one long frame."""
+    paths = _stored_gold(spark, root)
+    board = reports.dashboard(
+        scan_parquet(spark, paths.gold_country), scan_parquet(spark, paths.gold_trends)
+    )
+    return board.as_long()
+
+
+def landing_cutoff(spark: SparkSession, root: str) -> dt.datetime:
+    """The cut-off used by the incremental jobs: the lower median of the files' landing times,
+    so about half of the files landed at or before it. One aggregate, one value returned."""
+    files = Landed.load(spark, root).release_files
+    micros = files.select(
+        F.timestamp_diff("MICROSECOND", F.lit(_EPOCH), F.col("landed_at")).alias("us")
+    )
+    value = micros.agg(F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY us)").alias("t")).first()["t"]
+    return _EPOCH + dt.timedelta(microseconds=int(value))
+
+
+_EPOCH = dt.datetime(1970, 1, 1)
+
+
+def incremental_silver_refresh(spark: SparkSession, root: str) -> DataFrame:
+    """Silver for files landed up to a cut-off, then an incremental run for the rest, and a
+    repeated run; returns the resulting silver rows."""
+    landed = Landed.load(spark, root)
+    cutoff = landing_cutoff(spark, root)
+    target = jobs.IncrementalSilver(fresh_dir(spark, "incremental"))
+    jobs.refresh_silver(spark, landed, target, None, cutoff)
+    jobs.refresh_silver(spark, landed, target, cutoff)
+    return target.read(spark)
+
+
+def incremental_gold_refresh(spark: SparkSession, root: str) -> DataFrame:
+    """Gold built from files landed up to a cut-off, then refreshed for the later files by
+    rewriting only affected years; returns the region gold rows."""
+    landed = Landed.load(spark, root)
+    cutoff = landing_cutoff(spark, root)
+    paths = LayerPaths(fresh_dir(spark, "layers"))
+    write_silver(_layers(spark, root).silver(), paths.silver)
+    silver = scan_parquet(spark, paths.silver)
+    jobs.build_gold_from(spark, jobs.silver_of_files(silver, landed.release_files, None, cutoff), paths)
+    jobs.refresh_gold_years(spark, paths.silver, landed.release_files, paths, cutoff)
+    return scan_parquet(spark, paths.gold_region)
+
+
+def rewrite_gold_years(spark: SparkSession, root: str) -> DataFrame:
+    """Country gold of files up to a cut-off, then the years present in the gold of the later
+    files alone replaced by those rows; returns the resulting table."""
+    landed = Landed.load(spark, root)
+    cutoff = landing_cutoff(spark, root)
+    silver = _layers(spark, root).silver()
+    path = fresh_dir(spark, "gold_country")
+    before = jobs.silver_of_files(silver, landed.release_files, None, cutoff)
+    after = jobs.silver_of_files(silver, landed.release_files, cutoff, None)
+    write_gold(aggregates.entity_period_means(before), path, "gold_country")
+    write_gold(aggregates.entity_period_means(after), path, "gold_country")
+    return scan_parquet(spark, path)

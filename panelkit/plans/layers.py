@@ -100,7 +100,8 @@ class WriteReport:
         return int(self.metrics.get("rows", 0))
 
 
-def _observed(df: DataFrame, name: str, *extra) -> tuple[DataFrame, Observation]:
+def observe_rows(df: DataFrame, name: str, *extra) -> tuple[DataFrame, Observation]:
+    """``df`` with a row count (and ``extra`` aggregates) observed as it is consumed."""
     obs = Observation(name)
     return df.observe(obs, F.count(F.lit(1)).alias("rows"), *extra), obs
 
@@ -111,7 +112,7 @@ def write_bronze(area_reports: DataFrame, path: str, required: list[str] | None
     Extra columns are kept; repeated rows stay repeated. The whole table is replaced.
     """
     check_required_columns(area_reports, required or CARBON_RULES.required_raw)
-    observed, obs = _observed(area_reports, "bronze")
+    observed, obs = observe_rows(area_reports, "bronze")
     write_snapshot(observed, path)
     return WriteReport(path, {**obs.get, "schema": area_reports.schema.simpleString()})
 
@@ -121,7 +122,7 @@ def write_silver(silver: DataFrame, path: str, panel: Panel = CARBON_PANEL) -> W
 
     Row count and period range are observed during the write.
     """
-    observed, obs = _observed(
+    observed, obs = observe_rows(
         silver,
         "silver",
         F.min(panel.period).alias("min_year"),
@@ -133,7 +134,7 @@ def write_silver(silver: DataFrame, path: str, panel: Panel = CARBON_PANEL) -> W
 
 def write_gold(gold: DataFrame, path: str, name: str, panel: Panel = CARBON_PANEL) -> WriteReport:
     """Store a gold table partitioned by period, replacing only the periods present."""
-    observed, obs = _observed(gold, name)
+    observed, obs = observe_rows(gold, name)
     write_partitions(observed, path, panel.period)
     return WriteReport(path, obs.get)
 

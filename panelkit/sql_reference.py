@@ -400,3 +400,37 @@ SELECT release_id, count(*) AS cells,
        sum(CASE WHEN prid IS NOT NULL AND carbon_intensity IS NOT DISTINCT FROM pci
                  AND gdp_per_capita IS NOT DISTINCT FROM pgdp THEN 1 ELSE 0 END) AS unchanged_cells
 FROM prev GROUP BY release_id"""
+
+
+def _country_gold_of(src: str, prefix: str) -> str:
+    """CTEs building the country gold table over the silver rows in ``src`` (own lookup)."""
+    return f"""
+{prefix}_lookup AS (SELECT DISTINCT iso_code, region FROM {src} WHERE region <> 'Unknown'),
+{prefix}_gold AS (
+  SELECT s.country, s.iso_code, l.region, avg(s.carbon_intensity) AS avg_carbon_intensity,
+         avg(s.gdp_per_capita) AS avg_gdp_per_capita, s.year
+  FROM {src} s JOIN {prefix}_lookup l USING (iso_code)
+  GROUP BY s.year, s.country, s.iso_code, l.region)"""
+
+
+# The incremental jobs' cut-off: the lower median of the files' landing times.
+_CUTOFF = "cutoff AS (SELECT quantile_disc(landed_at, 0.5) AS t FROM release_files)"
+
+REWRITE_GOLD_YEARS = f"""WITH {SILVER}, {_CUTOFF},
+timed AS (SELECT s.*, f.landed_at FROM silver s JOIN release_files f USING (file_id)),
+before_rows AS (SELECT * FROM timed WHERE landed_at <= (SELECT t FROM cutoff)),
+after_rows AS (SELECT * FROM timed WHERE landed_at > (SELECT t FROM cutoff)),
+{_country_gold_of('before_rows', 'old')},
+{_country_gold_of('after_rows', 'new')}
+SELECT * FROM new_gold
+UNION ALL
+SELECT * FROM old_gold WHERE year NOT IN (SELECT DISTINCT year FROM new_gold)"""
+
+REFRESH_ALL_LAYERS = f"""WITH {GOLD}
+SELECT 'bronze' AS layer, (SELECT count(*) FROM area_reports) AS rows
+UNION ALL SELECT 'silver', (SELECT count(*) FROM silver)
+UNION ALL SELECT 'gold_country', (SELECT count(*) FROM country_gold)
+UNION ALL SELECT 'gold_region', (SELECT count(*) FROM region_gold)
+UNION ALL SELECT 'gold_trends', (SELECT count(*) FROM region_gold)"""
+
+LAND_BRONZE = "SELECT * FROM area_reports"
