@@ -1,16 +1,16 @@
 """Batch jobs that store layers: full refresh, incremental silver and gold refresh, year rewrite.
 
-Incremental silver is partitioned by ``year`` and then by the files' ``landing_date``. A run for
-files landed after a cut-off recomputes every landing day it touches (including files of that
-day landed before the cut-off, which give identical rows) and replaces exactly those
-``(year, landing_date)`` partitions. Replacing is idempotent, so a rerun, or a run resumed after a
-stop part-way, yields the same table: no file is added twice or lost. A processed-files table,
-partitioned the same way by landing day, records which files each day's rows came from.
+Incremental silver appends the rows of newly landed files to the year partitions and keeps two
+small logs: files a run has started and files whose rows are committed. Readers see only rows of
+committed ``(file, run)`` pairs, so a run interrupted before its commit leaves nothing visible
+and its files are added again by the next run. Gold is refreshed by rewriting only the years that new rows or new labels
+change.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,14 +27,13 @@ from panelkit.plans.layers import (
     LayerPaths,
     PanelLayers,
     WriteReport,
-    observe_rows,
     write_bronze,
     write_gold,
     write_gold_tables,
     write_silver,
 )
-from panelkit.sources.sinks import write_partitions
-from panelkit.sources.tables import Landed, scan_parquet
+from panelkit.sources.sinks import append_partitions, write_partitions
+from panelkit.sources.tables import Landed, scan_optional, scan_parquet
 from panelkit.spec import CARBON_PANEL, CARBON_RULES, SILVER_COLUMNS, CleaningRules, Panel
 
 
@@ -67,7 +66,14 @@ def files_landed(release_files: DataFrame, after: dt.datetime | None, until: dt.
 
 @dataclass
 class IncrementalSilver:
-    """Locations of the incrementally maintained silver table and its processed-files record."""
+    """An incrementally maintained silver table with its file logs.
+
+    ``silver`` is partitioned by year; each row carries the ``run_id`` of the run that wrote it.
+    ``started`` records, per run, the files it is about to add; ``committed`` records a file and
+    its run once all of that run's rows are written. A row is part of silver exactly when its
+    ``(file_id, run_id)`` is committed, so rows left by a run that stopped before its commit are
+    never read, and the files of that run are added again by the next run.
+    """
 
     root: str
 
@@ -76,12 +82,32 @@ class IncrementalSilver:
         return f"{self.root}/silver/carbon_intensity"
 
     @property
-    def processed(self) -> str:
-        return f"{self.root}/silver/_processed_files"
+    def started(self) -> str:
+        return f"{self.root}/silver/_files_started"
+
+    @property
+    def committed(self) -> str:
+        return f"{self.root}/silver/_files_committed"
 
     def read(self, spark: SparkSession) -> DataFrame:
-        """Silver rows in the standard silver column order."""
-        return scan_parquet(spark, self.silver).select(*SILVER_COLUMNS)
+        """Committed silver rows in the standard silver column order.
+
+        The committed log has one row per file, so the planner broadcasts it while it is small
+        and otherwise joins it by ``file_id``.
+        """
+        rows = scan_optional(spark, self.silver)
+        committed = scan_optional(spark, self.committed)
+        if rows is None or committed is None:
+            return spark.createDataFrame([], _silver_schema(spark))
+        visible = rows.join(committed.select("file_id", "run_id"), ["file_id", "run_id"], "left_semi")
+        return visible.select(*SILVER_COLUMNS)
+
+
+def _silver_schema(spark: SparkSession):
+    return (
+        "file_id bigint, line_number bigint, country string, iso_code string, "
+        "carbon_intensity double, gdp_per_capita double, region string, notes string, year int"
+    )
 
 
 def refresh_silver(
@@ -93,36 +119,74 @@ def refresh_silver(
     rules: CleaningRules = CARBON_RULES,
     panel: Panel = CARBON_PANEL,
 ) -> WriteReport:
-    """Add to silver the files landed after ``after`` (all files when ``None``), up to ``until``.
+    """Append to silver the rows of files landed in ``(after, until]`` not yet committed.
 
-    Every landing day holding such a file is recomputed in full (its files landed up to
-    ``until``) and its ``(year, landing_date)`` partitions replaced, then the day's files are
-    recorded as processed. Both writes replace partitions, so repeating the run is harmless.
+    Steps: tidy what an interrupted run left behind, record the files this run starts, append
+    their silver rows (tagged with the run) to the year partitions, then commit the files.
+    Running again with no new files writes nothing; a run after a stop adds the stopped run's
+    files once.
     """
-    new_files = files_landed(landed.release_files, after, until)
-    days = new_files.select(F.to_date("landed_at").alias("landing_date")).distinct()
-    day_files = (
-        files_landed(landed.release_files, None, until)
-        .withColumn("landing_date", F.to_date("landed_at"))
-        .join(days, "landing_date", "left_semi")
+    compact_uncommitted(spark, target, panel)
+    committed = scan_optional(spark, target.committed)
+    candidates = files_landed(landed.release_files, after, until).select("file_id", "landed_at")
+    if committed is not None:
+        candidates = candidates.join(committed.select("file_id"), "file_id", "left_anti")
+    run_id = uuid.uuid4().hex
+    new_files = candidates.withColumn("run_id", F.lit(run_id)).checkpoint(eager=True)
+    if not new_files.take(1):
+        return WriteReport(target.silver, {"rows": 0})
+    new_files.write.mode("append").parquet(target.started)
+    append_silver_rows(landed, new_files, target, run_id, rules, panel)
+    new_files.write.mode("append").parquet(target.committed)
+    return WriteReport(target.silver, {"run_id": run_id})
+
+
+def append_silver_rows(
+    landed: Landed,
+    new_files: DataFrame,
+    target: IncrementalSilver,
+    run_id: str,
+    rules: CleaningRules = CARBON_RULES,
+    panel: Panel = CARBON_PANEL,
+) -> None:
+    """Append the silver rows of ``new_files``, tagged with ``run_id``, to the year partitions."""
+    ids = new_files.select("file_id")
+    files = accepted_files(landed.release_files, rules).join(ids, "file_id", "left_semi")
+    rows = landed.area_reports.join(ids, "file_id", "left_semi")
+    silver = silver_rows(classify_landed(rows, files.select("file_id"), rules, panel), rules, panel)
+    tagged = silver.select(*[c for c in silver.columns if c != panel.period], F.lit(run_id).alias("run_id"), panel.period)
+    append_partitions(tagged, target.silver, panel.period)
+
+
+def compact_uncommitted(spark: SparkSession, target: IncrementalSilver, panel: Panel = CARBON_PANEL) -> list[int]:
+    """Rewrite the years holding rows of runs that started but never committed, keeping only
+    committed rows; returns those years.
+
+    Reads never see such rows anyway (see :meth:`IncrementalSilver.read`); this only keeps
+    them from accumulating. A year whose rows all came from a stopped run keeps its files,
+    which stay invisible.
+    """
+    started = scan_optional(spark, target.started)
+    committed = scan_optional(spark, target.committed)
+    silver = scan_optional(spark, target.silver)
+    if started is None or silver is None:
+        return []
+    runs = started.select("run_id").distinct()
+    if committed is not None:
+        runs = runs.join(committed.select("run_id").distinct(), "run_id", "left_anti")
+    runs = runs.checkpoint(eager=True)
+    if not runs.take(1):
+        return []
+    years = sorted(
+        r[0] for r in silver.join(runs, "run_id", "left_semi").select(panel.period).distinct().collect()
     )
-    files = accepted_files(day_files, rules).withColumn("landing_date", F.to_date("landed_at"))
-    rows = landed.area_reports.join(day_files.select("file_id"), "file_id", "left_semi")
-    classified = classify_landed(rows, files.select("file_id", "landing_date"), rules, panel)
-    silver = silver_rows(classified, rules, panel, extra=["landing_date"])
-    report = write_silver_days(silver, target.silver, panel)
-    processed = day_files.select(
-        "file_id", "landed_at", F.current_timestamp().alias("processed_at"), "landing_date"
+    if not years or committed is None:
+        return []
+    kept = silver.where(F.col(panel.period).isin(years)).join(
+        committed.select("file_id", "run_id"), ["file_id", "run_id"], "left_semi"
     )
-    write_partitions(processed, target.processed, "landing_date")
-    return report
-
-
-def write_silver_days(silver: DataFrame, path: str, panel: Panel = CARBON_PANEL) -> WriteReport:
-    """Replace the ``(year, landing_date)`` partitions present in ``silver``."""
-    observed, obs = observe_rows(silver, "silver_days")
-    write_partitions(observed, path, [panel.period, "landing_date"])
-    return WriteReport(path, obs.get)
+    write_partitions(kept.checkpoint(eager=True), target.silver, panel.period)
+    return years
 
 
 def silver_of_files(silver: DataFrame, release_files: DataFrame, after=None, until=None) -> DataFrame:
@@ -191,6 +255,8 @@ def quarantine_job(landed: Landed, path: str, rules: CleaningRules = CARBON_RULE
 
 __all__ = [
     "IncrementalSilver",
+    "append_silver_rows",
+    "compact_uncommitted",
     "build_gold_from",
     "files_landed",
     "quarantine_job",
