@@ -459,3 +459,9 @@ def rewrite_gold_years(spark: SparkSession, root: str) -> DataFrame:
     write_gold(aggregates.entity_period_means(before), path, "gold_country")
     write_gold(aggregates.entity_period_means(after), path, "gold_country")
     return scan_parquet(spark, path)
+
+
+def quarantine_reason_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Landed lines kept out of silver, counted per first failing check."""
+    quarantine = _layers(spark, root).quarantine()
+    return quarantine.groupBy("reason").agg(F.count(F.lit(1)).alias("rows"))

@@ -1,23 +1,22 @@
 """The medallion layers: bronze (landed text), silver (clean panel), gold (aggregates).
 
-The ``*_rows`` functions build each layer lazily from the landed tables, so a report over gold
-compiles into one plan from the scan of the landed lines to the result, with filters and column
-pruning reaching the Parquet scan. The ``write_*`` jobs store a layer and return what was written,
+:class:`PanelLayers` builds each layer from the landed tables, so a report over gold compiles
+into one plan from the scan of the landed lines to the result, with filters and column pruning
+reaching the Parquet scan. The ``write_*`` jobs store a layer and return what was written,
 counting rows with an ``Observation`` during the write instead of a second action.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass, field
+from functools import cached_property
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from panelkit.operators.aggregates import (
     entity_means_from_cube,
-    entity_period_means,
     group_means_from_cube,
-    group_period_means,
     lookup_from_cube,
     panel_cube,
 )
@@ -28,19 +27,39 @@ from panelkit.operators.cleaning import (
     quarantined_rows,
     silver_rows,
 )
-from panelkit.operators.labels import attribute_lookup, backfill_attribute
+from panelkit.operators.labels import backfill_attribute
+from panelkit.session import fresh_dir
 from panelkit.sources.sinks import write_partitions, write_snapshot
 from panelkit.sources.tables import Landed, scan_parquet
 from panelkit.spec import CARBON_PANEL, CARBON_RULES, RAW_COLUMNS, CleaningRules, Panel
 
 
-@dataclass(frozen=True)
 class PanelLayers:
-    """Lazily built layers of one landed delivery set."""
+    """Layers of one landed delivery set, built on demand.
+
+    Silver and the quarantine are lazy. The gold tables and the label lookup all derive from the
+    cube of sums and counts per ``(period, label, key, group)``, built once per instance. Left
+    lazy, the optimizer plans the lookup as its own scan of the landed table, so large inputs
+    are scanned twice. The cube is far smaller than the landed rows (codes x periods x names,
+    not deliveries), so when the planner's size estimate of the landed lines exceeds
+    ``materialize_bytes`` the cube is written once as a Parquet table in the shared work folder
+    and both branches read it; a lost executor then recomputes nothing upstream of it.
+    ``materialize`` forces the choice either way.
+    """
 
-    landed: Landed
-    rules: CleaningRules = CARBON_RULES
-    panel: Panel = CARBON_PANEL
+    def __init__(
+        self,
+        landed: Landed,
+        rules: CleaningRules = CARBON_RULES,
+        panel: Panel = CARBON_PANEL,
+        materialize: bool | None = None,
+        materialize_bytes: int = 1 << 30,
+    ) -> None:
+        self.landed = landed
+        self.rules = rules
+        self.panel = panel
+        self.materialize = materialize
+        self.materialize_bytes = materialize_bytes
 
     def classified(self, with_release: bool = False) -> DataFrame:
         """Every landed line, parsed, with the reason it is dropped (null when kept).
@@ -74,18 +93,38 @@ class PanelLayers:
         """Landed lines silver drops, raw columns unchanged, with the first failing check."""
         return quarantined_rows(self.classified(), RAW_COLUMNS)
 
+    @cached_property
+    def cube(self) -> DataFrame:
+        cube = panel_cube(self.silver(), self.panel)
+        if not self._materialize_cube():
+            return cube
+        spark = cube.sparkSession
+        path = fresh_dir(spark, "cube")
+        cube.write.parquet(path)
+        return scan_parquet(spark, path)
+
+    def _materialize_cube(self) -> bool:
+        if self.materialize is not None:
+            return self.materialize
+        return estimated_bytes(self.landed.area_reports) > self.materialize_bytes
+
     def lookup(self) -> DataFrame:
-        return attribute_lookup(self.silver(), self.panel)
+        """Distinct labelled ``(key, group)`` pairs."""
+        return lookup_from_cube(self.cube, self.panel)
 
     def backfilled(self) -> DataFrame:
-        silver = self.silver()
-        return backfill_attribute(silver, attribute_lookup(silver, self.panel), self.panel)
+        return backfill_attribute(self.silver(), self.lookup(), self.panel)
 
     def country_gold(self) -> DataFrame:
-        return entity_period_means(self.silver(), self.panel)
+        return entity_means_from_cube(self.cube, self.lookup(), self.panel)
 
     def region_gold(self) -> DataFrame:
-        return group_period_means(self.silver(), self.panel)
+        return group_means_from_cube(self.cube, self.lookup(), self.panel)
+
+
+def estimated_bytes(df: DataFrame) -> int:
+    """The optimizer's size estimate of ``df`` (from file sizes for a scan; nothing is read)."""
+    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
 @dataclass

@@ -434,3 +434,6 @@ UNION ALL SELECT 'gold_region', (SELECT count(*) FROM region_gold)
 UNION ALL SELECT 'gold_trends', (SELECT count(*) FROM region_gold)"""
 
 LAND_BRONZE = "SELECT * FROM area_reports"
+
+QUARANTINE_REASON_COUNTS = f"""WITH {PARSED}
+SELECT reason, count(*) AS rows FROM classified WHERE reason IS NOT NULL GROUP BY reason"""

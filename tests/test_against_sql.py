@@ -60,6 +60,7 @@ CASES = {
     "current_region_gold": ref.CURRENT_REGION_GOLD,
     "revision_summary": ref.REVISION_SUMMARY,
     "release_change_counts": ref.RELEASE_CHANGE_COUNTS,
+    "quarantine_reason_counts": ref.QUARANTINE_REASON_COUNTS,
 }
 
 ORDERED = {"available_years", "available_regions", "layer_preview"}
