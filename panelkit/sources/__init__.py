@@ -5,6 +5,7 @@ from panelkit.sources.tables import (
     Landed,
     normalize_names,
     scan_csv,
+    scan_delivered_csv,
     scan_optional,
     scan_parquet,
     scan_partitioned,
@@ -15,6 +16,7 @@ __all__ = [
     "append_partitions",
     "normalize_names",
     "scan_csv",
+    "scan_delivered_csv",
     "scan_optional",
     "scan_parquet",
     "scan_partitioned",

@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+import re
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from panelkit.spec import CARBON_RAW_HEADERS
+
 
 @dataclass(frozen=True)
 class Landed:
@@ -31,6 +35,25 @@ class Landed:
         )
 
 
+def scan_delivered_csv(
+    spark: SparkSession, path: str, headers: dict[str, str] | None = None
+) -> DataFrame:
+    """Read delivered CSV files as landed text, one row per data line, with ``file_name``.
+
+    Every value stays text. Columns whose CSV header is one of ``headers`` (raw name -> header
+    text, default the carbon panel's six) take the raw name; other headers are lower-cased with
+    runs of other characters turned into ``_`` (``Notes`` becomes ``notes``).
+    """
+    by_header = {text: raw for raw, text in (headers or CARBON_RAW_HEADERS).items()}
+    df = scan_csv(spark, path)
+    names = [by_header.get(c, _plain_name(c)) for c in df.columns]
+    return df.toDF(*names).withColumn("file_name", F.col("_metadata.file_name"))
+
+
+def _plain_name(header: str) -> str:
+    return re.sub(r"[^0-9a-z]+", "_", header.strip().lower()).strip("_")
+
+
 def scan_parquet(spark: SparkSession, path: str) -> DataFrame:
     """Open a Parquet table; filters and projections on it reach the scan."""
     return spark.read.parquet(path)
