@@ -10,6 +10,7 @@ from the scans to its result; jobs that must store tables write under the shared
 from __future__ import annotations
 
 import datetime as dt
+import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,6 +23,7 @@ from panelkit.sources.tables import Landed, normalize_names, scan_optional, scan
 from panelkit.spec import CARBON_PANEL
 
 P = CARBON_PANEL
+log = logging.getLogger("panelkit")
 
 
 def _layers(spark: SparkSession, root: str) -> PanelLayers:
@@ -83,8 +85,11 @@ def invalid_codes(spark: SparkSession, root: str) -> DataFrame:
 
 
 def quarantine_rejected_rows(spark: SparkSession, root: str) -> DataFrame:
-    """Landed rows silver drops, with the first failing check."""
-    return _layers(spark, root).quarantine()
+    """Store the landed rows silver drops, with the first failing check; returns the table."""
+    path = fresh_dir(spark, "quarantine")
+    counts = jobs.write_quarantine(_layers(spark, root), path)
+    log.info("quarantined lines per reason: %s", counts)
+    return scan_parquet(spark, path)
 
 
 def approx_region_entity_counts(spark: SparkSession, root: str) -> DataFrame:
@@ -274,9 +279,12 @@ def duplicate_raw_lines(spark: SparkSession, root: str) -> DataFrame:
 
 
 def validate_release_files(spark: SparkSession, root: str) -> DataFrame:
-    """Per delivered file: header, release, line-count checks and acceptance."""
-    landed = Landed.load(spark, root)
-    return audit.validate_files(landed.release_files, landed.releases, landed.area_reports)
+    """Store per-file header, release and line-count checks with the acceptance decision, and
+    set aside the lines of rejected files; returns the stored checks."""
+    folder = fresh_dir(spark, "file_status")
+    report = jobs.write_file_status(Landed.load(spark, root), f"{folder}/status", f"{folder}/quarantine")
+    log.info("file status rows: %s", report.metrics)
+    return scan_parquet(spark, report.path)
 
 
 def release_lateness(spark: SparkSession, root: str) -> DataFrame:
@@ -296,23 +304,35 @@ def _published_silver(spark: SparkSession, root: str) -> DataFrame:
     return rows.where(F.col("published_at").isNotNull())
 
 
+CURRENT_COLUMNS = [
+    "iso_code", "year", "country", "carbon_intensity", "gdp_per_capita", "region", "release_id", "published_at"
+]
+
+
 def current_panel(spark: SparkSession, root: str) -> DataFrame:
-    """Per code and year, the values of the latest published version."""
-    return versions.latest_versions(_published_silver(spark, root))
+    """Upsert every published version into a current table keyed by code and year (latest
+    publication wins); returns the stored table."""
+    path = fresh_dir(spark, "current")
+    jobs.upsert_current(spark, _published_silver(spark, root), path)
+    return scan_parquet(spark, path).select(*CURRENT_COLUMNS)
 
 
 def current_country_gold(spark: SparkSession, root: str) -> DataFrame:
-    """Country gold over the current panel, labels from all silver rows."""
+    """Store country gold over the current panel, labels from all silver rows; returns it."""
     layers = _layers(spark, root)
     current = versions.latest_versions(_published_silver(spark, root))
-    return aggregates.entity_period_means(current, P, layers.lookup())
+    path = fresh_dir(spark, "current_gold_country")
+    write_gold(aggregates.entity_period_means(current, P, layers.lookup()), path, "gold_country")
+    return scan_parquet(spark, path)
 
 
 def current_region_gold(spark: SparkSession, root: str) -> DataFrame:
-    """Region gold over the current panel, labels from all silver rows."""
+    """Store region gold over the current panel, labels from all silver rows; returns it."""
     layers = _layers(spark, root)
     current = versions.latest_versions(_published_silver(spark, root))
-    return aggregates.group_period_means(current, P, layers.lookup())
+    path = fresh_dir(spark, "current_gold_region")
+    write_gold(aggregates.group_period_means(current, P, layers.lookup()), path, "gold_region")
+    return scan_parquet(spark, path)
 
 
 def revision_summary(spark: SparkSession, root: str) -> DataFrame:
@@ -333,14 +353,16 @@ def release_change_counts(spark: SparkSession, root: str) -> DataFrame:
 def land_bronze(spark: SparkSession, root: str) -> DataFrame:
     """Land the delivered rows unchanged as bronze; returns the stored table."""
     path = fresh_dir(spark, "bronze")
-    write_bronze(Landed.load(spark, root).area_reports, path)
+    report = write_bronze(Landed.load(spark, root).area_reports, path)
+    log.info("bronze: %s", report.metrics)
     return scan_parquet(spark, path)
 
 
 def build_silver(spark: SparkSession, root: str) -> DataFrame:
     """Clean the landed rows into silver, stored by year; returns the stored table."""
     path = fresh_dir(spark, "silver")
-    write_silver(_layers(spark, root).silver(), path)
+    report = write_silver(_layers(spark, root).silver(), path)
+    log.info("silver: %s", report.metrics)
     return scan_parquet(spark, path)
 
 

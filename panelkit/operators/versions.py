@@ -41,7 +41,7 @@ def latest_versions(
     measures, group), ``release_id``, ``published_at``.
     """
     carry = carry or [panel.label, *panel.measure_names, panel.group]
-    packed = F.struct(*[F.col(c) for c in PRECEDENCE + carry])
+    packed = F.struct(*[F.col(c) for c in PRECEDENCE + [c for c in carry if c not in PRECEDENCE]])
     best = rows.groupBy(panel.key, panel.period).agg(F.max(packed).alias("_v"))
     return best.select(
         panel.key,

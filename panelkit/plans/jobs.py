@@ -22,7 +22,9 @@ from panelkit.operators.aggregates import (
     lookup_from_cube,
     panel_cube,
 )
+from panelkit.operators.audit import validate_files
 from panelkit.operators.cleaning import accepted_files, classify_landed, silver_rows
+from panelkit.operators.versions import latest_versions, upsert_latest
 from panelkit.plans.layers import (
     LayerPaths,
     PanelLayers,
@@ -30,6 +32,7 @@ from panelkit.plans.layers import (
     write_bronze,
     write_gold,
     write_gold_tables,
+    observe_rows,
     write_silver,
 )
 from panelkit.sources.sinks import append_partitions, write_partitions
@@ -242,15 +245,51 @@ def build_gold_from(
     write_gold(scan_parquet(spark, paths.gold_region), paths.gold_trends, "gold_trends", panel)
 
 
-def quarantine_job(landed: Landed, path: str, rules: CleaningRules = CARBON_RULES) -> DataFrame:
-    """Write the quarantine of dropped lines and return the count per reason.
+def write_quarantine(layers: PanelLayers, path: str) -> dict[str, int]:
+    """Store the dropped lines with their reasons; returns the number of lines per reason.
 
-    The counts are read back from the stored table, so the landed rows are classified once.
+    The counts are read back from the stored table, so the landed lines are classified once.
     """
-    layers = PanelLayers(landed, rules)
     layers.quarantine().write.mode("overwrite").parquet(path)
-    stored = landed.area_reports.sparkSession.read.parquet(path)
-    return stored.groupBy("reason").agg(F.count(F.lit(1)).alias("rows"))
+    stored = scan_parquet(layers.landed.area_reports.sparkSession, path)
+    counts = stored.groupBy("reason").agg(F.count(F.lit(1)).alias("rows"))
+    return {r["reason"]: r["rows"] for r in counts.collect()}
+
+
+def write_file_status(landed: Landed, status_path: str, quarantine_path: str, rules: CleaningRules = CARBON_RULES) -> WriteReport:
+    """Store the per-file checks, then set aside the landed lines of rejected files.
+
+    The rejected lines are selected by a semi-join with the stored status table's rejected files.
+    """
+    spark = landed.area_reports.sparkSession
+    status = validate_files(landed.release_files, landed.releases, landed.area_reports, rules)
+    observed, obs = observe_rows(status, "file_status")
+    observed.write.mode("overwrite").parquet(status_path)
+    rejected = scan_parquet(spark, status_path).where(F.col("status") == "rejected").select("file_id")
+    lines = landed.area_reports.join(rejected, "file_id", "left_semi").withColumn("reason", F.lit("rejected_file"))
+    lines.write.mode("overwrite").parquet(quarantine_path)
+    return WriteReport(status_path, obs.get)
+
+
+def upsert_current(spark: SparkSession, rows: DataFrame, path: str, panel: Panel = CARBON_PANEL) -> WriteReport:
+    """Merge the versions in ``rows`` into the stored current table, keyed by ``(key, period)``.
+
+    ``rows`` are silver rows with release precedence columns. They are first reduced to their own
+    latest version per cell; the stored years they touch (a list bounded by the year range) are
+    merged with them, keeping the version of highest precedence, and only those year partitions
+    are replaced. Merging the same rows again leaves the table unchanged.
+    """
+    carry = [panel.label, *panel.measure_names, panel.group, "file_id", "line_number"]
+    incoming = latest_versions(rows, panel, carry)
+    existing = scan_optional(spark, path)
+    if existing is not None:
+        years = [r[0] for r in incoming.select(panel.period).distinct().collect()]
+        touched = existing.where(F.col(panel.period).isin(years))
+        incoming = upsert_latest(touched, incoming, panel).checkpoint(eager=True)
+    columns = [c for c in incoming.columns if c != panel.period] + [panel.period]
+    observed, obs = observe_rows(incoming.select(*columns), "current")
+    write_partitions(observed, path, panel.period)
+    return WriteReport(path, obs.get)
 
 
 __all__ = [
@@ -259,7 +298,9 @@ __all__ = [
     "compact_uncommitted",
     "build_gold_from",
     "files_landed",
-    "quarantine_job",
+    "upsert_current",
+    "write_file_status",
+    "write_quarantine",
     "refresh_all_layers",
     "refresh_gold_years",
     "refresh_silver",

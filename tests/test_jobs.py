@@ -97,3 +97,28 @@ def test_rewrite_leaves_other_years(spark, small):
     new_years = {r.year for r in after.select("year").distinct().collect()}
     kept = before.where(~F.col("year").isin(list(new_years)))
     assert_same_rows(spark_rows(result), spark_rows(after.unionByName(kept)))
+
+
+def test_current_upsert_is_idempotent_and_order_free(spark, small):
+    landed = Landed.load(spark, small)
+    rows = PanelLayers(landed).silver_with_release().where(F.col("published_at").isNotNull())
+    path = fresh_dir(spark, "current")
+    # Newer files first, then older ones: a late older release must not win.
+    cutoff = catalog.landing_cutoff(spark, small)
+    jobs.upsert_current(spark, rows.where(F.col("landed_at") > F.lit(cutoff)), path)
+    jobs.upsert_current(spark, rows.where(F.col("landed_at") <= F.lit(cutoff)), path)
+    once = spark_rows(scan_parquet(spark, path).select(*catalog.CURRENT_COLUMNS))
+    jobs.upsert_current(spark, rows, path)
+    again = spark_rows(scan_parquet(spark, path).select(*catalog.CURRENT_COLUMNS))
+    assert_same_rows(again, once)
+    assert_same_rows(once, spark_rows(catalog.current_panel(spark, small)))
+
+
+def test_file_status_quarantines_rejected_lines(spark, medium):
+    landed = Landed.load(spark, medium)
+    folder = fresh_dir(spark, "status")
+    jobs.write_file_status(landed, f"{folder}/status", f"{folder}/quarantine")
+    status = scan_parquet(spark, f"{folder}/status")
+    rejected = status.where("status = 'rejected'").select("file_id")
+    expected = landed.area_reports.join(rejected, "file_id", "left_semi").count()
+    assert scan_parquet(spark, f"{folder}/quarantine").count() == expected > 0
