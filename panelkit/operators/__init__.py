@@ -43,11 +43,11 @@ from panelkit.operators.labels import (
     conflicting_labels,
     unlabelled_keys,
 )
+from panelkit.operators.order_stats import interpolated_quantile, rank_within, rows_before
 from panelkit.operators.ranking import (
     best_per_group,
     counter_trend,
     efficiency_ranks,
-    rank_within,
     top_k_per_group,
 )
 from panelkit.operators.versions import (

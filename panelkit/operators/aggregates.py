@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelkit.operators.labels import labelled
+from panelkit.operators.order_stats import interpolated_quantile
 from panelkit.spec import CARBON_PANEL, Panel
 
 
@@ -104,10 +105,10 @@ def period_quantile(
 ) -> DataFrame:
     """Exact ``q`` quantile of ``measure`` per period, linearly interpolated between ranks.
 
-    ``percentile`` keeps a count per distinct value of each period, merged across tasks, so
-    memory follows a period's distinct values, not its rows.
+    Computed from counts per distinct value (see :func:`interpolated_quantile`) rather than
+    ``percentile``, whose final merge holds every distinct value of a period in one task.
     """
-    return df.groupBy(period).agg(F.percentile(measure, q).alias(name or f"p{int(q * 100)}_{measure}"))
+    return interpolated_quantile(df, period, measure, q, name or f"p{int(q * 100)}_{measure}")
 
 
 def approx_period_quantile(

@@ -3,19 +3,18 @@
 Per-group winners are aggregates (``min`` of a struct), which combine inside each task before
 the shuffle. Per-group top-k uses ``row_number`` filtered to ``<= k``, which Spark plans as a
 ``WindowGroupLimit`` that keeps only k rows per group in every task before the shuffle. Ranks over
-a whole period are computed from counts per distinct value, split into value buckets, so one
-large period is spread over many tasks.
+a whole period come from :mod:`panelkit.operators.order_stats`, which spreads one large period
+over many tasks.
 """
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelkit.functions.arithmetic import pct_reduction, round_half_up, safe_ratio
 from panelkit.operators.change import endpoint_values
+from panelkit.operators.order_stats import rank_within
 from panelkit.spec import CARBON_PANEL, Panel
 
 
@@ -38,46 +37,6 @@ def top_k_per_group(
     return df.withColumn(rank_name, F.row_number().over(w)).where(F.col(rank_name) <= k)
 
 
-def rank_within(
-    df: DataFrame, by: str, value: str, rank_name: str = "rank", buckets_per_octave: int = 64
-) -> DataFrame:
-    """``rank()`` of ``value`` descending within ``by``: ties share a rank, the next rank skips,
-    nulls come last and share one rank. ``value`` must not be NaN.
-
-    A window partitioned only by ``by`` would sort a whole group in one task. Here the rank is
-    ``1 +`` the number of the group's rows with a greater value, computed from counts per
-    distinct value (an aggregate, so heavily repeated values are combined before shuffling).
-    The running count is split by a value bucket, a fixed monotone function of the value (about
-    ``buckets_per_octave`` buckets per doubling), so each window holds one bucket's distinct
-    values, and a bucket's offset is a running sum over the group's few bucket totals. Every
-    step is a deterministic function of the data, so recomputing any part gives the same rank.
-    """
-    v = F.col(value)
-    magnitude = F.log1p(F.abs(v)) / math.log(2) * buckets_per_octave
-    bucket = F.when(v.isNull(), F.lit(_NULL_BUCKET)).otherwise(
-        -F.floor(F.signum(v) * magnitude)
-    ).cast("long")
-    counts = df.groupBy(by, value).agg(F.count(F.lit(1)).alias("_n")).withColumn("_b", bucket)
-    earlier = Window.partitionBy(by, "_b").orderBy(v.desc_nulls_last()).rowsBetween(
-        Window.unboundedPreceding, -1
-    )
-    local = counts.withColumn("_greater", F.coalesce(F.sum("_n").over(earlier), F.lit(0)))
-    totals = counts.groupBy(by, "_b").agg(F.sum("_n").alias("_bn"))
-    before = Window.partitionBy(by).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.select(by, "_b", F.coalesce(F.sum("_bn").over(before), F.lit(0)).alias("_offset"))
-    ranks = local.join(offsets, [by, "_b"], "inner").select(
-        F.col(by).alias("_rank_by"),
-        v.alias("_rank_value"),
-        (F.col("_offset") + F.col("_greater") + 1).cast("int").alias(rank_name),
-    )
-    cond = (df[by] == ranks["_rank_by"]) & df[value].eqNullSafe(ranks["_rank_value"])
-    return df.join(ranks, cond, "inner").drop("_rank_by", "_rank_value")
-
-
-# Bucket of null values: after every bucket of a finite value.
-_NULL_BUCKET = 1 << 40
-
-
 def efficiency_ranks(entity_gold: DataFrame, panel: Panel = CARBON_PANEL) -> DataFrame:
     """Per entity row: output per unit of intensity (``1 / intensity``, null at 0) and its rank
     within the period, highest first, null efficiencies last and sharing one rank."""
