@@ -57,8 +57,8 @@ def classify_landed(
     """Parse every landed line and attach the first reason it would be dropped.
 
     ``files`` holds the accepted files (``file_id`` plus any provenance columns, which are
-    carried along). Parsed values are added as the clean column names; raw columns stay.
-    ``reason`` is null for lines that belong in silver.
+    carried along). Parsed values are added as private ``_..._value`` columns; raw columns
+    stay. ``reason`` is null for lines that belong in silver.
     """
     raw_key = _raw_name(rules, panel.key)
     raw_period = _raw_name(rules, panel.period)
@@ -127,6 +127,23 @@ def rename_columns(df: DataFrame, mapping: dict[str, str]) -> DataFrame:
     return df.withColumnsRenamed({k: v for k, v in mapping.items() if k in df.columns})
 
 
+def cast_columns(df: DataFrame, types: dict[str, str]) -> DataFrame:
+    """Cast columns to the given Spark types; text that does not parse becomes null.
+
+    Integer targets accept only digit text (``'1990.0'`` is null, not 1990); floating targets
+    accept decimal text and turn NaN and infinite values into null.
+    """
+    casts = {}
+    for name, data_type in types.items():
+        if data_type in ("int", "integer", "bigint", "long", "smallint"):
+            casts[name] = digits_text(name, data_type)
+        elif data_type in ("double", "float"):
+            casts[name] = decimal_text(name).cast(data_type)
+        else:
+            casts[name] = F.col(name).try_cast(data_type)
+    return df.withColumns(casts)
+
+
 def drop_incomplete(df: DataFrame, required: list[str]) -> DataFrame:
     """Drop rows where any ``required`` column is null (NaN counts as a value here)."""
     cond = F.lit(True)

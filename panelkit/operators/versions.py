@@ -108,7 +108,7 @@ def revision_summary(versions: DataFrame, panel: Panel = CARBON_PANEL) -> DataFr
 
 
 def previous_versions(
-    versions: DataFrame, panel: Panel = CARBON_PANEL, bucket: str = "month"
+    versions: DataFrame, panel: Panel = CARBON_PANEL, bucket: str = "day"
 ) -> DataFrame:
     """Attach to each release's version of a cell the version of the latest earlier release.
 

@@ -188,32 +188,43 @@ def start_region_means(
 
     def store(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        batch = batch.checkpoint(eager=True)
-        old_lookup = scan_optional(spark, tables.lookup)
-        batch_labels = labelled(batch, panel).select(panel.key, panel.group).distinct()
-        new_labels = (
-            batch_labels
-            if old_lookup is None
-            else batch_labels.join(old_lookup, [panel.key, panel.group], "left_anti")
-        ).checkpoint(eager=True)
-        replace_keys(batch, tables.cube, [panel.period, panel.label, panel.key, panel.group], panel.period)
-        if new_labels.take(1):
-            lookup = new_labels if old_lookup is None else old_lookup.unionByName(new_labels)
-            lookup.checkpoint(eager=True).write.mode("overwrite").parquet(tables.lookup)
-        stored_cube = spark.read.parquet(tables.cube)
-        relabelled = stored_cube.join(new_labels.select(panel.key).distinct(), panel.key, "left_semi")
-        years_df = batch.select(panel.period).union(relabelled.select(panel.period)).distinct()
-        years = [r[0] for r in years_df.collect()]
-        lookup = spark.read.parquet(tables.lookup) if scan_optional(spark, tables.lookup) is not None else None
-        if not years or lookup is None:
-            return
-        affected = stored_cube.where(F.col(panel.period).isin(years))
-        gold = group_means_from_cube(affected, lookup, panel)
-        write_partitions(gold.checkpoint(eager=True), tables.region_gold, panel.period)
+        # The batch is read several times below; its lineage is a fixed state-store version, so
+        # a lost cached block is recomputed with the same rows.
+        batch = batch.persist()
+        try:
+            _store_region_batch(spark, batch, tables, panel)
+        finally:
+            batch.unpersist()
 
     return _start(cube.writeStream.outputMode("update").foreachBatch(store), checkpoint, available_now)
 
 
+def _store_region_batch(spark: SparkSession, batch: DataFrame, tables: RegionMeansTables, panel: Panel) -> None:
+    """Apply one batch of updated cube rows: cube, lookup, then the touched gold years."""
+    old_lookup = scan_optional(spark, tables.lookup)
+    batch_labels = labelled(batch, panel).select(panel.key, panel.group).distinct()
+    if old_lookup is not None:
+        batch_labels = batch_labels.join(old_lookup, [panel.key, panel.group], "left_anti")
+    # Checkpointed before the lookup table is replaced, so it keeps meaning "new in this batch".
+    new_labels = batch_labels.checkpoint(eager=True)
+    replace_keys(batch, tables.cube, [panel.period, panel.label, panel.key, panel.group], panel.period)
+    if new_labels.take(1):
+        merged = new_labels if old_lookup is None else old_lookup.unionByName(new_labels)
+        merged.checkpoint(eager=True).write.mode("overwrite").parquet(tables.lookup)
+    lookup = scan_optional(spark, tables.lookup)
+    if lookup is None:
+        return
+    stored_cube = spark.read.parquet(tables.cube)
+    relabelled = stored_cube.join(new_labels.select(panel.key).distinct(), panel.key, "left_semi")
+    years_df = batch.select(panel.period).union(relabelled.select(panel.period)).distinct()
+    years = [r[0] for r in years_df.collect()]
+    if not years:
+        return
+    affected = stored_cube.where(F.col(panel.period).isin(years))
+    gold = group_means_from_cube(affected, lookup, panel)
+    write_partitions(gold, tables.region_gold, panel.period)
+
+
 def start_landing_volume(
     stream: DataFrame,
     release_files: DataFrame,

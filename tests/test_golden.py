@@ -147,3 +147,28 @@ def test_rejected_header_drops_file(spark):
     layers = PanelLayers(golden_landed(spark, header=header), RULES)
     assert layers.silver().count() == 0
     assert {r.reason for r in layers.quarantine().collect()} == {"rejected_file"}
+
+
+def test_single_step_operators(spark):
+    from panelkit.operators.cleaning import (
+        cast_columns,
+        drop_incomplete,
+        exclude_sentinel,
+        fill_defaults,
+        filter_period_range,
+        pick_measure,
+        rename_columns,
+    )
+
+    df = spark.createDataFrame(
+        [(" 1990", "0.5", None), ("1990.0", "NaN", "North"), ("2030", "1e3", "Unknown")],
+        "Year string, ci string, grp string",
+    )
+    typed = cast_columns(rename_columns(df, {"Year": "year", "missing": "x"}), {"year": "int", "ci": "double"})
+    assert [tuple(r) for r in typed.collect()] == [(1990, 0.5, None), (None, None, "North"), (2030, 1000.0, "Unknown")]
+    filled = fill_defaults(typed, {"grp": "Unknown"})
+    assert filled.where("grp = 'Unknown'").count() == 2
+    assert drop_incomplete(typed, ["year", "ci"]).count() == 2
+    assert filter_period_range(typed, "year", 1960, 2023).count() == 1
+    assert exclude_sentinel(filled, "grp", "Unknown").count() == 1
+    assert pick_measure(typed, ["avg_ci", "ci", "co2"]) == "ci"
