@@ -35,7 +35,7 @@ from panelkit.plans.layers import (
     observe_rows,
     write_silver,
 )
-from panelkit.sources.sinks import append_partitions, write_partitions
+from panelkit.sources.sinks import append_partitions, stash, write_partitions
 from panelkit.sources.tables import Landed, scan_optional, scan_parquet
 from panelkit.spec import CARBON_PANEL, CARBON_RULES, SILVER_COLUMNS, CleaningRules, Panel
 
@@ -135,7 +135,7 @@ def refresh_silver(
     if committed is not None:
         candidates = candidates.join(committed.select("file_id"), "file_id", "left_anti")
     run_id = uuid.uuid4().hex
-    new_files = candidates.withColumn("run_id", F.lit(run_id)).checkpoint(eager=True)
+    new_files = stash(candidates.withColumn("run_id", F.lit(run_id)), "new_files")
     if not new_files.take(1):
         return WriteReport(target.silver, {"rows": 0})
     new_files.write.mode("append").parquet(target.started)
@@ -177,7 +177,7 @@ def compact_uncommitted(spark: SparkSession, target: IncrementalSilver, panel: P
     runs = started.select("run_id").distinct()
     if committed is not None:
         runs = runs.join(committed.select("run_id").distinct(), "run_id", "left_anti")
-    runs = runs.checkpoint(eager=True)
+    runs = stash(runs, "pending_runs")
     if not runs.take(1):
         return []
     years = sorted(
@@ -188,7 +188,7 @@ def compact_uncommitted(spark: SparkSession, target: IncrementalSilver, panel: P
     kept = silver.where(F.col(panel.period).isin(years)).join(
         committed.select("file_id", "run_id"), ["file_id", "run_id"], "left_semi"
     )
-    write_partitions(kept.checkpoint(eager=True), target.silver, panel.period)
+    write_partitions(stash(kept, "kept_silver"), target.silver, panel.period)
     return years
 
 
@@ -225,7 +225,7 @@ def refresh_gold_years(
     if not years:
         return []
     affected = silver.where(F.col(panel.period).isin(years))
-    cube = panel_cube(affected, panel).checkpoint(eager=True)
+    cube = stash(panel_cube(affected, panel), "cube")
     lookup = new_lookup
     write_gold(entity_means_from_cube(cube, lookup, panel), paths.gold_country, "gold_country", panel)
     write_gold(group_means_from_cube(cube, lookup, panel), paths.gold_region, "gold_region", panel)
@@ -238,7 +238,7 @@ def build_gold_from(
     spark: SparkSession, silver: DataFrame, paths: LayerPaths, panel: Panel = CARBON_PANEL
 ) -> None:
     """Write the three gold tables from a silver DataFrame (its own label lookup)."""
-    cube = panel_cube(silver, panel).checkpoint(eager=True)
+    cube = stash(panel_cube(silver, panel), "cube")
     lookup = lookup_from_cube(cube, panel)
     write_gold(entity_means_from_cube(cube, lookup, panel), paths.gold_country, "gold_country", panel)
     write_gold(group_means_from_cube(cube, lookup, panel), paths.gold_region, "gold_region", panel)
@@ -285,7 +285,7 @@ def upsert_current(spark: SparkSession, rows: DataFrame, path: str, panel: Panel
     if existing is not None:
         years = [r[0] for r in incoming.select(panel.period).distinct().collect()]
         touched = existing.where(F.col(panel.period).isin(years))
-        incoming = upsert_latest(touched, incoming, panel).checkpoint(eager=True)
+        incoming = stash(upsert_latest(touched, incoming, panel), "current_merge")
     columns = [c for c in incoming.columns if c != panel.period] + [panel.period]
     observed, obs = observe_rows(incoming.select(*columns), "current")
     write_partitions(observed, path, panel.period)

@@ -28,8 +28,7 @@ from panelkit.operators.cleaning import (
     silver_rows,
 )
 from panelkit.operators.labels import backfill_attribute
-from panelkit.session import fresh_dir
-from panelkit.sources.sinks import write_partitions, write_snapshot
+from panelkit.sources.sinks import stash, write_partitions, write_snapshot
 from panelkit.sources.tables import Landed, scan_parquet
 from panelkit.spec import CARBON_PANEL, CARBON_RULES, RAW_COLUMNS, CleaningRules, Panel
 
@@ -98,10 +97,7 @@ class PanelLayers:
         cube = panel_cube(self.silver(), self.panel)
         if not self._materialize_cube():
             return cube
-        spark = cube.sparkSession
-        path = fresh_dir(spark, "cube")
-        cube.write.parquet(path)
-        return scan_parquet(spark, path)
+        return stash(cube, "cube")
 
     def _materialize_cube(self) -> bool:
         if self.materialize is not None:
@@ -214,13 +210,13 @@ def write_gold_tables(
 ) -> dict[str, WriteReport]:
     """Build the three gold tables from stored silver.
 
-    Silver is reduced once to the cube of sums and counts; the cube is checkpointed into the
-    shared folder (so the three writes do not rescan silver and a lost executor does not force
-    a recompute from the rows), and both gold tables are built from it. The trends table holds
+    Silver is reduced once to the cube of sums and counts; the cube is stored in the shared
+    folder (so the three writes do not rescan silver and a lost executor does not force a
+    recompute from the rows), and both gold tables are built from it. The trends table holds
     the region table's rows under its own name.
     """
     silver = scan_parquet(spark, silver_path)
-    cube = panel_cube(silver, panel).checkpoint(eager=True)
+    cube = stash(panel_cube(silver, panel), "cube")
     lookup = lookup_from_cube(cube, panel)
     reports = {
         "gold_country": write_gold(

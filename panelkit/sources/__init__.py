@@ -1,6 +1,6 @@
 """Sources and sinks: landed delivery tables, CSV, Parquet layers and optional tables."""
 
-from panelkit.sources.sinks import append_partitions, write_partitions, write_snapshot
+from panelkit.sources.sinks import append_partitions, stash, write_partitions, write_snapshot
 from panelkit.sources.tables import (
     Landed,
     normalize_names,
@@ -20,6 +20,7 @@ __all__ = [
     "scan_optional",
     "scan_parquet",
     "scan_partitioned",
+    "stash",
     "write_partitions",
     "write_snapshot",
 ]

@@ -25,7 +25,7 @@ from panelkit.operators.aggregates import group_means_from_cube, panel_cube
 from panelkit.operators.cleaning import accepted_files, classify_landed, quarantined_rows, silver_rows
 from panelkit.operators.labels import labelled
 from panelkit.operators.versions import PRECEDENCE
-from panelkit.sources.sinks import write_partitions
+from panelkit.sources.sinks import stash, write_partitions
 from panelkit.sources.tables import scan_optional
 from panelkit.spec import CARBON_PANEL, CARBON_RULES, RAW_COLUMNS, CleaningRules, Panel
 
@@ -89,9 +89,9 @@ def replace_keys(batch: DataFrame, path: str, keys: list[str], partition: str) -
     """Store ``batch`` into the table at ``path``, replacing rows with the same ``keys``.
 
     Only the ``partition`` values present in the batch are read and rewritten (a batch touches a
-    bounded set of years or days, collected as a literal list). The merged rows are checkpointed
-    into the shared folder before the partitions are overwritten, so the write never reads the
-    files it replaces.
+    bounded set of years or days, collected as a literal list). The merged rows are stored in the
+    shared folder before the partitions are overwritten, so the write never reads the files it
+    replaces.
     """
     spark = batch.sparkSession
     parts = [r[0] for r in batch.select(partition).distinct().collect()]
@@ -105,7 +105,7 @@ def replace_keys(batch: DataFrame, path: str, keys: list[str], partition: str) -
             batch.select(*keys), keys, "left_anti"
         )
         merged = kept.unionByName(batch.select(*existing.columns))
-    write_partitions(merged.checkpoint(eager=True), path, partition)
+    write_partitions(stash(merged, "merge"), path, partition)
 
 
 def start_current_panel(
@@ -205,12 +205,12 @@ def _store_region_batch(spark: SparkSession, batch: DataFrame, tables: RegionMea
     batch_labels = labelled(batch, panel).select(panel.key, panel.group).distinct()
     if old_lookup is not None:
         batch_labels = batch_labels.join(old_lookup, [panel.key, panel.group], "left_anti")
-    # Checkpointed before the lookup table is replaced, so it keeps meaning "new in this batch".
-    new_labels = batch_labels.checkpoint(eager=True)
+    # Stored before the lookup table is replaced, so it keeps meaning "new in this batch".
+    new_labels = stash(batch_labels, "new_labels")
     replace_keys(batch, tables.cube, [panel.period, panel.label, panel.key, panel.group], panel.period)
     if new_labels.take(1):
         merged = new_labels if old_lookup is None else old_lookup.unionByName(new_labels)
-        merged.checkpoint(eager=True).write.mode("overwrite").parquet(tables.lookup)
+        stash(merged, "lookup").write.mode("overwrite").parquet(tables.lookup)
     lookup = scan_optional(spark, tables.lookup)
     if lookup is None:
         return
