@@ -6,13 +6,13 @@ sums and counts per ``(period, label, key, group)``. The cube is a partial aggre
 combines its own rows before the only shuffle of row-level data, so a code that carries a large
 share of all rows (an aggregate re-sent by every release) costs one row per task and period.
 Everything after works on the cube, whose size is bounded by codes x periods x names, not by
-the number of deliveries. Means computed as ``sum / count`` from the cube equal the means over
+the number of deliveries; a code's labels are collected by a window over its few cube rows. Means computed as ``sum / count`` from the cube equal the means over
 the paired rows, repeated rows counting each time.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelkit.operators.labels import labelled
@@ -46,25 +46,44 @@ def _means(panel: Panel) -> list[Column]:
     return [(F.col(_sum(m)) / F.col("_rows")).alias(panel.mean_of(m)) for m in panel.measure_names]
 
 
+def cube_with_labels(cube: DataFrame, panel: Panel = CARBON_PANEL) -> DataFrame:
+    """Add ``_labels``: the sorted distinct labels of each row's key, over all its cube rows.
+
+    A window partitioned by the key over the cube: a key has one cube row per period, name and
+    group, so a partition is bounded by the number of periods times a few names and labels, not
+    by deliveries. Aggregates on ``(period, label, key)`` that follow reuse the key partitioning,
+    so labelling costs one shuffle of cube rows and no scan of the landed table.
+    """
+    labelled_group = F.when(F.col(panel.group) != F.lit(panel.unknown_group), F.col(panel.group))
+    labels = F.array_sort(F.collect_set(labelled_group).over(Window.partitionBy(panel.key)))
+    return cube.withColumn("_labels", labels)
+
+
 def entity_period_means(
     silver: DataFrame, panel: Panel = CARBON_PANEL, lookup: DataFrame | None = None
 ) -> DataFrame:
     """The entity gold table: mean of each measure per ``(period, label, key, group)``.
 
     Every silver row of a code is paired with each label of that code (its own group is
-    discarded); codes never labelled vanish. ``lookup`` defaults to the one read off silver.
-    Columns: label, key, group, the measure means, period.
+    discarded); codes never labelled vanish. Without ``lookup`` the labels are the code's own
+    labels in ``silver``. Columns: label, key, group, the measure means, period.
     """
-    cube = panel_cube(silver, panel)
-    return entity_means_from_cube(cube, lookup if lookup is not None else lookup_from_cube(cube, panel), panel)
+    return entity_means_from_cube(panel_cube(silver, panel), lookup, panel)
 
 
-def entity_means_from_cube(cube: DataFrame, lookup: DataFrame, panel: Panel = CARBON_PANEL) -> DataFrame:
-    """:func:`entity_period_means` from an already built cube and lookup."""
-    per_entity = cube.groupBy(panel.period, panel.label, panel.key).agg(*_merge_sums(panel))
-    return per_entity.join(lookup, panel.key, "inner").select(
-        panel.label, panel.key, panel.group, *_means(panel), panel.period
-    )
+def entity_means_from_cube(
+    cube: DataFrame, lookup: DataFrame | None = None, panel: Panel = CARBON_PANEL
+) -> DataFrame:
+    """:func:`entity_period_means` from an already built cube (and optionally a lookup)."""
+    if lookup is not None:
+        per_entity = cube.groupBy(panel.period, panel.label, panel.key).agg(*_merge_sums(panel))
+        paired = per_entity.join(lookup, panel.key, "inner")
+    else:
+        per_entity = cube_with_labels(cube, panel).groupBy(panel.period, panel.label, panel.key).agg(
+            *_merge_sums(panel), F.first("_labels").alias("_labels")
+        )
+        paired = per_entity.select("*", F.explode("_labels").alias(panel.group))
+    return paired.select(panel.label, panel.key, panel.group, *_means(panel), panel.period)
 
 
 def group_period_means(
@@ -73,18 +92,25 @@ def group_period_means(
     """The group gold table: mean of each measure and distinct keys per ``(period, group)``.
 
     Means run over all paired silver rows (repeats counting), not over entity means. After the
-    cube is merged to one row per ``(period, key)`` and joined to the distinct lookup, each row is
+    cube is merged to one row per ``(period, key)`` and paired with the key's labels, each row is
     one distinct key of its group, so the distinct count is a plain count and needs no second
     shuffle. Columns: group, the measure means, ``countries_count``, period.
     """
-    cube = panel_cube(silver, panel)
-    return group_means_from_cube(cube, lookup if lookup is not None else lookup_from_cube(cube, panel), panel)
+    return group_means_from_cube(panel_cube(silver, panel), lookup, panel)
 
 
-def group_means_from_cube(cube: DataFrame, lookup: DataFrame, panel: Panel = CARBON_PANEL) -> DataFrame:
-    """:func:`group_period_means` from an already built cube and lookup."""
-    per_key = cube.groupBy(panel.period, panel.key).agg(*_merge_sums(panel))
-    paired = per_key.join(lookup, panel.key, "inner")
+def group_means_from_cube(
+    cube: DataFrame, lookup: DataFrame | None = None, panel: Panel = CARBON_PANEL
+) -> DataFrame:
+    """:func:`group_period_means` from an already built cube (and optionally a lookup)."""
+    if lookup is not None:
+        per_key = cube.groupBy(panel.period, panel.key).agg(*_merge_sums(panel))
+        paired = per_key.join(lookup, panel.key, "inner")
+    else:
+        per_key = cube_with_labels(cube, panel).groupBy(panel.period, panel.key).agg(
+            *_merge_sums(panel), F.first("_labels").alias("_labels")
+        )
+        paired = per_key.select("*", F.explode("_labels").alias(panel.group))
     merged = paired.groupBy(panel.period, panel.group).agg(
         *_merge_sums(panel), F.count(F.lit(1)).alias("countries_count")
     )

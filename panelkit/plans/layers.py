@@ -112,10 +112,10 @@ class PanelLayers:
         return backfill_attribute(self.silver(), self.lookup(), self.panel)
 
     def country_gold(self) -> DataFrame:
-        return entity_means_from_cube(self.cube, self.lookup(), self.panel)
+        return entity_means_from_cube(self.cube, None, self.panel)
 
     def region_gold(self) -> DataFrame:
-        return group_means_from_cube(self.cube, self.lookup(), self.panel)
+        return group_means_from_cube(self.cube, None, self.panel)
 
 
 def estimated_bytes(df: DataFrame) -> int:
