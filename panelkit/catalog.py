@@ -94,8 +94,7 @@ def quarantine_rejected_rows(spark: SparkSession, root: str) -> DataFrame:
 
 def approx_region_entity_counts(spark: SparkSession, root: str) -> DataFrame:
     """Per region and year: sketch-estimated distinct codes and exact backfilled rows."""
-    backfilled = _layers(spark, root).backfilled()
-    return aggregates.approx_distinct_keys(backfilled, [P.period, P.group], P.key)
+    return aggregates.approx_group_keys(_layers(spark, root).cube)
 
 
 # Gold tables built lazily.
@@ -317,21 +316,21 @@ def current_panel(spark: SparkSession, root: str) -> DataFrame:
     return scan_parquet(spark, path).select(*CURRENT_COLUMNS)
 
 
+def _current_labelled(spark: SparkSession, root: str) -> DataFrame:
+    return versions.current_with_labels(_layers(spark, root).silver_with_release())
+
+
 def current_country_gold(spark: SparkSession, root: str) -> DataFrame:
     """Store country gold over the current panel, labels from all silver rows; returns it."""
-    layers = _layers(spark, root)
-    current = versions.latest_versions(_published_silver(spark, root))
     path = fresh_dir(spark, "current_gold_country")
-    write_gold(aggregates.entity_period_means(current, P, layers.lookup()), path, "gold_country")
+    write_gold(versions.current_entity_gold(_current_labelled(spark, root)), path, "gold_country")
     return scan_parquet(spark, path)
 
 
 def current_region_gold(spark: SparkSession, root: str) -> DataFrame:
     """Store region gold over the current panel, labels from all silver rows; returns it."""
-    layers = _layers(spark, root)
-    current = versions.latest_versions(_published_silver(spark, root))
     path = fresh_dir(spark, "current_gold_region")
-    write_gold(aggregates.group_period_means(current, P, layers.lookup()), path, "gold_region")
+    write_gold(versions.current_group_gold(_current_labelled(spark, root)), path, "gold_region")
     return scan_parquet(spark, path)
 
 

@@ -51,6 +51,9 @@ from panelkit.operators.ranking import (
     top_k_per_group,
 )
 from panelkit.operators.versions import (
+    current_entity_gold,
+    current_group_gold,
+    current_with_labels,
     latest_versions,
     release_change_counts,
     release_versions,

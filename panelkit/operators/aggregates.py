@@ -162,6 +162,20 @@ def approx_distinct_keys(df: DataFrame, by: list[str], key: str, lg_config_k: in
     )
 
 
+def approx_group_keys(cube: DataFrame, panel: Panel = CARBON_PANEL, lg_config_k: int = 12) -> DataFrame:
+    """Per ``(period, group)`` of the backfilled rows: sketch-estimated distinct keys and the
+    exact number of backfilled rows, computed from the cube (each key's rows under each of its
+    labels) instead of from the row-level backfill."""
+    per_key = cube_with_labels(cube, panel).groupBy(panel.period, panel.key).agg(
+        F.sum("_rows").alias("_rows"), F.first("_labels").alias("_labels")
+    )
+    paired = per_key.select(panel.period, panel.key, "_rows", F.explode("_labels").alias(panel.group))
+    return paired.groupBy(panel.period, panel.group).agg(
+        F.hll_sketch_estimate(F.hll_sketch_agg(panel.key, lg_config_k)).alias("approx_countries"),
+        F.sum("_rows").alias("rows"),
+    )
+
+
 def decade_means(group_gold: DataFrame, panel: Panel = CARBON_PANEL, width: int = 10) -> DataFrame:
     """Per group and decade: plain means of the yearly group means, and the number of years."""
     decade = (F.floor(F.col(panel.period) / width) * width).cast("int")

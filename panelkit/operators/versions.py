@@ -52,6 +52,61 @@ def latest_versions(
     )
 
 
+def current_with_labels(rows: DataFrame, panel: Panel = CARBON_PANEL) -> DataFrame:
+    """The current version of each cell with published versions, and its code's labels.
+
+    ``rows`` are all silver rows with ``published_at`` (null for files of unknown releases).
+    One aggregate per ``(key, period)`` picks the latest published version and collects the
+    cell's labels from every row, published or not; a window over each key's cells (bounded by
+    the number of periods) unions them into ``_labels``, the code's sorted distinct labels. One
+    scan of the rows serves both the versions and the labels.
+    """
+    carry = [panel.label, *panel.measure_names, panel.group]
+    published = F.col("published_at").isNotNull()
+    packed = F.when(published, F.struct(*[F.col(c) for c in PRECEDENCE + carry]))
+    labelled_group = F.when(F.col(panel.group) != F.lit(panel.unknown_group), F.col(panel.group))
+    cells = rows.groupBy(panel.key, panel.period).agg(
+        F.max(packed).alias("_v"), F.collect_set(labelled_group).alias("_cell_labels")
+    )
+    key_labels = F.collect_list("_cell_labels").over(Window.partitionBy(panel.key))
+    labelled = cells.withColumn("_labels", F.array_sort(F.array_distinct(F.flatten(key_labels))))
+    return labelled.where(F.col("_v").isNotNull()).select(
+        panel.key,
+        panel.period,
+        *[F.col(f"_v.{c}").alias(c) for c in carry],
+        F.col("_v.release_id").alias("release_id"),
+        F.col("_v.published_at").alias("published_at"),
+        "_labels",
+    )
+
+
+def current_entity_gold(current: DataFrame, panel: Panel = CARBON_PANEL) -> DataFrame:
+    """Entity gold over the current panel: each current cell under each label of its code.
+
+    A cell has one current row, so each ``(period, label, key, group)`` has one pair and its
+    means are that row's values.
+    """
+    return current.select(
+        panel.label,
+        panel.key,
+        F.explode("_labels").alias(panel.group),
+        *[F.col(m).alias(panel.mean_of(m)) for m in panel.measure_names],
+        panel.period,
+    )
+
+
+def current_group_gold(current: DataFrame, panel: Panel = CARBON_PANEL) -> DataFrame:
+    """Group gold over the current panel: means over the paired current cells of each group and
+    period, and the number of distinct codes (one cell per code and period, so a count)."""
+    paired = current.select(
+        panel.key, panel.period, F.explode("_labels").alias(panel.group), *panel.measure_names
+    )
+    return paired.groupBy(panel.period, panel.group).agg(
+        *[F.avg(m).alias(panel.mean_of(m)) for m in panel.measure_names],
+        F.count(F.lit(1)).alias("countries_count"),
+    ).select(panel.group, *[panel.mean_of(m) for m in panel.measure_names], "countries_count", panel.period)
+
+
 def upsert_latest(
     current: DataFrame, incoming: DataFrame, panel: Panel = CARBON_PANEL
 ) -> DataFrame:
