@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what the queries in :mod:`panelkit.catalog` return.
+"""Expected-result SQL (DuckDB dialect) stating what the queries in :mod:`panelkit.catalog` return.
 
 Each constant is a complete query over the landed tables registered as views named
 ``area_reports``, ``release_files`` and ``releases``. It is written directly from the

@@ -63,7 +63,7 @@ def scan_csv(spark: SparkSession, path: str, schema: StructType | None = None) -
     """Read delivered CSV files with a header row.
 
     With ``schema`` the read takes one pass and nothing is inferred; without it every column is
-    read as text, which keeps the delivered values exactly (the bronze contract) and also
+    read as text, which keeps the delivered values exactly (as bronze requires) and also
     avoids an inference pass. Quoted fields may span lines (``notes`` can hold line breaks).
     """
     reader = spark.read.option("header", True).option("multiLine", True).option("escape", '"')

@@ -1,4 +1,4 @@
-"""Each query against its reference SQL run by DuckDB on the same landed tables.
+"""Each query against its expected-result SQL run by DuckDB on the same landed tables.
 
 Runs on the sf0.01 tables and on the small table set with nulls, repeated rows and repeated
 keys. Floats compare within a relative tolerance (summation order differs between engines).
@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import pytest
 
-from panelkit import catalog, sql_reference as ref
+from panelkit import catalog, expected_sql as ref
 from tests.conftest import assert_same_rows, duck, spark_rows
 
 CASES = {
@@ -68,7 +68,7 @@ ORDERED = {"available_years", "available_regions", "layer_preview"}
 
 @pytest.mark.parametrize("which", ["medium", "odd"])
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_query_matches_reference_sql(spark, request, which, name):
+def test_query_matches_expected_sql(spark, request, which, name):
     root = request.getfixturevalue(which)
     df = getattr(catalog, name)(spark, root)
     expected_rel = duck(root).execute(CASES[name])
