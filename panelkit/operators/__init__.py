@@ -59,7 +59,6 @@ from panelkit.operators.versions import (
     release_versions,
     revision_summary,
     upsert_latest,
-    with_release,
 )
 
 __all__ = [name for name in dir() if not name.startswith("_")]

@@ -20,18 +20,6 @@ from panelkit.spec import CARBON_PANEL, Panel
 PRECEDENCE = ["published_at", "release_id", "file_id", "line_number"]
 
 
-def with_release(silver: DataFrame, release_files: DataFrame, releases: DataFrame) -> DataFrame:
-    """Silver rows of files whose release is published, with ``release_id`` and ``published_at``.
-
-    The file-to-release map is built first (one row per file), then joined to the rows by
-    ``file_id``; files of unknown releases drop out in that small join.
-    """
-    files = release_files.select("file_id", "release_id").join(
-        releases.select("release_id", "published_at"), "release_id", "inner"
-    )
-    return silver.join(files, "file_id", "inner")
-
-
 def latest_versions(
     rows: DataFrame, panel: Panel = CARBON_PANEL, carry: list[str] | None = None
 ) -> DataFrame:
