@@ -11,13 +11,15 @@ from pyspark.sql import functions as F
 
 from panelkit.functions.arithmetic import ColumnLike, as_column
 
+# Patterns end in \z (the very end of the text): $ would also match before a final line break.
+
 # A whole number: digits only, after surrounding spaces are removed.
-DIGITS_PATTERN = r"^[0-9]+$"
+DIGITS_PATTERN = r"^[0-9]+\z"
 
 # A decimal number in plain or exponent notation: optional sign, digits with an optional
 # fraction (or a bare fraction), optional exponent. Decimal commas, thousands separators,
 # NaN and infinity words do not match.
-DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 # Commas that separate CSV fields: those followed by an even number of double quotes.
 CSV_FIELD_SEPARATOR = r",(?=(?:[^\"]*\"[^\"]*\")*[^\"]*$)"

@@ -255,14 +255,15 @@ def duplicate_lines(area_reports: DataFrame, keys: tuple[str, ...] = ("file_id",
     )
 
 
-def code_validity(silver: DataFrame, panel: Panel = CARBON_PANEL, pattern: str = r"^[A-Z]{3}$") -> DataFrame:
-    """Per distinct key: whether the whole key matches ``pattern``, and its silver row count."""
+def code_validity(silver: DataFrame, panel: Panel = CARBON_PANEL, pattern: str = "[A-Z]{3}") -> DataFrame:
+    """Per distinct key: whether the whole key matches ``pattern`` (three capital letters by
+    default; case and white space count), and its silver row count."""
     return (
         silver.groupBy(panel.key)
         .agg(F.count(F.lit(1)).alias("rows"))
         .select(
             panel.key,
-            F.coalesce(F.col(panel.key).rlike(pattern), F.lit(False)).alias("is_valid"),
+            F.coalesce(F.col(panel.key).rlike(f"^(?:{pattern})\\z"), F.lit(False)).alias("is_valid"),
             "rows",
         )
     )

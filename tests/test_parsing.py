@@ -12,7 +12,7 @@ from panelkit.functions.parsing import decimal_text, digits_text, split_csv_head
 
 DECIMAL = re.compile(r"[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?")
 
-pieces = st.sampled_from(["1", "0", "9", ".", ",", "e", "E", "-", "+", " ", "NaN", "n/a", "inf", "d", "x", "1e999"])
+pieces = st.sampled_from(["1", "0", "9", ".", ",", "e", "E", "-", "+", " ", "\n", "\t", "NaN", "n/a", "inf", "d", "x", "1e999"])
 texts = st.one_of(st.none(), st.lists(pieces, max_size=8).map("".join))
 
 
