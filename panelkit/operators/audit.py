@@ -51,23 +51,28 @@ def validate_files(
     )
 
 
-def later_minimum(df: DataFrame, order: str, value: str, name: str, partitions: int | None = None) -> DataFrame:
-    """Add ``name``: the minimum of ``value`` over rows whose ``order`` is strictly greater.
+def later_minimum(df: DataFrame, order: str, value: str, name: str, bucket: str = "day") -> DataFrame:
+    """Add ``name``: the minimum of ``value`` over rows whose timestamp ``order`` is strictly
+    greater.
 
     A suffix minimum over a total order, computed without moving all rows into one task: rows
-    are reduced to one per distinct ``order``, range-partitioned on it, scanned within each
-    slice, and each slice then takes the minimum of all later slices from a table of one row per
-    slice (bounded by the partition count, so it is safe to gather and broadcast).
+    are reduced to one per distinct ``order`` (an aggregate), then split by a fixed time bucket
+    (``date_trunc(bucket, order)``). Within a bucket a window takes the minimum of the later
+    rows; across buckets, a window over the bucket minima (one row per bucket, bounded by the
+    time range) gives the minimum of all later buckets. Every step is a deterministic function
+    of the data, so recomputing any part agrees.
     """
-    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    per_key = df.groupBy(order).agg(F.min(value).alias("_m"))
-    ranged = per_key.repartitionByRange(n, order).withColumn("_slice", F.spark_partition_id())
-    after = Window.partitionBy("_slice").orderBy(order).rowsBetween(1, Window.unboundedFollowing)
-    local = ranged.withColumn("_local", F.min("_m").over(after))
-    slices = ranged.groupBy("_slice").agg(F.min("_m").alias("_slice_min"))
-    later_slices = Window.orderBy("_slice").rowsBetween(1, Window.unboundedFollowing)
-    slice_after = slices.select("_slice", F.min("_slice_min").over(later_slices).alias("_after"))
-    mins = local.join(F.broadcast(slice_after), "_slice", "inner").select(
+    per_key = (
+        df.groupBy(order)
+        .agg(F.min(value).alias("_m"))
+        .withColumn("_bucket", F.date_trunc(bucket, F.col(order)))
+    )
+    after = Window.partitionBy("_bucket").orderBy(order).rowsBetween(1, Window.unboundedFollowing)
+    local = per_key.withColumn("_local", F.min("_m").over(after))
+    buckets = per_key.groupBy("_bucket").agg(F.min("_m").alias("_bucket_min"))
+    later_buckets = Window.orderBy("_bucket").rowsBetween(1, Window.unboundedFollowing)
+    bucket_after = buckets.select("_bucket", F.min("_bucket_min").over(later_buckets).alias("_after"))
+    mins = local.join(bucket_after, "_bucket", "inner").select(
         order, F.least(F.col("_local"), F.col("_after")).alias(name)
     )
     return df.join(mins, order, "left")

@@ -62,3 +62,22 @@ def test_quantile_matches_brute_force(spark, seed, q):
             assert g not in got
             continue
         assert got[g] == pytest.approx(_linear(values, q), rel=1e-12, abs=1e-12)
+
+
+@pytest.mark.parametrize("bucket", ["day", "hour", "year"])
+def test_later_minimum_matches_brute_force(spark, bucket):
+    import datetime as dt
+
+    from panelkit.operators.audit import later_minimum
+
+    rng = random.Random(5)
+    base = dt.datetime(2020, 1, 1)
+    rows = []
+    for i in range(300):
+        order = base + dt.timedelta(minutes=rng.randrange(0, 60 * 24 * 20))
+        rows.append((i, order, base + dt.timedelta(minutes=rng.randrange(0, 60 * 24 * 40))))
+    df = spark.createDataFrame(rows, "id int, t timestamp_ntz, v timestamp_ntz")
+    got = {r.id: r.m for r in later_minimum(df, "t", "v", "m", bucket).collect()}
+    for i, t, _ in rows:
+        later = [v for _, tt, v in rows if tt > t]
+        assert got[i] == (min(later) if later else None)
