@@ -65,10 +65,11 @@ def classify_landed(
     known = files.withColumn("_accepted", F.lit(True))
     joined = area_reports.join(known, "file_id", "left")
 
-    parsed = {"_period_value": digits_text(raw_period)}
-    for raw in rules.decimal_columns:
-        parsed[f"_{raw}_value"] = decimal_text(raw)
-    joined = joined.withColumns(parsed)
+    parsed = [digits_text(raw_period).alias("_period_value")]
+    parsed += [decimal_text(raw).alias(f"_{raw}_value") for raw in rules.decimal_columns]
+    # Parsed through a one-row inline: a filter on the parsed values cannot be pushed below it,
+    # so each line's text is matched and cast once instead of again inside the filter.
+    joined = joined.select("*", F.inline(F.array(F.struct(*parsed))))
 
     latest = F.lit(rules.periods_to) if rules.periods_to is not None else current_period()
     period = F.col("_period_value")
