@@ -19,6 +19,7 @@ from panelkit.operators import aggregates, audit, change, labels, ranking, versi
 from panelkit.plans import jobs, reports
 from panelkit.plans.layers import LayerPaths, PanelLayers, write_bronze, write_gold, write_silver
 from panelkit.session import fresh_dir
+from panelkit.sources.sinks import append_partitions, stash
 from panelkit.sources.tables import Landed, normalize_names, scan_optional, scan_parquet
 from panelkit.spec import CARBON_PANEL
 
@@ -461,10 +462,13 @@ def incremental_gold_refresh(spark: SparkSession, root: str) -> DataFrame:
     landed = Landed.load(spark, root)
     cutoff = landing_cutoff(spark, root)
     paths = LayerPaths(fresh_dir(spark, "layers"))
-    write_silver(_layers(spark, root).silver(), paths.silver)
-    silver = scan_parquet(spark, paths.silver)
-    jobs.build_gold_from(spark, jobs.silver_of_files(silver, landed.release_files, None, cutoff), paths)
-    jobs.refresh_gold_years(spark, paths.silver, landed.release_files, paths, cutoff)
+    before = jobs.silver_of_files(_layers(spark, root).silver(), landed.release_files, None, cutoff)
+    write_silver(before, paths.silver)
+    jobs.build_gold_from(spark, scan_parquet(spark, paths.silver), paths)
+    later = jobs.silver_of_files(_layers(spark, root).silver(), landed.release_files, cutoff, None)
+    stored = stash(later, "new_silver")
+    append_partitions(stored, paths.silver, P.period)
+    jobs.refresh_gold_years(spark, paths.silver, stored, paths)
     return scan_parquet(spark, paths.gold_region)
 
 

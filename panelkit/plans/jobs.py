@@ -24,6 +24,7 @@ from panelkit.operators.aggregates import (
 )
 from panelkit.operators.audit import validate_files
 from panelkit.operators.cleaning import accepted_files, classify_landed, silver_rows
+from panelkit.operators.labels import labelled
 from panelkit.operators.versions import latest_versions, upsert_latest
 from panelkit.plans.layers import (
     LayerPaths,
@@ -201,32 +202,32 @@ def silver_of_files(silver: DataFrame, release_files: DataFrame, after=None, unt
 def refresh_gold_years(
     spark: SparkSession,
     silver_path: str,
-    release_files: DataFrame,
+    new_rows: DataFrame,
     paths: LayerPaths,
-    cutoff: dt.datetime,
     panel: Panel = CARBON_PANEL,
 ) -> list[int]:
-    """Rewrite the gold years that rows of files landed after ``cutoff`` change.
-
-    Affected years are the years of the new rows, plus every year of a code whose set of labels
-    grew (a new label moves all of that code's rows). Only those years are read from silver
-    (a partition filter) and only those gold partitions are replaced; the set of years is
-    bounded by the accepted year range, so it is collected as a literal list.
+    """Rewrite the gold years that ``new_rows`` (silver rows just added to ``silver_path``) change.
+
+    The labels known before are read off the stored entity gold table (every labelled code
+    appears there under each of its labels), so no pass over all of silver is needed to find
+    them. Affected years are the years of the new rows plus every year of a code that gained a
+    label (a new label moves all of that code's rows); only those years are read from silver (a
+    partition filter) and only those gold partitions are replaced. The set of years is bounded
+    by the accepted year range, so it is collected as a literal list.
     """
     silver = scan_parquet(spark, silver_path)
-    new_rows = silver_of_files(silver, release_files, cutoff, None)
-    old_rows = silver_of_files(silver, release_files, None, cutoff)
-    old_lookup = lookup_from_cube(panel_cube(old_rows, panel), panel)
-    new_lookup = lookup_from_cube(panel_cube(silver, panel), panel)
-    grown = new_lookup.join(old_lookup, [panel.key, panel.group], "left_anti").select(panel.key)
-    relabelled_years = silver.join(grown, panel.key, "left_semi").select(panel.period)
-    years_df = new_rows.select(panel.period).union(relabelled_years).distinct()
+    new_rows = stash(new_rows.select(panel.key, panel.group, panel.period), "new_rows")
+    old_lookup = scan_parquet(spark, paths.gold_country).select(panel.key, panel.group).distinct()
+    new_labels = labelled(new_rows, panel).select(panel.key, panel.group).distinct()
+    grown = stash(new_labels.join(old_lookup, [panel.key, panel.group], "left_anti"), "new_labels")
+    relabelled_years = silver.join(grown.select(panel.key).distinct(), panel.key, "left_semi")
+    years_df = new_rows.select(panel.period).union(relabelled_years.select(panel.period)).distinct()
     years = sorted(r[0] for r in years_df.collect())
     if not years:
         return []
+    lookup = stash(old_lookup.unionByName(grown).distinct(), "lookup")
     affected = silver.where(F.col(panel.period).isin(years))
     cube = stash(panel_cube(affected, panel), "cube")
-    lookup = new_lookup
     write_gold(entity_means_from_cube(cube, lookup, panel), paths.gold_country, "gold_country", panel)
     write_gold(group_means_from_cube(cube, lookup, panel), paths.gold_region, "gold_region", panel)
     region = scan_parquet(spark, paths.gold_region).where(F.col(panel.period).isin(years))

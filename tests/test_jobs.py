@@ -122,3 +122,29 @@ def test_file_status_quarantines_rejected_lines(spark, medium):
     rejected = status.where("status = 'rejected'").select("file_id")
     expected = landed.area_reports.join(rejected, "file_id", "left_semi").count()
     assert scan_parquet(spark, f"{folder}/quarantine").count() == expected > 0
+
+
+def test_gold_refresh_leaves_untouched_years_alone(spark, medium):
+    from panelkit.operators.aggregates import entity_period_means
+    from panelkit.plans.layers import write_silver
+    from panelkit.sources.sinks import append_partitions, stash
+
+    landed = Landed.load(spark, medium)
+    cutoff = catalog.landing_cutoff(spark, medium)
+    paths = LayerPaths(fresh_dir(spark, "layers"))
+    silver = PanelLayers(landed).silver()
+    write_silver(jobs.silver_of_files(silver, landed.release_files, None, cutoff), paths.silver)
+    jobs.build_gold_from(spark, scan_parquet(spark, paths.silver), paths)
+    root = paths.gold_country.removeprefix("file:")
+    before = {d: sorted(os.listdir(os.path.join(root, d))) for d in os.listdir(root) if d.startswith("year=")}
+    # A late delivery that covers only the year 2010 of the later files.
+    later = jobs.silver_of_files(silver, landed.release_files, cutoff, None)
+    new_rows = stash(later.where("year = 2010"), "year_2010")
+    append_partitions(new_rows, paths.silver, "year")
+    years = jobs.refresh_gold_years(spark, paths.silver, new_rows, paths)
+    after = {d: sorted(os.listdir(os.path.join(root, d))) for d in os.listdir(root) if d.startswith("year=")}
+    untouched = [d for d in before if int(d.split("=")[1]) not in years]
+    assert 2010 in years and untouched
+    assert all(before[d] == after[d] for d in untouched)
+    full = entity_period_means(scan_parquet(spark, paths.silver))
+    assert_same_rows(spark_rows(scan_parquet(spark, paths.gold_country)), spark_rows(full))
