@@ -102,10 +102,12 @@ def approx_region_entity_counts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def build_country_gold_rows(spark: SparkSession, root: str) -> DataFrame:
+    """The country gold rows, built lazily (nothing stored)."""
     return _layers(spark, root).country_gold()
 
 
 def build_region_gold_rows(spark: SparkSession, root: str) -> DataFrame:
+    """The region gold rows, built lazily (nothing stored)."""
     return _layers(spark, root).region_gold()
 
 

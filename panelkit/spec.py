@@ -72,7 +72,6 @@ class CleaningRules:
 
     raw_headers: dict[str, str] = field(default_factory=dict)
     renames: dict[str, str] = field(default_factory=dict)
-    integer_columns: tuple[str, ...] = ()
     decimal_columns: tuple[str, ...] = ()
     # Columns that carry provenance and pass through untouched, before and after the clean ones.
     leading_columns: tuple[str, ...] = ()
@@ -100,7 +99,6 @@ CARBON_PANEL = Panel()
 CARBON_RULES = CleaningRules(
     raw_headers=CARBON_RAW_HEADERS,
     renames={"entity": "country", "code": "iso_code", "world_region": "region"},
-    integer_columns=("year",),
     decimal_columns=("carbon_intensity", "gdp_per_capita"),
     leading_columns=("file_id", "line_number"),
     trailing_columns=("notes",),
