@@ -185,6 +185,12 @@ def year_over_year_change(spark: SparkSession, root: str) -> DataFrame:
     return change.previous_period_change(_layers(spark, root).country_gold())
 
 
+def year_over_year_decoupling(spark: SparkSession, root: str) -> DataFrame:
+    """Per country series row with an earlier row: whether GDP grew while intensity fell or held
+    since the previous reported year (null when either change is null)."""
+    return change.decoupling_flags(change.previous_period_change(_layers(spark, root).country_gold()))
+
+
 def entity_vs_region_gap(spark: SparkSession, root: str) -> DataFrame:
     """Per country row: percent gap of both means to its region's means."""
     layers = _layers(spark, root)

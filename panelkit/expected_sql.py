@@ -437,3 +437,8 @@ LAND_BRONZE = "SELECT * FROM area_reports"
 
 QUARANTINE_REASON_COUNTS = f"""WITH {PARSED}
 SELECT reason, count(*) AS rows FROM classified WHERE reason IS NOT NULL GROUP BY reason"""
+
+YEAR_OVER_YEAR_DECOUPLING = f"""WITH changes AS ({YEAR_OVER_YEAR_CHANGE})
+SELECT *, CASE WHEN intensity_reduction_pct IS NOT NULL AND gdp_growth_pct IS NOT NULL
+               THEN gdp_growth_pct > 0 AND intensity_reduction_pct >= 0 END AS is_decoupled
+FROM changes"""

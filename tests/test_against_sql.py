@@ -61,6 +61,7 @@ CASES = {
     "revision_summary": ref.REVISION_SUMMARY,
     "release_change_counts": ref.RELEASE_CHANGE_COUNTS,
     "quarantine_reason_counts": ref.QUARANTINE_REASON_COUNTS,
+    "year_over_year_decoupling": ref.YEAR_OVER_YEAR_DECOUPLING,
 }
 
 ORDERED = {"available_years", "available_regions", "layer_preview"}
