@@ -79,9 +79,11 @@ def entity_means_from_cube(
         per_entity = cube.groupBy(panel.period, panel.label, panel.key).agg(*_merge_sums(panel))
         paired = per_entity.join(lookup, panel.key, "inner")
     else:
-        per_entity = cube_with_labels(cube, panel).groupBy(panel.period, panel.label, panel.key).agg(
-            *_merge_sums(panel), F.first("_labels").alias("_labels")
-        )
+        # A key's labels are the same on all its rows, so grouping by them adds no groups and
+        # keeps a hash aggregate (an array in an aggregation buffer would force a sort).
+        per_entity = cube_with_labels(cube, panel).groupBy(
+            panel.period, panel.label, panel.key, "_labels"
+        ).agg(*_merge_sums(panel))
         paired = per_entity.select("*", F.explode("_labels").alias(panel.group))
     return paired.select(panel.label, panel.key, panel.group, *_means(panel), panel.period)
 
@@ -107,8 +109,8 @@ def group_means_from_cube(
         per_key = cube.groupBy(panel.period, panel.key).agg(*_merge_sums(panel))
         paired = per_key.join(lookup, panel.key, "inner")
     else:
-        per_key = cube_with_labels(cube, panel).groupBy(panel.period, panel.key).agg(
-            *_merge_sums(panel), F.first("_labels").alias("_labels")
+        per_key = cube_with_labels(cube, panel).groupBy(panel.period, panel.key, "_labels").agg(
+            *_merge_sums(panel)
         )
         paired = per_key.select("*", F.explode("_labels").alias(panel.group))
     merged = paired.groupBy(panel.period, panel.group).agg(
@@ -166,8 +168,8 @@ def approx_group_keys(cube: DataFrame, panel: Panel = CARBON_PANEL, lg_config_k:
     """Per ``(period, group)`` of the backfilled rows: sketch-estimated distinct keys and the
     exact number of backfilled rows, computed from the cube (each key's rows under each of its
     labels) instead of from the row-level backfill."""
-    per_key = cube_with_labels(cube, panel).groupBy(panel.period, panel.key).agg(
-        F.sum("_rows").alias("_rows"), F.first("_labels").alias("_labels")
+    per_key = cube_with_labels(cube, panel).groupBy(panel.period, panel.key, "_labels").agg(
+        F.sum("_rows").alias("_rows")
     )
     paired = per_key.select(panel.period, panel.key, "_rows", F.explode("_labels").alias(panel.group))
     return paired.groupBy(panel.period, panel.group).agg(
