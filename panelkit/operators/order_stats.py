@@ -18,8 +18,9 @@ from pyspark.sql import functions as F
 def rows_before(
     df: DataFrame, by: str, value: str, descending: bool = False, buckets_per_octave: int = 64
 ) -> DataFrame:
-    """Per distinct ``(by, value)``: its row count ``_n`` and ``_before``, the number of the
-    group's rows ordered strictly before it (nulls last, ``value`` not NaN).
+    """Per distinct ``(by, value)``: its row count ``_n``, ``_before``, the number of the
+    group's rows ordered strictly before it (nulls last, ``value`` not NaN), and ``_size``, the
+    group's row count.
 
     A window over a whole group would sort it in one task. Here rows are first counted per
     distinct value (an aggregate, so heavily repeated values combine before shuffling). The
@@ -38,9 +39,14 @@ def rows_before(
     local = counts.withColumn("_in_bucket", F.coalesce(F.sum("_n").over(earlier), F.lit(0)))
     totals = counts.groupBy(by, "_b").agg(F.sum("_n").alias("_bn"))
     before = Window.partitionBy(by).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.select(by, "_b", F.coalesce(F.sum("_bn").over(before), F.lit(0)).alias("_offset"))
+    offsets = totals.select(
+        by,
+        "_b",
+        F.coalesce(F.sum("_bn").over(before), F.lit(0)).alias("_offset"),
+        F.sum("_bn").over(Window.partitionBy(by)).alias("_size"),
+    )
     return local.join(offsets, [by, "_b"], "inner").select(
-        by, value, "_n", (F.col("_offset") + F.col("_in_bucket")).alias("_before")
+        by, value, "_n", (F.col("_offset") + F.col("_in_bucket")).alias("_before"), "_size"
     )
 
 
@@ -65,9 +71,7 @@ def interpolated_quantile(df: DataFrame, by: str, value: str, q: float, name: st
     statistics are found from :func:`rows_before` (a distinct value covers positions
     ``_before .. _before + _n - 1``), so no group's values are gathered in one task.
     """
-    values = df.where(F.col(value).isNotNull())
-    positions = rows_before(values, by, value)
-    sizes = values.groupBy(by).agg(F.count(F.lit(1)).alias("_size"))
+    positions = rows_before(df.where(F.col(value).isNotNull()), by, value)
     h = F.lit(q) * (F.col("_size") - 1)
     lo = F.floor(h)
     hi = F.least(lo + 1, F.col("_size") - 1)
@@ -75,7 +79,7 @@ def interpolated_quantile(df: DataFrame, by: str, value: str, q: float, name: st
     def covers(pos):
         return (F.col("_before") <= pos) & (pos < F.col("_before") + F.col("_n"))
 
-    picked = positions.join(sizes, by, "inner").select(
+    picked = positions.select(
         by,
         (h - lo).alias("_frac"),
         F.when(covers(lo), F.col(value)).alias("_x_lo"),
