@@ -104,6 +104,12 @@ class PanelLayers:
             return self.materialize
         return estimated_bytes(self.landed.area_reports) > self.materialize_bytes
 
+    def reused(self, df: DataFrame, name: str) -> DataFrame:
+        """``df`` stored once in the shared folder when the landed input is large (the same size
+        check as the cube), so a plan that reads it in several branches does not recompute it
+        from the landed lines; otherwise ``df`` unchanged."""
+        return stash(df, name) if self._materialize_cube() else df
+
     def lookup(self) -> DataFrame:
         """Distinct labelled ``(key, group)`` pairs."""
         return lookup_from_cube(self.cube, self.panel)
