@@ -185,6 +185,11 @@ def year_over_year_change(spark: SparkSession, root: str) -> DataFrame:
     return change.previous_period_change(_layers(spark, root).country_gold())
 
 
+def region_year_over_year_change(spark: SparkSession, root: str) -> DataFrame:
+    """Per region and year: change of both region means since the region's previous year."""
+    return change.previous_period_change(_layers(spark, root).region_gold(), P, [P.group])
+
+
 def year_over_year_decoupling(spark: SparkSession, root: str) -> DataFrame:
     """Per country series row with an earlier row: whether GDP grew while intensity fell or held
     since the previous reported year (null when either change is null)."""

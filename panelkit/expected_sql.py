@@ -442,3 +442,14 @@ YEAR_OVER_YEAR_DECOUPLING = f"""WITH changes AS ({YEAR_OVER_YEAR_CHANGE})
 SELECT *, CASE WHEN intensity_reduction_pct IS NOT NULL AND gdp_growth_pct IS NOT NULL
                THEN gdp_growth_pct > 0 AND intensity_reduction_pct >= 0 END AS is_decoupled
 FROM changes"""
+
+REGION_YEAR_OVER_YEAR_CHANGE = f"""WITH {GOLD},
+lagged AS (
+  SELECT region, year, avg_carbon_intensity AS i, avg_gdp_per_capita AS g,
+         lag(year) OVER w AS prev_year, lag(avg_carbon_intensity) OVER w AS pi,
+         lag(avg_gdp_per_capita) OVER w AS pg
+  FROM region_gold WINDOW w AS (PARTITION BY region ORDER BY year))
+SELECT region, year, prev_year,
+       CASE WHEN pi <> 0 THEN (pi - i) / pi * 100 END AS intensity_reduction_pct,
+       CASE WHEN pg <> 0 THEN (g - pg) / pg * 100 END AS gdp_growth_pct
+FROM lagged WHERE prev_year IS NOT NULL"""

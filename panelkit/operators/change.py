@@ -66,16 +66,21 @@ def decoupled_share(entity_flags: DataFrame, panel: Panel = CARBON_PANEL) -> Dat
     )
 
 
-def previous_period_change(entity_gold: DataFrame, panel: Panel = CARBON_PANEL) -> DataFrame:
+def previous_period_change(
+    gold: DataFrame, panel: Panel = CARBON_PANEL, by: list[str] | None = None
+) -> DataFrame:
     """Per series row with an earlier row: the previous reported period and both changes since.
 
-    ``lag`` over a window partitioned by the series and ordered by period; the previous row is
-    the latest earlier period, not necessarily the period before.
+    A series is ``by`` (default the entity series: label, key, group). ``lag`` over a window
+    partitioned by the series and ordered by period; the previous row is the latest earlier
+    period, not necessarily the period before. A series holds at most one row per period, so a
+    window partition is bounded by the number of periods.
     """
+    by = by or panel.series
     i, g = panel.mean_of(panel.intensity), panel.mean_of(panel.wealth)
-    w = Window.partitionBy(*panel.series).orderBy(panel.period)
-    prev = entity_gold.select(
-        *panel.series,
+    w = Window.partitionBy(*by).orderBy(panel.period)
+    prev = gold.select(
+        *by,
         panel.period,
         i,
         g,
@@ -84,7 +89,7 @@ def previous_period_change(entity_gold: DataFrame, panel: Panel = CARBON_PANEL)
         F.lag(g).over(w).alias("_prev_g"),
     )
     return prev.where(F.col("prev_year").isNotNull()).select(
-        *panel.series,
+        *by,
         panel.period,
         "prev_year",
         pct_reduction("_prev_i", i).alias("intensity_reduction_pct"),

@@ -62,6 +62,7 @@ CASES = {
     "release_change_counts": ref.RELEASE_CHANGE_COUNTS,
     "quarantine_reason_counts": ref.QUARANTINE_REASON_COUNTS,
     "year_over_year_decoupling": ref.YEAR_OVER_YEAR_DECOUPLING,
+    "region_year_over_year_change": ref.REGION_YEAR_OVER_YEAR_CHANGE,
 }
 
 ORDERED = {"available_years", "available_regions", "layer_preview"}
