@@ -99,12 +99,10 @@ def replace_keys(batch: DataFrame, path: str, keys: list[str], partition: str) -
         return
     existing = scan_optional(spark, path)
     if existing is None:
-        merged = batch
-    else:
-        kept = existing.where(F.col(partition).isin(parts)).join(
-            batch.select(*keys), keys, "left_anti"
-        )
-        merged = kept.unionByName(batch.select(*existing.columns))
+        write_partitions(batch, path, partition)
+        return
+    kept = existing.where(F.col(partition).isin(parts)).join(batch.select(*keys), keys, "left_anti")
+    merged = kept.unionByName(batch.select(*existing.columns))
     write_partitions(stash(merged, "merge"), path, partition)
 
 
@@ -209,8 +207,9 @@ def _store_region_batch(spark: SparkSession, batch: DataFrame, tables: RegionMea
     new_labels = stash(batch_labels, "new_labels")
     replace_keys(batch, tables.cube, [panel.period, panel.label, panel.key, panel.group], panel.period)
     if new_labels.take(1):
-        merged = new_labels if old_lookup is None else old_lookup.unionByName(new_labels)
-        stash(merged, "lookup").write.mode("overwrite").parquet(tables.lookup)
+        # Labels only grow: append the new ones. A replayed batch finds them already stored, so
+        # the anti-join above leaves nothing to append again.
+        new_labels.write.mode("append").parquet(tables.lookup)
     lookup = scan_optional(spark, tables.lookup)
     if lookup is None:
         return
