@@ -1,9 +1,10 @@
 """Run a named query from the command line.
 
-    python -m panelkit QUERY FOLDER [--show N] [--output PATH] [--cores N]
+    python -m panelkit QUERY FOLDER [--show N] [--output PATH] [--explain] [--cores N]
 
 QUERY is a function of :mod:`panelkit.catalog` (``python -m panelkit --list`` prints them) and
-FOLDER holds the landed tables. The result is shown, or written as Parquet to PATH.
+FOLDER holds the landed tables. The result is shown, written as Parquet to PATH, or, with
+``--explain``, its formatted physical plan is printed instead.
 """
 
 from __future__ import annotations
@@ -31,6 +32,7 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("folder", nargs="?")
     parser.add_argument("--show", type=int, default=20, help="rows to print (default 20)")
     parser.add_argument("--output", help="write the result as Parquet here instead of printing")
+    parser.add_argument("--explain", action="store_true", help="print the formatted plan instead")
     parser.add_argument("--cores", type=int, default=8, help="local cores when no cluster is configured")
     parser.add_argument("--list", action="store_true", help="list the queries and exit")
     args = parser.parse_args(argv)
@@ -43,6 +45,8 @@ def main(argv: list[str] | None = None) -> int:
     result = getattr(catalog, args.query)(spark, args.folder)
     if result is None:
         print("no table")
+    elif args.explain:
+        result.explain("formatted")
     elif args.output:
         result.write.mode("overwrite").parquet(args.output)
     else:
