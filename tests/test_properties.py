@@ -82,3 +82,23 @@ def test_materialized_cube_matches_lazy(spark, odd):
     assert_same_rows(spark_rows(stored.country_gold()), spark_rows(lazy.country_gold()))
     assert_same_rows(spark_rows(stored.region_gold()), spark_rows(lazy.region_gold()))
     assert_same_rows(spark_rows(stored.backfilled()), spark_rows(lazy.backfilled()))
+
+
+@pytest.mark.parametrize("name", ["build_region_gold_rows", "region_change", "efficiency_ranking", "quarantine_reason_counts"])
+def test_same_results_without_ansi_mode(spark, odd, name):
+    from panelkit import expected_sql as ref
+    from tests.conftest import duck
+
+    sql = {
+        "build_region_gold_rows": ref.BUILD_REGION_GOLD,
+        "region_change": ref.REGION_CHANGE,
+        "efficiency_ranking": ref.EFFICIENCY_RANKING,
+        "quarantine_reason_counts": ref.QUARANTINE_REASON_COUNTS,
+    }[name]
+    before = spark.conf.get("spark.sql.ansi.enabled")
+    spark.conf.set("spark.sql.ansi.enabled", "false")
+    try:
+        rows = spark_rows(getattr(catalog, name)(spark, odd))
+    finally:
+        spark.conf.set("spark.sql.ansi.enabled", before)
+    assert_same_rows(rows, duck(odd).execute(sql).fetchall())
