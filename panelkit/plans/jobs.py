@@ -3,8 +3,8 @@
 Incremental silver appends the rows of newly landed files to the year partitions and keeps two
 small logs: files a run has started and files whose rows are committed. Readers see only rows of
 committed ``(file, run)`` pairs, so a run interrupted before its commit leaves nothing visible
-and its files are added again by the next run. Gold is refreshed by rewriting only the years that new rows or new labels
-change.
+and its files are added again by the next run. Gold is refreshed by rewriting only the years
+that new rows or new labels change.
 """
 
 from __future__ import annotations
@@ -32,8 +32,8 @@ from panelkit.plans.layers import (
     WriteReport,
     write_bronze,
     write_gold,
-    write_gold_tables,
     observe_rows,
+    write_gold_tables,
     write_silver,
 )
 from panelkit.sources.sinks import append_partitions, stash, write_partitions
@@ -102,16 +102,15 @@ class IncrementalSilver:
         rows = scan_optional(spark, self.silver)
         committed = scan_optional(spark, self.committed)
         if rows is None or committed is None:
-            return spark.createDataFrame([], _silver_schema(spark))
+            return spark.createDataFrame([], SILVER_SCHEMA)
         visible = rows.join(committed.select("file_id", "run_id"), ["file_id", "run_id"], "left_semi")
         return visible.select(*SILVER_COLUMNS)
 
 
-def _silver_schema(spark: SparkSession):
-    return (
-        "file_id bigint, line_number bigint, country string, iso_code string, "
-        "carbon_intensity double, gdp_per_capita double, region string, notes string, year int"
-    )
+SILVER_SCHEMA = (
+    "file_id bigint, line_number bigint, country string, iso_code string, "
+    "carbon_intensity double, gdp_per_capita double, region string, notes string, year int"
+)
 
 
 def refresh_silver(
