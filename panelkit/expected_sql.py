@@ -453,3 +453,14 @@ SELECT region, year, prev_year,
        CASE WHEN pi <> 0 THEN (pi - i) / pi * 100 END AS intensity_reduction_pct,
        CASE WHEN pg <> 0 THEN (g - pg) / pg * 100 END AS gdp_growth_pct
 FROM lagged WHERE prev_year IS NOT NULL"""
+
+REGION_DECADE_CHANGE = f"""WITH d AS ({DECADE_MEANS}),
+lagged AS (
+  SELECT region, decade, mean_carbon_intensity AS i, mean_gdp_per_capita AS g,
+         lag(decade) OVER w AS prev_decade, lag(mean_carbon_intensity) OVER w AS pi,
+         lag(mean_gdp_per_capita) OVER w AS pg
+  FROM d WINDOW w AS (PARTITION BY region ORDER BY decade))
+SELECT region, decade, prev_decade,
+       CASE WHEN pi <> 0 THEN (pi - i) / pi * 100 END AS intensity_reduction_pct,
+       CASE WHEN pg <> 0 THEN (g - pg) / pg * 100 END AS gdp_growth_pct
+FROM lagged WHERE prev_decade IS NOT NULL"""

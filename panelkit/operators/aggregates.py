@@ -192,6 +192,30 @@ def decade_means(group_gold: DataFrame, panel: Panel = CARBON_PANEL, width: int
     )
 
 
+def decade_change(decades: DataFrame, panel: Panel = CARBON_PANEL) -> DataFrame:
+    """Per group and decade with an earlier decade: the previous decade present and the percent
+    change of both decade means since it (intensity as a reduction, GDP as growth; null when the
+    earlier mean is 0). A window per group over its decades, a handful of rows."""
+    i, g = f"mean_{panel.intensity}", f"mean_{panel.wealth}"
+    w = Window.partitionBy(panel.group).orderBy("decade")
+    prev = decades.select(
+        panel.group,
+        "decade",
+        i,
+        g,
+        F.lag("decade").over(w).alias("prev_decade"),
+        F.lag(i).over(w).alias("_pi"),
+        F.lag(g).over(w).alias("_pg"),
+    )
+    return prev.where(F.col("prev_decade").isNotNull()).select(
+        panel.group,
+        "decade",
+        "prev_decade",
+        F.when(F.col("_pi") != 0, (F.col("_pi") - F.col(i)) / F.col("_pi") * 100).alias("intensity_reduction_pct"),
+        F.when(F.col("_pg") != 0, (F.col(g) - F.col("_pg")) / F.col("_pg") * 100).alias("gdp_growth_pct"),
+    )
+
+
 def column_range(df: DataFrame, column: str) -> DataFrame:
     """One row: smallest and largest value of ``column`` (both null on no rows)."""
     return df.agg(F.min(column).alias(f"min_{column}"), F.max(column).alias(f"max_{column}"))

@@ -63,6 +63,7 @@ CASES = {
     "quarantine_reason_counts": ref.QUARANTINE_REASON_COUNTS,
     "year_over_year_decoupling": ref.YEAR_OVER_YEAR_DECOUPLING,
     "region_year_over_year_change": ref.REGION_YEAR_OVER_YEAR_CHANGE,
+    "region_decade_change": ref.REGION_DECADE_CHANGE,
 }
 
 ORDERED = {"available_years", "available_regions", "layer_preview"}
