@@ -271,6 +271,11 @@ def decade_means(spark: SparkSession, root: str) -> DataFrame:
     return aggregates.decade_means(_layers(spark, root).region_gold())
 
 
+def entity_decade_means(spark: SparkSession, root: str) -> DataFrame:
+    """Per country series and decade: means of its yearly means, and the number of years."""
+    return aggregates.decade_means(_layers(spark, root).country_gold(), P, 10, P.series)
+
+
 def region_decade_change(spark: SparkSession, root: str) -> DataFrame:
     """Per region and decade: change of the decade means since the region's previous decade."""
     return aggregates.decade_change(aggregates.decade_means(_layers(spark, root).region_gold()))

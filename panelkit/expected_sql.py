@@ -464,3 +464,9 @@ SELECT region, decade, prev_decade,
        CASE WHEN pi <> 0 THEN (pi - i) / pi * 100 END AS intensity_reduction_pct,
        CASE WHEN pg <> 0 THEN (g - pg) / pg * 100 END AS gdp_growth_pct
 FROM lagged WHERE prev_decade IS NOT NULL"""
+
+ENTITY_DECADE_MEANS = f"""WITH {GOLD}
+SELECT country, iso_code, region, CAST(floor(year / 10) * 10 AS INTEGER) AS decade,
+       avg(avg_carbon_intensity) AS mean_carbon_intensity, avg(avg_gdp_per_capita) AS mean_gdp_per_capita,
+       count(*) AS years
+FROM country_gold GROUP BY ALL"""

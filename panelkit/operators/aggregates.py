@@ -178,12 +178,15 @@ def approx_group_keys(cube: DataFrame, panel: Panel = CARBON_PANEL, lg_config_k:
     )
 
 
-def decade_means(group_gold: DataFrame, panel: Panel = CARBON_PANEL, width: int = 10) -> DataFrame:
-    """Per group and decade: plain means of the yearly group means, and the number of years."""
+def decade_means(
+    gold: DataFrame, panel: Panel = CARBON_PANEL, width: int = 10, by: list[str] | None = None
+) -> DataFrame:
+    """Per series (``by``, default the group) and decade: plain means of the yearly means, and
+    the number of yearly rows."""
     decade = (F.floor(F.col(panel.period) / width) * width).cast("int")
     return (
-        group_gold.withColumn("decade", decade)
-        .groupBy(panel.group, "decade")
+        gold.withColumn("decade", decade)
+        .groupBy(*(by or [panel.group]), "decade")
         .agg(
             F.avg(panel.mean_of(panel.intensity)).alias(f"mean_{panel.intensity}"),
             F.avg(panel.mean_of(panel.wealth)).alias(f"mean_{panel.wealth}"),

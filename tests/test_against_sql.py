@@ -64,6 +64,7 @@ CASES = {
     "year_over_year_decoupling": ref.YEAR_OVER_YEAR_DECOUPLING,
     "region_year_over_year_change": ref.REGION_YEAR_OVER_YEAR_CHANGE,
     "region_decade_change": ref.REGION_DECADE_CHANGE,
+    "entity_decade_means": ref.ENTITY_DECADE_MEANS,
 }
 
 ORDERED = {"available_years", "available_regions", "layer_preview"}
