@@ -15,7 +15,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelkit.operators import aggregates, audit, change, labels, ranking, versions
+from panelkit.operators import aggregates, audit, change, labels, order_stats, ranking, versions
 from panelkit.plans import jobs, reports
 from panelkit.plans.layers import LayerPaths, PanelLayers, write_bronze, write_gold, write_silver
 from panelkit.session import fresh_dir
@@ -225,6 +225,14 @@ def year_p95_intensity(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def region_p95_intensity(spark: SparkSession, root: str) -> DataFrame:
+    """Per year and region: exact interpolated 95th percentile of country mean intensity."""
+    country = _layers(spark, root).country_gold()
+    return order_stats.interpolated_quantile(
+        country, [P.period, P.group], P.mean_of(P.intensity), 0.95, "p95_carbon_intensity"
+    )
+
+
 def approx_year_p95_intensity(spark: SparkSession, root: str) -> DataFrame:
     """Per year: sketch-based 95th percentile of country mean intensity, and the row count."""
     country = _layers(spark, root).country_gold()

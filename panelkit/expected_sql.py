@@ -470,3 +470,7 @@ SELECT country, iso_code, region, CAST(floor(year / 10) * 10 AS INTEGER) AS deca
        avg(avg_carbon_intensity) AS mean_carbon_intensity, avg(avg_gdp_per_capita) AS mean_gdp_per_capita,
        count(*) AS years
 FROM country_gold GROUP BY ALL"""
+
+REGION_P95_INTENSITY = f"""WITH {GOLD}
+SELECT year, region, quantile_cont(avg_carbon_intensity, 0.95) AS p95_carbon_intensity
+FROM country_gold GROUP BY year, region"""

@@ -15,8 +15,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
+def _cols(by: str | list[str]) -> list[str]:
+    return [by] if isinstance(by, str) else list(by)
+
+
 def rows_before(
-    df: DataFrame, by: str, value: str, descending: bool = False, buckets_per_octave: int = 64
+    df: DataFrame, by: str | list[str], value: str, descending: bool = False, buckets_per_octave: int = 64
 ) -> DataFrame:
     """Per distinct ``(by, value)``: its row count ``_n``, ``_before``, the number of the
     group's rows ordered strictly before it (nulls last, ``value`` not NaN), and ``_size``, the
@@ -29,41 +33,46 @@ def rows_before(
     values; a bucket's offset is a running sum over the group's bucket totals, a small table.
     Every step is a deterministic function of the data, so recomputing any part agrees.
     """
+    keys = _cols(by)
     v = F.col(value)
     magnitude = F.signum(v) * F.log1p(F.abs(v)) / math.log(2) * buckets_per_octave
     step = -F.floor(magnitude) if descending else F.floor(magnitude)
     bucket = F.when(v.isNull(), F.lit(_NULL_BUCKET)).otherwise(step).cast("long")
     order = v.desc_nulls_last() if descending else v.asc_nulls_last()
-    counts = df.groupBy(by, value).agg(F.count(F.lit(1)).alias("_n")).withColumn("_b", bucket)
-    earlier = Window.partitionBy(by, "_b").orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+    counts = df.groupBy(*keys, value).agg(F.count(F.lit(1)).alias("_n")).withColumn("_b", bucket)
+    earlier = Window.partitionBy(*keys, "_b").orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
     local = counts.withColumn("_in_bucket", F.coalesce(F.sum("_n").over(earlier), F.lit(0)))
-    totals = counts.groupBy(by, "_b").agg(F.sum("_n").alias("_bn"))
-    before = Window.partitionBy(by).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
+    totals = counts.groupBy(*keys, "_b").agg(F.sum("_n").alias("_bn"))
+    before = Window.partitionBy(*keys).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select(
-        by,
+        *keys,
         "_b",
         F.coalesce(F.sum("_bn").over(before), F.lit(0)).alias("_offset"),
-        F.sum("_bn").over(Window.partitionBy(by)).alias("_size"),
+        F.sum("_bn").over(Window.partitionBy(*keys)).alias("_size"),
     )
-    return local.join(offsets, [by, "_b"], "inner").select(
-        by, value, "_n", (F.col("_offset") + F.col("_in_bucket")).alias("_before"), "_size"
+    return local.join(offsets, [*keys, "_b"], "inner").select(
+        *keys, value, "_n", (F.col("_offset") + F.col("_in_bucket")).alias("_before"), "_size"
     )
 
 
-def rank_within(df: DataFrame, by: str, value: str, rank_name: str = "rank") -> DataFrame:
+def rank_within(df: DataFrame, by: str | list[str], value: str, rank_name: str = "rank") -> DataFrame:
     """``rank()`` of ``value`` descending within ``by``: ties share a rank, the next rank skips,
     nulls come last and share one rank. The rank is ``1 +`` the rows before the value
     (:func:`rows_before`), joined back to the rows null-safely on ``(by, value)``."""
-    ranks = rows_before(df, by, value, descending=True).select(
-        F.col(by).alias("_rank_by"),
+    keys = _cols(by)
+    ranks = rows_before(df, keys, value, descending=True).select(
+        *[F.col(k).alias(f"_rank_by{i}") for i, k in enumerate(keys)],
         F.col(value).alias("_rank_value"),
         (F.col("_before") + 1).cast("int").alias(rank_name),
     )
-    cond = (df[by] == ranks["_rank_by"]) & df[value].eqNullSafe(ranks["_rank_value"])
-    return df.join(ranks, cond, "inner").drop("_rank_by", "_rank_value")
+    cond = df[value].eqNullSafe(ranks["_rank_value"])
+    for i, k in enumerate(keys):
+        cond = cond & (df[k] == ranks[f"_rank_by{i}"])
+    drop = [f"_rank_by{i}" for i in range(len(keys))] + ["_rank_value"]
+    return df.join(ranks, cond, "inner").drop(*drop)
 
 
-def interpolated_quantile(df: DataFrame, by: str, value: str, q: float, name: str) -> DataFrame:
+def interpolated_quantile(df: DataFrame, by: str | list[str], value: str, q: float, name: str) -> DataFrame:
     """Exact ``q`` quantile of ``value`` per ``by`` with linear interpolation between ranks.
 
     With a group's ``n`` non-null values sorted as ``x_0 .. x_(n-1)`` and ``h = q (n - 1)``, the
@@ -71,7 +80,8 @@ def interpolated_quantile(df: DataFrame, by: str, value: str, q: float, name: st
     statistics are found from :func:`rows_before` (a distinct value covers positions
     ``_before .. _before + _n - 1``), so no group's values are gathered in one task.
     """
-    positions = rows_before(df.where(F.col(value).isNotNull()), by, value)
+    keys = _cols(by)
+    positions = rows_before(df.where(F.col(value).isNotNull()), keys, value)
     h = F.lit(q) * (F.col("_size") - 1)
     lo = F.floor(h)
     hi = F.least(lo + 1, F.col("_size") - 1)
@@ -80,16 +90,16 @@ def interpolated_quantile(df: DataFrame, by: str, value: str, q: float, name: st
         return (F.col("_before") <= pos) & (pos < F.col("_before") + F.col("_n"))
 
     picked = positions.select(
-        by,
+        *keys,
         (h - lo).alias("_frac"),
         F.when(covers(lo), F.col(value)).alias("_x_lo"),
         F.when(covers(hi), F.col(value)).alias("_x_hi"),
     ).where(F.col("_x_lo").isNotNull() | F.col("_x_hi").isNotNull())
-    ends = picked.groupBy(by).agg(
+    ends = picked.groupBy(*keys).agg(
         F.max("_x_lo").alias("_x_lo"), F.max("_x_hi").alias("_x_hi"), F.max("_frac").alias("_frac")
     )
     return ends.select(
-        by, (F.col("_x_lo") + F.col("_frac") * (F.col("_x_hi") - F.col("_x_lo"))).alias(name)
+        *keys, (F.col("_x_lo") + F.col("_frac") * (F.col("_x_hi") - F.col("_x_lo"))).alias(name)
     )
 
 

@@ -65,6 +65,7 @@ CASES = {
     "region_year_over_year_change": ref.REGION_YEAR_OVER_YEAR_CHANGE,
     "region_decade_change": ref.REGION_DECADE_CHANGE,
     "entity_decade_means": ref.ENTITY_DECADE_MEANS,
+    "region_p95_intensity": ref.REGION_P95_INTENSITY,
 }
 
 ORDERED = {"available_years", "available_regions", "layer_preview"}

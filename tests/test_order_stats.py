@@ -81,3 +81,19 @@ def test_later_minimum_matches_brute_force(spark, bucket):
     for i, t, _ in rows:
         later = [v for _, tt, v in rows if tt > t]
         assert got[i] == (min(later) if later else None)
+
+
+def test_two_column_groups(spark):
+    rng = random.Random(11)
+    rows = [(rng.randrange(3), rng.randrange(2), rng.choice([None, 1.0, 2.5, rng.uniform(0, 9)])) for _ in range(300)]
+    df = spark.createDataFrame(rows, "a int, b int, v double")
+    got = {(r.a, r.b): r.p for r in interpolated_quantile(df, ["a", "b"], "v", 0.95, "p").collect()}
+    ranks = [(r.a, r.b, r.v, r.rk) for r in rank_within(df, ["a", "b"], "v", "rk").collect()]
+    for key in {(a, b) for a, b, _ in rows}:
+        values = [v for a, b, v in rows if (a, b) == key and v is not None]
+        assert got[key] == pytest.approx(_linear(values, 0.95))
+    assert len(ranks) == len(rows)
+    for a, b, v, rk in ranks:
+        same = [x for aa, bb, x in rows if (aa, bb) == (a, b)]
+        expected = (sum(1 for x in same if x is not None) + 1) if v is None else 1 + sum(1 for x in same if x is not None and x > v)
+        assert rk == expected
