@@ -1,6 +1,6 @@
 """Near duplicates by SimHash: fingerprints a few bits apart name one group of documents.
 
-A fingerprint has 64 bits, cut into 16 segments of four. The numbers of set bits per segment form a
+A fingerprint has 64 bits, cut into segments of three. The numbers of set bits per segment form a
 vector, and two fingerprints are never fewer bits apart than their vectors are under Manhattan
 distance. A range join on the grid of these vectors finds the fingerprints that may have a
 partner; an exact check of the bits follows for those alone. No step lists the pairs of a group.
@@ -24,7 +24,7 @@ from panelkit.llm.components import connected_components
 from panelkit.llm.storage import WorkFolder
 
 BITS = 64
-SEGMENT_BITS = 4
+SEGMENT_BITS = 3  # the last segment has the one bit that is left
 MAX_DISTANCE = 2
 SHINGLES_AT_ONCE = 1 << 16
 
@@ -68,9 +68,14 @@ def fingerprints(text: Column, shingle_words: int) -> Column:
     return simhash(text)
 
 
+def _bit(place: int) -> int:
+    """A long with one bit set."""
+    return 1 << place if place < BITS - 1 else -(1 << place)
+
+
 def _segment_counts(bits: Column) -> Column:
-    """Set bits of each 4-bit segment, written into the same four bits of a long."""
-    last_of_segment = F.lit(0x1111111111111111)
+    """Set bits of each segment, written into the segment's own bits of a long."""
+    last_of_segment = F.lit(sum(map(_bit, range(0, BITS, SEGMENT_BITS))))
     places = (F.shiftrightunsigned(bits, i).bitwiseAND(last_of_segment) for i in range(SEGMENT_BITS))
     return reduce(operator.add, places)
 
@@ -82,16 +87,16 @@ def _cells_around(counts: Column) -> Column:
     """
     cells = [counts]
     for at in range(0, BITS, SEGMENT_BITS):
-        step = F.lit(1 << at)
-        here = F.shiftrightunsigned(counts, at).bitwiseAND(F.lit(15))
-        cells += [F.when(here < SEGMENT_BITS, counts + step), F.when(here > 0, counts - step)]
+        size = min(SEGMENT_BITS, BITS - at)
+        here = F.shiftrightunsigned(counts, at).bitwiseAND(F.lit((1 << size) - 1))
+        step = F.lit(_bit(at))
+        cells += [F.when(here < size, counts + step), F.when(here > 0, counts - step)]
     return F.array_compact(F.array(*cells))
 
 
 def _one_bit_around(bits: Column) -> Column:
     """A fingerprint and the 64 others that differ from it in one bit."""
-    flips = [1 << i if i < 63 else -(1 << 63) for i in range(BITS)]
-    return F.array(bits, *(bits.bitwiseXOR(F.lit(flip)) for flip in flips))
+    return F.array(bits, *(bits.bitwiseXOR(F.lit(_bit(i))) for i in range(BITS)))
 
 
 def links(distinct_bits: DataFrame) -> DataFrame:
@@ -102,8 +107,8 @@ def links(distinct_bits: DataFrame) -> DataFrame:
     middle, so the groups stay small, and linking each group to its least member loses nothing.
     """
     near = distinct_bits.select("bits", F.explode(_cells_around(_segment_counts(F.col("bits")))).alias("cell"))
-    shared = near.groupBy("cell").agg(F.min("bits").alias("low"), F.max("bits").alias("high"))
-    candidates = near.join(shared.where("low < high").select("cell"), "cell", "left_semi").select("bits").distinct()
+    shared = near.groupBy("cell").count().where("count > 1").select("cell")
+    candidates = near.join(shared, "cell", "left_semi").select("bits").distinct()
     middles = candidates.select("bits", F.explode(_one_bit_around(F.col("bits"))).alias("middle"))
     groups = middles.groupBy("middle").agg(F.collect_set("bits").alias("members")).where(F.size("members") > 1)
     return groups.select(F.explode("members").alias("bits"), F.array_min("members").alias("least")).where(
@@ -131,7 +136,7 @@ def near_duplicates(
         "bits", "least_id", F.coalesce("root", "bits").alias("root")
     )
     groups = rooted.groupBy("root").agg(F.min("least_id").alias("component_id"))
-    by_bits = rooted.join(groups, "root").select("bits", "component_id")
+    by_bits = work.keep(rooted.join(groups, "root").select("bits", "component_id"))
     return marked.join(by_bits, "bits").select(F.col("id").alias(id_col), "bits", "component_id")
 
 
