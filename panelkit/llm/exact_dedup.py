@@ -91,9 +91,12 @@ def exact_duplicates(
         "id", F.col("id").alias("keep_id"), F.lit(1).cast("long").alias("group_size"), F.lit(True).alias("kept"), "sha"
     )
     repeated = marked.where("repeated").select("id", "sha", "row")
-    groups = repeated.groupBy("sha").agg(
-        F.min(F.struct(F.col("id").isNull().alias("no_id"), "id", "row")).alias("first"),
-        F.count("*").alias("group_size"),
+    # Stored, so that both sides of the join are plain shuffles and Spark can split a large group.
+    groups = work.keep(
+        repeated.groupBy("sha").agg(
+            F.min(F.struct(F.col("id").isNull().alias("no_id"), "id", "row")).alias("first"),
+            F.count("*").alias("group_size"),
+        )
     )
     grouped = repeated.join(groups, "sha").select(
         "id", F.col("first.id").alias("keep_id"), "group_size", (F.col("row") == F.col("first.row")).alias("kept"), "sha"

@@ -199,7 +199,7 @@ def with_originals(pages: DataFrame, min_revisit_bytes: int = 0) -> DataFrame:
     marked = keyed.withColumn(
         "repeated", may_repeat(F.col("sha")) & (F.octet_length("payload") >= min_revisit_bytes)
     )
-    first = keys.where(may_repeat(F.col("sha"))).groupBy("sha").agg(F.min("page_id").alias("first"))
+    first = work.keep(keys.where(may_repeat(F.col("sha"))).groupBy("sha").agg(F.min("page_id").alias("first")))
     repeated = marked.where("repeated").join(first, "sha")
     columns = ["page_id", "url", "payload"]
     return (
