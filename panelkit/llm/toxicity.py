@@ -23,7 +23,7 @@ from panelkit.llm.characters import lowered
 SLOTS = 1 << 20  # hashed terms
 STEM_BYTES = 5
 FACTORS = 4
-TRAINING_ROWS = 20_000  # labelled texts that the model is fitted on at most
+TRAINING_ROWS = 10_000  # labelled texts that the model is fitted on at most
 MIN_TEXTS = 3  # training texts that a term must occur in
 MIN_SURPRISE = 3.0  # standard errors between a term's toxic share and the overall one
 EPOCHS = 12
@@ -140,8 +140,9 @@ def train(
             yield pd.Series([terms(t) for t in texts])
 
     sample = docs.select(F.col(id_col).alias("_id"), F.col(text_col).alias("_text")).join(F.broadcast(chosen), "_id")
-    rows = sample.select("_id", "_label", hashed("_text").alias("terms")).toPandas().sort_values("_id", kind="stable")
-    return fit([np.asarray(t, dtype=np.int32) for t in rows["terms"]], rows["_label"].to_numpy())
+    rows = sample.select("_id", "_label", hashed("_text").alias("terms")).toArrow().sort_by("_id")
+    texts = [part.values.to_numpy() for part in rows["terms"].combine_chunks()]
+    return fit(texts, rows["_label"].to_numpy())
 
 
 def toxicity(model: FactorizationMachine, text: Column, docs: DataFrame) -> Column:
