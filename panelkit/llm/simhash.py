@@ -106,7 +106,9 @@ def links(distinct_bits: DataFrame) -> DataFrame:
     two bits just when one fingerprint lies within one bit of both. At most 65 lie around any such
     middle, so the groups stay small, and linking each group to its least member loses nothing.
     """
-    near = distinct_bits.select("bits", F.explode(_cells_around(_segment_counts(F.col("bits")))).alias("cell"))
+    tasks = int(distinct_bits.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    spread = distinct_bits.repartition(tasks)  # each small row turns into dozens
+    near = spread.select("bits", F.explode(_cells_around(_segment_counts(F.col("bits")))).alias("cell"))
     shared = near.groupBy("cell").count().where("count > 1").select("cell")
     candidates = near.join(shared, "cell", "left_semi").select("bits").distinct()
     middles = candidates.select("bits", F.explode(_one_bit_around(F.col("bits"))).alias("middle"))

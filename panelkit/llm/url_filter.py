@@ -64,9 +64,11 @@ def _longest_rule(host: Column, path: Column, rules: list[Rule]) -> Column:
 
 
 def plain_address(url: Column) -> Column:
-    """The address without fragment, tracking parameters and final slash, as https."""
-    plain = F.regexp_replace(F.regexp_replace(url, r"(?s)#.*$", ""), TRACKING, "")
-    return F.regexp_replace(F.regexp_replace(plain, r"[/?&]+$", ""), r"^(?i:http)://", "https://")
+    """The address as https, its host in lower case, without fragment, tracking parameters and final slash."""
+    scheme = F.regexp_replace(F.lower(F.regexp_extract(url, r"(?s)^(.*?)://", 1)), "^http$", "https")
+    after_host = F.regexp_extract(url, r"(?s)^.*?://[^/?#]*([^#]*)", 1)
+    after_host = F.regexp_replace(F.regexp_replace(after_host, TRACKING, ""), r"[/?&]+$", "")
+    return F.concat(scheme, F.lit("://"), host_of(url), after_host)
 
 
 def alias_links(pages: DataFrame) -> DataFrame:
