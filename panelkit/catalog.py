@@ -27,8 +27,8 @@ P = CARBON_PANEL
 log = logging.getLogger("panelkit")
 
 
-def _layers(spark: SparkSession, root: str) -> PanelLayers:
-    return PanelLayers(Landed.load(spark, root))
+def _layers(spark: SparkSession, root: str, store_cube: bool = False) -> PanelLayers:
+    return PanelLayers(Landed.load(spark, root), store_cube=store_cube)
 
 
 # Silver-level views.
@@ -41,7 +41,7 @@ def region_lookup(spark: SparkSession, root: str) -> DataFrame:
 
 def backfilled_panel(spark: SparkSession, root: str) -> DataFrame:
     """Every silver row of a labelled code once per label of that code."""
-    return _layers(spark, root).backfilled()
+    return _layers(spark, root, store_cube=True).backfilled()
 
 
 def silver_year_range(spark: SparkSession, root: str) -> DataFrame:
@@ -136,7 +136,7 @@ def region_coverage(spark: SparkSession, root: str) -> DataFrame:
 
 def counter_trend_countries(spark: SparkSession, root: str) -> DataFrame:
     """The ten country series whose intensity rose most from 1990 to 2023."""
-    layers = _layers(spark, root)
+    layers = _layers(spark, root, store_cube=True)
     return ranking.counter_trend(
         layers.country_gold(), layers.region_gold(), reports.START_YEAR, reports.END_YEAR, reports.TOP_K
     )
@@ -144,7 +144,7 @@ def counter_trend_countries(spark: SparkSession, root: str) -> DataFrame:
 
 def counter_trend_in_improving_regions(spark: SparkSession, root: str) -> DataFrame:
     """The ten country series whose intensity rose while their region's fell, 1990 to 2023."""
-    layers = _layers(spark, root)
+    layers = _layers(spark, root, store_cube=True)
     return ranking.counter_trend(
         layers.country_gold(),
         layers.region_gold(),
@@ -198,7 +198,7 @@ def year_over_year_decoupling(spark: SparkSession, root: str) -> DataFrame:
 
 def entity_vs_region_gap(spark: SparkSession, root: str) -> DataFrame:
     """Per country row: percent gap of both means to its region's means."""
-    layers = _layers(spark, root)
+    layers = _layers(spark, root, store_cube=True)
     return change.gap_to_group(layers.country_gold(), layers.region_gold())
 
 
@@ -219,7 +219,7 @@ def year_kpis(spark: SparkSession, root: str) -> DataFrame:
 
 def year_p95_intensity(spark: SparkSession, root: str) -> DataFrame:
     """Per year: exact interpolated 95th percentile of country mean intensity."""
-    country = _layers(spark, root).country_gold()
+    country = _layers(spark, root).stored_country_gold()
     return aggregates.period_quantile(
         country, P.period, P.mean_of(P.intensity), 0.95, "p95_carbon_intensity"
     )
@@ -227,7 +227,7 @@ def year_p95_intensity(spark: SparkSession, root: str) -> DataFrame:
 
 def region_p95_intensity(spark: SparkSession, root: str) -> DataFrame:
     """Per year and region: exact interpolated 95th percentile of country mean intensity."""
-    country = _layers(spark, root).country_gold()
+    country = _layers(spark, root).stored_country_gold()
     return order_stats.interpolated_quantile(
         country, [P.period, P.group], P.mean_of(P.intensity), 0.95, "p95_carbon_intensity"
     )
@@ -241,7 +241,7 @@ def approx_year_p95_intensity(spark: SparkSession, root: str) -> DataFrame:
 
 def map_values(spark: SparkSession, root: str) -> DataFrame:
     """Per country row: intensity and its colour value capped at the year's 95th percentile."""
-    return reports.map_values(_layers(spark, root).country_gold())
+    return reports.map_values(_layers(spark, root).stored_country_gold())
 
 
 def top10_intensity_by_year(spark: SparkSession, root: str) -> DataFrame:
@@ -251,7 +251,7 @@ def top10_intensity_by_year(spark: SparkSession, root: str) -> DataFrame:
 
 def efficiency_ranking(spark: SparkSession, root: str) -> DataFrame:
     """Country rows ranked within each year by GDP per unit of intensity."""
-    return ranking.efficiency_ranks(_layers(spark, root).country_gold())
+    return ranking.efficiency_ranks(_layers(spark, root).stored_country_gold())
 
 
 def entity_trajectories(spark: SparkSession, root: str) -> DataFrame:
@@ -375,7 +375,7 @@ def release_change_counts(spark: SparkSession, root: str) -> DataFrame:
     """Per release: cells it holds, and how many are new, revised or unchanged."""
     layers = _layers(spark, root)
     published = layers.silver_with_release().where(F.col("published_at").isNotNull())
-    per_release = layers.reused(versions.release_versions(published), "release_versions")
+    per_release = stash(versions.release_versions(published), "release_versions")
     return versions.release_change_counts(per_release)
 
 
@@ -463,13 +463,13 @@ def dashboard_refresh(spark: SparkSession, root: str) -> DataFrame:
 
 
 def landing_cutoff(spark: SparkSession, root: str) -> dt.datetime:
-    """The cut-off used by the incremental jobs: the lower median of the files' landing times,
-    so about half of the files landed at or before it. One aggregate, one value returned."""
+    """The cut-off used by the incremental jobs: about half of the files landed at or before it.
+    An approximate median, as the jobs' results do not depend on the exact place of the cut."""
     files = Landed.load(spark, root).release_files
     micros = files.select(
         F.timestamp_diff("MICROSECOND", F.lit(_EPOCH), F.col("landed_at")).alias("us")
     )
-    value = micros.agg(F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY us)").alias("t")).first()["t"]
+    value = micros.agg(F.percentile_approx("us", 0.5).alias("t")).first()["t"]
     return _EPOCH + dt.timedelta(microseconds=int(value))
 
 

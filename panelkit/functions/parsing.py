@@ -13,7 +13,10 @@ from panelkit.functions.arithmetic import ColumnLike, as_column
 
 # Patterns end in \z (the very end of the text): $ would also match before a final line break.
 
-# A whole number: digits only, after surrounding spaces are removed.
+# White space that may surround a value.
+WHITE_SPACE = " \t\n\r\f\v"
+
+# A whole number: digits only, after surrounding white space is removed.
 DIGITS_PATTERN = r"^[0-9]+\z"
 
 # A decimal number in plain or exponent notation: optional sign, digits with an optional
@@ -31,7 +34,7 @@ def digits_text(text: ColumnLike, data_type: str = "int") -> Column:
     ``'1990'`` and ``' 1990'`` give 1990; ``'1990.0'``, ``'n.d.'`` and null give null. A number too
     large for the type gives null rather than an error.
     """
-    trimmed = F.trim(as_column(text))
+    trimmed = F.btrim(as_column(text), F.lit(WHITE_SPACE))
     return F.when(trimmed.rlike(DIGITS_PATTERN), trimmed.try_cast(data_type))
 
 
@@ -41,7 +44,7 @@ def decimal_text(text: ColumnLike) -> Column:
     ``'0.25'``, ``' 1e-3'`` and ``'0'`` parse; ``'0,25'``, ``'12,345.6'``, ``'n/a'``, ``'NaN'``,
     empty text and ``'1e999'`` (infinite as a double) give null.
     """
-    trimmed = F.trim(as_column(text))
+    trimmed = F.btrim(as_column(text), F.lit(WHITE_SPACE))
     value = trimmed.try_cast("double")
     finite = F.abs(value) < F.lit(float("inf"))
     return F.when(trimmed.rlike(DECIMAL_PATTERN) & finite, value)

@@ -1,7 +1,7 @@
 """Batch jobs that store layers: full refresh, incremental silver and gold refresh, year rewrite.
 
-Incremental silver appends the rows of newly landed files to the year partitions and keeps two
-small logs: files a run has started and files whose rows are committed. Readers see only rows of
+Incremental silver appends the rows of newly landed files to the year partitions and keeps a
+log of the files whose rows are committed. Readers see only rows of
 committed ``(file, run)`` pairs, so a run interrupted before its commit leaves nothing visible
 and its files are added again by the next run. Gold is refreshed by rewriting only the years
 that new rows or new labels change.
@@ -10,6 +10,7 @@ that new rows or new labels change.
 from __future__ import annotations
 
 import datetime as dt
+import time
 import uuid
 from dataclasses import dataclass
 
@@ -73,8 +74,7 @@ class IncrementalSilver:
     """An incrementally maintained silver table with its file logs.
 
     ``silver`` is partitioned by year; each row carries the ``run_id`` of the run that wrote it.
-    ``started`` records, per run, the files it is about to add; ``committed`` records a file and
-    its run once all of that run's rows are written. A row is part of silver exactly when its
+    ``committed`` records a file and its run once all of that run's rows are written. A row is part of silver exactly when its
     ``(file_id, run_id)`` is committed, so rows left by a run that stopped before its commit are
     never read, and the files of that run are added again by the next run.
     """
@@ -85,10 +85,6 @@ class IncrementalSilver:
     def silver(self) -> str:
         return f"{self.root}/silver/carbon_intensity"
 
-    @property
-    def started(self) -> str:
-        return f"{self.root}/silver/_files_started"
-
     @property
     def committed(self) -> str:
         return f"{self.root}/silver/_files_committed"
@@ -124,12 +120,11 @@ def refresh_silver(
 ) -> WriteReport:
     """Append to silver the rows of files landed in ``(after, until]`` not yet committed.
 
-    Steps: tidy what an interrupted run left behind, record the files this run starts, append
-    their silver rows (tagged with the run) to the year partitions, then commit the files.
+    Steps: append the files' silver rows (tagged with the run) to the year partitions, then commit
+    the files. Rows of a run that stopped in between stay invisible; no stored file is rewritten.
     Running again with no new files writes nothing; a run after a stop adds the stopped run's
     files once.
     """
-    compact_uncommitted(spark, target, panel)
     committed = scan_optional(spark, target.committed)
     candidates = files_landed(landed.release_files, after, until).select("file_id", "landed_at")
     if committed is not None:
@@ -138,7 +133,6 @@ def refresh_silver(
     new_files = stash(candidates.withColumn("run_id", F.lit(run_id)), "new_files")
     if not new_files.take(1):
         return WriteReport(target.silver, {"rows": 0})
-    new_files.write.mode("append").parquet(target.started)
     append_silver_rows(landed, new_files, target, run_id, rules, panel)
     new_files.write.mode("append").parquet(target.committed)
     return WriteReport(target.silver, {"run_id": run_id})
@@ -155,43 +149,14 @@ def append_silver_rows(
     """Append the silver rows of ``new_files``, tagged with ``run_id``, to the year partitions."""
     ids = new_files.select("file_id")
     files = accepted_files(landed.release_files, rules).join(ids, "file_id", "left_semi")
-    rows = landed.area_reports.join(ids, "file_id", "left_semi")
+    # The range of the new files' ids reaches the scan, which skips the row groups of other files.
+    low, high = ids.agg(F.min("file_id"), F.max("file_id")).first()
+    rows = landed.area_reports.where(F.col("file_id").between(low, high)).join(ids, "file_id", "left_semi")
     silver = silver_rows(classify_landed(rows, files.select("file_id"), rules, panel), rules, panel)
     tagged = silver.select(*[c for c in silver.columns if c != panel.period], F.lit(run_id).alias("run_id"), panel.period)
     append_partitions(tagged, target.silver, panel.period)
 
 
-def compact_uncommitted(spark: SparkSession, target: IncrementalSilver, panel: Panel = CARBON_PANEL) -> list[int]:
-    """Rewrite the years holding rows of runs that started but never committed, keeping only
-    committed rows; returns those years.
-
-    Reads never see such rows anyway (see :meth:`IncrementalSilver.read`); this only keeps
-    them from accumulating. A year whose rows all came from a stopped run keeps its files,
-    which stay invisible.
-    """
-    started = scan_optional(spark, target.started)
-    committed = scan_optional(spark, target.committed)
-    silver = scan_optional(spark, target.silver)
-    if started is None or silver is None:
-        return []
-    runs = started.select("run_id").distinct()
-    if committed is not None:
-        runs = runs.join(committed.select("run_id").distinct(), "run_id", "left_anti")
-    runs = stash(runs, "pending_runs")
-    if not runs.take(1):
-        return []
-    years = sorted(
-        r[0] for r in silver.join(runs, "run_id", "left_semi").select(panel.period).distinct().collect()
-    )
-    if not years or committed is None:
-        return []
-    kept = silver.where(F.col(panel.period).isin(years)).join(
-        committed.select("file_id", "run_id"), ["file_id", "run_id"], "left_semi"
-    )
-    write_partitions(stash(kept, "kept_silver"), target.silver, panel.period)
-    return years
-
-
 def silver_of_files(silver: DataFrame, release_files: DataFrame, after=None, until=None) -> DataFrame:
     """Silver rows whose file landed in ``(after, until]``."""
     files = files_landed(release_files, after, until).select("file_id")
@@ -207,33 +172,50 @@ def refresh_gold_years(
 ) -> list[int]:
     """Rewrite the gold years that ``new_rows`` (silver rows just added to ``silver_path``) change.
 
-    The labels known before are read off the stored entity gold table (every labelled code
-    appears there under each of its labels), so no pass over all of silver is needed to find
-    them. Affected years are the years of the new rows plus every year of a code that gained a
-    label (a new label moves all of that code's rows); only those years are read from silver (a
-    partition filter) and only those gold partitions are replaced. The set of years is bounded
-    by the accepted year range, so it is collected as a literal list.
+    Affected years are the years of new rows whose code has a label, plus every year of a code that
+    gained one (a new label moves all of that code's rows). They are noted beside the gold tables
+    before the first table is written and struck out after the last, so a run after a stop also
+    rewrites the years that the stopped run left half done. Only affected years are read from silver
+    and replaced. There is at most one value per accepted year, so they are collected.
     """
     silver = scan_parquet(spark, silver_path)
     new_rows = stash(new_rows.select(panel.key, panel.group, panel.period), "new_rows")
     old_lookup = scan_parquet(spark, paths.gold_country).select(panel.key, panel.group).distinct()
     new_labels = labelled(new_rows, panel).select(panel.key, panel.group).distinct()
     grown = stash(new_labels.join(old_lookup, [panel.key, panel.group], "left_anti"), "new_labels")
-    relabelled_years = silver.join(grown.select(panel.key).distinct(), panel.key, "left_semi")
-    years_df = new_rows.select(panel.period).union(relabelled_years.select(panel.period)).distinct()
-    years = sorted(r[0] for r in years_df.collect())
+    lookup = stash(old_lookup.unionByName(grown).distinct(), "lookup")
+    relabelled = silver.join(grown.select(panel.key).distinct(), panel.key, "left_semi")
+    visible = new_rows.join(lookup.select(panel.key).distinct(), panel.key, "left_semi")
+    changed = visible.select(panel.period).union(relabelled.select(panel.period)).distinct()
+    years = sorted({r[0] for r in changed.collect()} | _unfinished_years(spark, paths))
     if not years:
         return []
-    lookup = stash(old_lookup.unionByName(grown).distinct(), "lookup")
+    _note_unfinished(spark, paths, years)
     affected = silver.where(F.col(panel.period).isin(years))
     cube = stash(panel_cube(affected, panel), "cube")
     write_gold(entity_means_from_cube(cube, lookup, panel), paths.gold_country, "gold_country", panel)
     write_gold(group_means_from_cube(cube, lookup, panel), paths.gold_region, "gold_region", panel)
     region = scan_parquet(spark, paths.gold_region).where(F.col(panel.period).isin(years))
     write_gold(region, paths.gold_trends, "gold_trends", panel)
+    _note_unfinished(spark, paths, [])
     return years
 
 
+def _unfinished_years(spark: SparkSession, paths: LayerPaths) -> set[int]:
+    """Years that a stopped refresh was about to rewrite: those of the newest note."""
+    notes = scan_optional(spark, paths.unfinished)
+    if notes is None:
+        return set()
+    newest = notes.agg(F.max(F.struct("noted_at", "years"))).first()[0]
+    return set(newest["years"]) if newest else set()
+
+
+def _note_unfinished(spark: SparkSession, paths: LayerPaths, years: list[int]) -> None:
+    """Add a note; earlier ones stay, so a stop while writing it loses nothing."""
+    note = spark.createDataFrame([(time.time_ns(), years)], "noted_at long, years array<int>")
+    note.coalesce(1).write.mode("append").parquet(paths.unfinished)
+
+
 def build_gold_from(
     spark: SparkSession, silver: DataFrame, paths: LayerPaths, panel: Panel = CARBON_PANEL
 ) -> None:
@@ -280,7 +262,7 @@ def upsert_current(spark: SparkSession, rows: DataFrame, path: str, panel: Panel
     are replaced. Merging the same rows again leaves the table unchanged.
     """
     carry = [panel.label, *panel.measure_names, panel.group, "file_id", "line_number"]
-    incoming = latest_versions(rows, panel, carry)
+    incoming = stash(latest_versions(rows, panel, carry), "incoming")
     existing = scan_optional(spark, path)
     if existing is not None:
         years = [r[0] for r in incoming.select(panel.period).distinct().collect()]
@@ -295,7 +277,6 @@ def upsert_current(spark: SparkSession, rows: DataFrame, path: str, panel: Panel
 __all__ = [
     "IncrementalSilver",
     "append_silver_rows",
-    "compact_uncommitted",
     "build_gold_from",
     "files_landed",
     "upsert_current",

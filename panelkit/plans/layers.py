@@ -37,13 +37,10 @@ class PanelLayers:
     """Layers of one landed delivery set, built on demand.
 
     Silver and the quarantine are lazy. The gold tables and the label lookup all derive from the
-    cube of sums and counts per ``(period, label, key, group)``, built once per instance. Left
-    lazy, the optimizer plans the lookup as its own scan of the landed table, so large inputs
-    are scanned twice. The cube is far smaller than the landed rows (codes x periods x names,
-    not deliveries), so when the planner's size estimate of the landed lines exceeds
-    ``materialize_bytes`` the cube is written once as a Parquet table in the shared work folder
-    and both branches read it; a lost executor then recomputes nothing upstream of it.
-    ``materialize`` forces the choice either way.
+    cube of sums and counts per ``(period, label, key, group)``, built once per instance. A plan
+    that reads gold in several branches would scan the landed table once per branch, so such plans
+    ask for ``store_cube``: the cube is then written once to the shared work folder and every
+    branch reads it.
     """
 
     def __init__(
@@ -51,14 +48,12 @@ class PanelLayers:
         landed: Landed,
         rules: CleaningRules = CARBON_RULES,
         panel: Panel = CARBON_PANEL,
-        materialize: bool | None = None,
-        materialize_bytes: int = 1 << 30,
+        store_cube: bool = False,
     ) -> None:
         self.landed = landed
         self.rules = rules
         self.panel = panel
-        self.materialize = materialize
-        self.materialize_bytes = materialize_bytes
+        self.store_cube = store_cube
 
     def classified(self, with_release: bool = False) -> DataFrame:
         """Every landed line, parsed, with the reason it is dropped (null when kept).
@@ -95,20 +90,7 @@ class PanelLayers:
     @cached_property
     def cube(self) -> DataFrame:
         cube = panel_cube(self.silver(), self.panel)
-        if not self._materialize_cube():
-            return cube
-        return stash(cube, "cube")
-
-    def _materialize_cube(self) -> bool:
-        if self.materialize is not None:
-            return self.materialize
-        return estimated_bytes(self.landed.area_reports) > self.materialize_bytes
-
-    def reused(self, df: DataFrame, name: str) -> DataFrame:
-        """``df`` stored once in the shared folder when the landed input is large (the same size
-        check as the cube), so a plan that reads it in several branches does not recompute it
-        from the landed lines; otherwise ``df`` unchanged."""
-        return stash(df, name) if self._materialize_cube() else df
+        return stash(cube, "cube") if self.store_cube else cube
 
     def lookup(self) -> DataFrame:
         """Distinct labelled ``(key, group)`` pairs."""
@@ -120,13 +102,16 @@ class PanelLayers:
     def country_gold(self) -> DataFrame:
         return entity_means_from_cube(self.cube, None, self.panel)
 
-    def region_gold(self) -> DataFrame:
-        return group_means_from_cube(self.cube, None, self.panel)
+    def stored_country_gold(self) -> DataFrame:
+        """Country gold written once, for plans that rank or join on its means.
 
+        Sums of doubles depend on the order of their rows, so two branches that each compute a mean may
+        differ in the last bit; branches that read it from storage cannot.
+        """
+        return stash(self.country_gold(), "country-gold")
 
-def estimated_bytes(df: DataFrame) -> int:
-    """The optimizer's size estimate of ``df`` (from file sizes for a scan; nothing is read)."""
-    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    def region_gold(self) -> DataFrame:
+        return group_means_from_cube(self.cube, None, self.panel)
 
 
 @dataclass
@@ -210,6 +195,11 @@ class LayerPaths:
     def gold_trends(self) -> str:
         return f"{self.root}/gold/carbon_trends"
 
+    @property
+    def unfinished(self) -> str:
+        """Notes of the years that a gold refresh is rewriting."""
+        return f"{self.root}/gold/unfinished_years"
+
 
 def write_gold_tables(
     spark: SparkSession, silver_path: str, paths: LayerPaths, panel: Panel = CARBON_PANEL

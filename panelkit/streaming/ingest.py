@@ -1,19 +1,16 @@
 """Structured Streaming over landed lines as files arrive.
 
-Landed lines stream from a landing folder of Parquet files; the delivered-file and release tables
-are static. Each job checkpoints its progress, so a restart resumes from the last committed batch
-without losing or repeating lines:
-
-* silver and quarantine use the file sink, whose commit log makes each batch's files visible
-  exactly once;
-* the current panel, region means and landing volume keep their running state in Spark's state
-  store (a streaming aggregation in update mode) and copy each batch's updated keys into a stored
-  table by *replacing* those keys. A replayed batch carries the same totals, so replaying it
-  changes nothing.
+Landed lines stream from a landing folder of Parquet files. Each micro-batch opens the delivered-file
+and release tables anew, so files registered while a stream runs are known to the next batch.
+
+A batch writes what it adds into a folder of its own, ``batch_id=N``. When a batch is repeated after
+a stop it replaces just that folder, so nothing is lost or counted twice, whichever step the stop
+hit. Readers combine the batches: sums add up, and of versions the latest publication wins.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,14 +18,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
-from panelkit.operators.aggregates import group_means_from_cube, panel_cube
+from panelkit.operators.aggregates import group_means_from_cube, lookup_from_cube, panel_cube
 from panelkit.operators.cleaning import accepted_files, classify_landed, quarantined_rows, silver_rows
-from panelkit.operators.labels import labelled
-from panelkit.operators.versions import PRECEDENCE
+from panelkit.operators.versions import latest_versions
 from panelkit.sources.sinks import stash, write_partitions
-from panelkit.sources.tables import scan_optional
+from panelkit.sources.tables import Landed
 from panelkit.spec import CARBON_PANEL, CARBON_RULES, RAW_COLUMNS, CleaningRules, Panel
 
+# Opens the landed tables as they are now.
+OpenTables = Callable[[], Landed]
+
 # Schema of landed lines: two ids, then the delivered text of each column.
 LANDED_SCHEMA = StructType(
     [StructField("file_id", LongType()), StructField("line_number", LongType())]
@@ -46,108 +45,80 @@ def landed_stream(
     return reader.parquet(landing_dir)
 
 
-def _start(writer, checkpoint: str, available_now: bool) -> StreamingQuery:
-    writer = writer.option("checkpointLocation", checkpoint)
+def _start(
+    stream: DataFrame, store: Callable[[DataFrame, int], None], checkpoint: str, available_now: bool
+) -> StreamingQuery:
+    writer = stream.writeStream.foreachBatch(store).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 
 
+def _write_batch(rows: DataFrame, path: str, batch_id: int, by: list[str] | None = None) -> None:
+    """Store a batch's rows in its own folder, replacing what an earlier attempt left there."""
+    rows.write.mode("overwrite").partitionBy(*(by or [])).parquet(f"{path}/batch_id={batch_id}")
+
+
 def start_silver_ingest(
     stream: DataFrame,
-    release_files: DataFrame,
+    open_tables: OpenTables,
     silver_path: str,
     quarantine_path: str,
-    checkpoint_root: str,
+    checkpoint: str,
     available_now: bool = False,
     rules: CleaningRules = CARBON_RULES,
     panel: Panel = CARBON_PANEL,
-) -> list[StreamingQuery]:
-    """Clean arriving lines into silver (by year) and set dropped lines aside, continuously.
+) -> StreamingQuery:
+    """Clean arriving lines into silver (by batch and year) and set dropped lines aside.
 
-    The classification is the batch one, as a stream-static join to the accepted files; both
-    outputs are file sinks with their own checkpoints.
-    """
-    files = accepted_files(release_files, rules).select("file_id")
-    classified = classify_landed(stream, files, rules, panel)
-    silver = silver_rows(classified, rules, panel)
-    quarantine = quarantined_rows(classified, RAW_COLUMNS)
-    return [
-        _start(
-            silver.writeStream.format("parquet").partitionBy(panel.period).option("path", silver_path),
-            f"{checkpoint_root}/silver",
-            available_now,
-        ),
-        _start(
-            quarantine.writeStream.format("parquet").option("path", quarantine_path),
-            f"{checkpoint_root}/quarantine",
-            available_now,
-        ),
-    ]
-
-
-def replace_keys(batch: DataFrame, path: str, keys: list[str], partition: str) -> None:
-    """Store ``batch`` into the table at ``path``, replacing rows with the same ``keys``.
-
-    Only the ``partition`` values present in the batch are read and rewritten (a batch touches a
-    bounded set of years or days, collected as a literal list). The merged rows are stored in the
-    shared folder before the partitions are overwritten, so the write never reads the files it
-    replaces.
+    Each line is parsed once; both outputs are written from the stored classification.
     """
-    spark = batch.sparkSession
-    parts = [r[0] for r in batch.select(partition).distinct().collect()]
-    if not parts:
-        return
-    existing = scan_optional(spark, path)
-    if existing is None:
-        write_partitions(batch, path, partition)
-        return
-    kept = existing.where(F.col(partition).isin(parts)).join(batch.select(*keys), keys, "left_anti")
-    merged = kept.unionByName(batch.select(*existing.columns))
-    write_partitions(stash(merged, "merge"), path, partition)
+
+    def store(batch: DataFrame, batch_id: int) -> None:
+        files = accepted_files(open_tables().release_files, rules).select("file_id")
+        classified = stash(classify_landed(batch, files, rules, panel), "classified")
+        _write_batch(silver_rows(classified, rules, panel), silver_path, batch_id, [panel.period])
+        _write_batch(quarantined_rows(classified, RAW_COLUMNS), quarantine_path, batch_id)
+
+    return _start(stream, store, checkpoint, available_now)
 
 
 def start_current_panel(
     stream: DataFrame,
-    release_files: DataFrame,
-    releases: DataFrame,
-    table_path: str,
+    open_tables: OpenTables,
+    versions_path: str,
     checkpoint: str,
     available_now: bool = False,
     rules: CleaningRules = CARBON_RULES,
     panel: Panel = CARBON_PANEL,
 ) -> StreamingQuery:
-    """Keep the current panel (latest version per code and year) as lines arrive.
+    """Keep each batch's latest version per code and year; :func:`current_panel_from` combines them.
 
-    The state store keeps, per ``(key, period)``, the maximum of the version precedence
-    (publication time, release, file, line) with its values, so a late-landing older release
-    never wins. Each batch's updated cells replace the stored ones.
+    Versions are compared by publication, so a late-landing older release never wins.
     """
-    files = accepted_files(release_files, rules).join(
-        releases.select("release_id", "published_at"), "release_id", "inner"
-    )
-    classified = classify_landed(stream, files.select("file_id", "release_id", "published_at"), rules, panel)
-    rows = silver_rows(classified, rules, panel, extra=["release_id", "published_at"])
-    carry = [panel.label, *panel.measure_names, panel.group]
-    latest = rows.groupBy(panel.key, panel.period).agg(
-        F.max(F.struct(*PRECEDENCE, *carry)).alias("_v")
-    )
-    cells = latest.select(
-        panel.key,
-        panel.period,
-        *[F.col(f"_v.{c}").alias(c) for c in carry],
-        F.col("_v.release_id").alias("release_id"),
-        F.col("_v.published_at").alias("published_at"),
-    )
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        replace_keys(batch, table_path, [panel.key, panel.period], panel.period)
+        landed = open_tables()
+        releases = landed.releases.select("release_id", "published_at")
+        files = accepted_files(landed.release_files, rules).join(releases, "release_id")
+        classified = classify_landed(batch, files.select("file_id", "release_id", "published_at"), rules, panel)
+        rows = silver_rows(classified, rules, panel, extra=["release_id", "published_at"])
+        _write_batch(latest_versions(rows, panel, _carried(panel)), versions_path, batch_id)
 
-    return _start(cells.writeStream.outputMode("update").foreachBatch(store), checkpoint, available_now)
+    return _start(stream, store, checkpoint, available_now)
+
+
+def _carried(panel: Panel) -> list[str]:
+    return [panel.label, *panel.measure_names, panel.group, "file_id", "line_number"]
+
+
+def current_panel_from(versions: DataFrame, panel: Panel = CARBON_PANEL) -> DataFrame:
+    """The latest version per code and year over the stored versions of all batches."""
+    return latest_versions(versions, panel, _carried(panel))
 
 
 @dataclass
 class RegionMeansTables:
-    """Stored state of the streaming region means: the cube, the label lookup, the gold table."""
+    """Tables of the streaming region means: cube rows by batch, and the gold table."""
 
     root: str
 
@@ -155,10 +126,6 @@ class RegionMeansTables:
     def cube(self) -> str:
         return f"{self.root}/state/cube"
 
-    @property
-    def lookup(self) -> str:
-        return f"{self.root}/state/lookup"
-
     @property
     def region_gold(self) -> str:
         return f"{self.root}/gold/carbon_by_region"
@@ -166,7 +133,7 @@ class RegionMeansTables:
 
 def start_region_means(
     stream: DataFrame,
-    release_files: DataFrame,
+    open_tables: OpenTables,
     tables: RegionMeansTables,
     checkpoint: str,
     available_now: bool = False,
@@ -175,83 +142,57 @@ def start_region_means(
 ) -> StreamingQuery:
     """Maintain the region gold table as lines arrive.
 
-    The state store keeps the cube of sums and counts per ``(period, label, key, group)``. Each
-    batch's updated cube rows replace the stored ones; labels new to a code are added to the
-    stored lookup; then the gold years touched by the batch (its own years, plus every year of a
-    code that gained a label) are recomputed from the stored cube and replaced.
+    Each batch stores its sums and counts per ``(period, label, key, group)``, then recomputes the
+    gold years it touches: its own years, and every year of a code that it labels for the first time.
     """
-    files = accepted_files(release_files, rules).select("file_id")
-    silver = silver_rows(classify_landed(stream, files, rules, panel), rules, panel)
-    cube = panel_cube(silver, panel)
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        # The batch is read several times below; its lineage is a fixed state-store version, so
-        # a lost cached block is recomputed with the same rows.
-        batch = batch.persist()
-        try:
-            _store_region_batch(spark, batch, tables, panel)
-        finally:
-            batch.unpersist()
-
-    return _start(cube.writeStream.outputMode("update").foreachBatch(store), checkpoint, available_now)
-
-
-def _store_region_batch(spark: SparkSession, batch: DataFrame, tables: RegionMeansTables, panel: Panel) -> None:
-    """Apply one batch of updated cube rows: cube, lookup, then the touched gold years."""
-    old_lookup = scan_optional(spark, tables.lookup)
-    batch_labels = labelled(batch, panel).select(panel.key, panel.group).distinct()
-    if old_lookup is not None:
-        batch_labels = batch_labels.join(old_lookup, [panel.key, panel.group], "left_anti")
-    # Stored before the lookup table is replaced, so it keeps meaning "new in this batch".
-    new_labels = stash(batch_labels, "new_labels")
-    replace_keys(batch, tables.cube, [panel.period, panel.label, panel.key, panel.group], panel.period)
-    if new_labels.take(1):
-        # Labels only grow: append the new ones. A replayed batch finds them already stored, so
-        # the anti-join above leaves nothing to append again.
-        new_labels.write.mode("append").parquet(tables.lookup)
-    lookup = scan_optional(spark, tables.lookup)
-    if lookup is None:
-        return
-    stored_cube = spark.read.parquet(tables.cube)
-    relabelled = stored_cube.join(new_labels.select(panel.key).distinct(), panel.key, "left_semi")
-    years_df = batch.select(panel.period).union(relabelled.select(panel.period)).distinct()
-    years = [r[0] for r in years_df.collect()]
-    if not years:
-        return
-    affected = stored_cube.where(F.col(panel.period).isin(years))
-    gold = group_means_from_cube(affected, lookup, panel)
+        files = accepted_files(open_tables().release_files, rules).select("file_id")
+        silver = silver_rows(classify_landed(batch, files, rules, panel), rules, panel)
+        _write_batch(panel_cube(silver, panel), tables.cube, batch_id)
+        _refresh_gold(batch.sparkSession, tables, batch_id, panel)
+
+    return _start(stream, store, checkpoint, available_now)
+
+
+def _refresh_gold(spark: SparkSession, tables: RegionMeansTables, batch_id: int, panel: Panel) -> None:
+    """Recompute the gold years that a stored batch touches from the cube rows of all batches.
+
+    What was known before is read off the earlier batches, so a repeated batch finds the same years.
+    """
+    cube = spark.read.parquet(tables.cube)
+    added = cube.where(F.col("batch_id") == batch_id)
+    known = lookup_from_cube(cube.where(F.col("batch_id") < batch_id), panel)
+    relabelled = lookup_from_cube(added, panel).join(known, [panel.key, panel.group], "left_anti")
+    older = cube.join(relabelled.select(panel.key).distinct(), panel.key, "left_semi")
+    # At most one value per accepted year.
+    years = [r[0] for r in added.select(panel.period).union(older.select(panel.period)).distinct().collect()]
+    affected = cube.where(F.col(panel.period).isin(years)).drop("batch_id")
+    gold = group_means_from_cube(affected, lookup_from_cube(cube, panel), panel)
     write_partitions(gold, tables.region_gold, panel.period)
 
 
 def start_landing_volume(
     stream: DataFrame,
-    release_files: DataFrame,
-    table_path: str,
+    open_tables: OpenTables,
+    counts_path: str,
     checkpoint: str,
     available_now: bool = False,
 ) -> StreamingQuery:
     """Count landed lines per file and landing day as lines arrive (unknown files ignored).
 
-    The state store keeps lines per ``(landing_date, file_id)``; each batch's updated counts
-    replace the stored ones. :func:`landing_volume_from` turns the table into files and lines per
-    day.
+    :func:`landing_volume_from` turns the counts of all batches into files and lines per day.
     """
-    files = release_files.select("file_id", F.to_date("landed_at").alias("landing_date"))
-    counts = (
-        stream.join(files, "file_id", "inner")
-        .groupBy("landing_date", "file_id")
-        .agg(F.count(F.lit(1)).alias("lines"))
-    )
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        replace_keys(batch, table_path, ["landing_date", "file_id"], "landing_date")
+        files = open_tables().release_files.select("file_id", F.to_date("landed_at").alias("landing_date"))
+        counts = batch.join(files, "file_id").groupBy("landing_date", "file_id").agg(F.count("*").alias("lines"))
+        _write_batch(counts, counts_path, batch_id)
 
-    return _start(counts.writeStream.outputMode("update").foreachBatch(store), checkpoint, available_now)
+    return _start(stream, store, checkpoint, available_now)
 
 
-def landing_volume_from(per_file: DataFrame) -> DataFrame:
-    """Files and lines per landing day from the stored per-file line counts."""
-    return per_file.groupBy("landing_date").agg(
-        F.count(F.lit(1)).alias("files"), F.sum("lines").alias("lines")
-    )
+def landing_volume_from(counts: DataFrame) -> DataFrame:
+    """Files and lines per landing day from the stored counts per batch and file."""
+    per_file = counts.groupBy("landing_date", "file_id").agg(F.sum("lines").alias("lines"))
+    return per_file.groupBy("landing_date").agg(F.count("*").alias("files"), F.sum("lines").alias("lines"))

@@ -71,7 +71,6 @@ def test_incremental_silver_recovers_from_a_stop(spark, medium):
     # A run that stops after appending rows, before committing its files.
     new_files = jobs.files_landed(landed.release_files, cutoff, None).select("file_id", "landed_at")
     new_files = new_files.withColumn("run_id", F.lit("stopped"))
-    new_files.write.mode("append").parquet(target.started)
     jobs.append_silver_rows(landed, new_files, target, "stopped")
     jobs.refresh_silver(spark, landed, target, cutoff)
     jobs.refresh_silver(spark, landed, target, cutoff)
@@ -148,3 +147,37 @@ def test_gold_refresh_leaves_untouched_years_alone(spark, medium):
     assert all(before[d] == after[d] for d in untouched)
     full = entity_period_means(scan_parquet(spark, paths.silver))
     assert_same_rows(spark_rows(scan_parquet(spark, paths.gold_country)), spark_rows(full))
+
+
+def test_gold_refresh_finishes_what_a_stopped_one_began(spark, monkeypatch):
+    from panelkit.plans.layers import write_silver
+    from panelkit.sources.sinks import append_partitions
+
+    columns = "country string, iso_code string, carbon_intensity double, gdp_per_capita double, region string, year int"
+    # Made-up rows: AAA gets its first label in 2001, which brings its row of 2000 into gold.
+    old = [("A", "AAA", 1.0, 10.0, "Unknown", 2000), ("B", "BBB", 3.0, 30.0, "Asia", 2000)]
+    new = [("A", "AAA", 2.0, 20.0, "Asia", 2001), ("C", "CCC", 9.0, 90.0, "Unknown", 2002)]
+    paths = LayerPaths(fresh_dir(spark, "layers"))
+    write_silver(spark.createDataFrame(old, columns), paths.silver)
+    jobs.build_gold_from(spark, scan_parquet(spark, paths.silver), paths)
+    new_rows = spark.createDataFrame(new, columns)
+    append_partitions(new_rows, paths.silver, "year")
+
+    write_gold = jobs.write_gold
+
+    def stop_at_region(gold, path, name, panel):
+        if name == "gold_region":
+            raise InterruptedError("stopped")
+        return write_gold(gold, path, name, panel)
+
+    monkeypatch.setattr(jobs, "write_gold", stop_at_region)
+    with pytest.raises(InterruptedError):
+        jobs.refresh_gold_years(spark, paths.silver, new_rows, paths)
+    monkeypatch.undo()
+    assert jobs.refresh_gold_years(spark, paths.silver, new_rows, paths) == [2000, 2001]
+    assert jobs.refresh_gold_years(spark, paths.silver, new_rows.limit(0), paths) == []
+    rebuilt = LayerPaths(fresh_dir(spark, "rebuilt"))
+    jobs.build_gold_from(spark, scan_parquet(spark, paths.silver), rebuilt)
+    for name in ("gold_country", "gold_region", "gold_trends"):
+        stored, full = (scan_parquet(spark, getattr(p, name)) for p in (paths, rebuilt))
+        assert_same_rows(spark_rows(stored), spark_rows(full.select(*stored.columns)))

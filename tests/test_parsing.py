@@ -19,7 +19,7 @@ texts = st.one_of(st.none(), st.lists(pieces, max_size=8).map("".join))
 def expected_decimal(t):
     if t is None:
         return None
-    s = t.strip(" ")
+    s = t.strip(" \t\n\r\f\v")
     if not DECIMAL.fullmatch(s):
         return None
     v = float(s)
@@ -29,7 +29,7 @@ def expected_decimal(t):
 def expected_digits(t):
     if t is None:
         return None
-    s = t.strip(" ")
+    s = t.strip(" \t\n\r\f\v")
     if not re.fullmatch(r"[0-9]+", s):
         return None
     v = int(s)

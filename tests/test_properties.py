@@ -75,10 +75,10 @@ def test_year_filter_prunes_partitions(spark, small):
     assert {r.year for r in df.select("year").distinct().collect()} <= {2020}
 
 
-def test_materialized_cube_matches_lazy(spark, odd):
+def test_stored_cube_matches_lazy(spark, odd):
     landed = Landed.load(spark, odd)
-    lazy = PanelLayers(landed, materialize=False)
-    stored = PanelLayers(landed, materialize=True)
+    lazy = PanelLayers(landed, store_cube=False)
+    stored = PanelLayers(landed, store_cube=True)
     assert_same_rows(spark_rows(stored.country_gold()), spark_rows(lazy.country_gold()))
     assert_same_rows(spark_rows(stored.region_gold()), spark_rows(lazy.region_gold()))
     assert_same_rows(spark_rows(stored.backfilled()), spark_rows(lazy.backfilled()))
