@@ -8,8 +8,9 @@ all years and groups at once instead of one selection at a time.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelkit.functions.arithmetic import round_half_up
@@ -27,11 +28,12 @@ CAP_QUANTILE = 0.95
 
 
 def group_leaders(entity_gold: DataFrame, year: int = REPORT_YEAR, panel: Panel = CARBON_PANEL) -> DataFrame:
-    """Lowest-intensity entity of each group in ``year`` (ties: smallest key, then label)."""
+    """Lowest-intensity entity of each group in ``year`` (ties: smallest key, then label), cleanest
+    group first."""
     i, g = panel.mean_of(panel.intensity), panel.mean_of(panel.wealth)
     rows = entity_gold.where(F.col(panel.period) == year)
     best = best_per_group(rows, [panel.group], [i, panel.key, panel.label], [g])
-    return best.select(panel.group, panel.label, panel.key, i, g)
+    return best.select(panel.group, panel.label, panel.key, i, g).orderBy(i, panel.group)
 
 
 def group_leaders_all_periods(entity_gold: DataFrame, panel: Panel = CARBON_PANEL) -> DataFrame:
@@ -45,18 +47,20 @@ def group_change(
     group_gold: DataFrame, start: int = START_YEAR, end: int = END_YEAR, panel: Panel = CARBON_PANEL
 ) -> DataFrame:
     """Per group: intensity reduction and GDP growth in percent from ``start`` to ``end``, rounded
-    to 2 decimals (halves away from zero)."""
+    to 2 decimals (halves away from zero), largest reduction first."""
     change = endpoint_change(group_gold, [panel.group], start, end, panel)
-    return change.select(
+    rounded = change.select(
         panel.group,
         round_half_up("intensity_reduction_pct").alias("intensity_reduction_pct"),
         round_half_up("gdp_growth_pct").alias("gdp_growth_pct"),
     )
+    return rounded.orderBy(F.col("intensity_reduction_pct").desc_nulls_last(), panel.group)
 
 
 def group_coverage(group_gold: DataFrame, year: int = REPORT_YEAR, panel: Panel = CARBON_PANEL) -> DataFrame:
-    """Distinct keys behind each group's figure in ``year``."""
-    return group_gold.where(F.col(panel.period) == year).select(panel.group, "countries_count")
+    """Distinct keys behind each group's figure in ``year``, best covered group first."""
+    covered = group_gold.where(F.col(panel.period) == year).select(panel.group, "countries_count")
+    return covered.orderBy(F.col("countries_count").desc(), panel.group)
 
 
 @dataclass
@@ -69,43 +73,31 @@ class InsightReport:
     counter_trend: DataFrame
 
     def as_long(self) -> DataFrame:
-        """All four tables in one frame: ``section``, ``region``, ``item`` and ``value``.
+        """All four tables in one frame: ``section``, ``region``, ``entity``, ``measure``, ``value``.
 
-        Each section keeps its own rows (no limits beyond the counter-trend top list); values
-        are numbers, and ``item`` names the entity or measure a value belongs to.
+        Every measure of every row is a row here; ``entity`` is null for figures of a whole region.
         """
-        leaders = self.leaders.select(
-            F.lit("leaders").alias("section"),
-            "region",
-            F.concat_ws(" ", "country", F.concat(F.lit("("), "iso_code", F.lit(")"))).alias("item"),
-            F.col("avg_carbon_intensity").alias("value"),
-        )
-        change = self.regional_change.select(
-            F.lit("regional_change").alias("section"),
-            "region",
-            F.lit("intensity_reduction_pct").alias("item"),
-            F.col("intensity_reduction_pct").alias("value"),
-        ).unionByName(
-            self.regional_change.select(
-                F.lit("regional_change").alias("section"),
-                "region",
-                F.lit("gdp_growth_pct").alias("item"),
-                F.col("gdp_growth_pct").alias("value"),
+        entity = F.concat_ws(" ", "country", F.concat(F.lit("("), "iso_code", F.lit(")")))
+        whole_region = F.lit(None).cast("string")
+        return (
+            _long(self.leaders, "leaders", entity, ["avg_carbon_intensity", "avg_gdp_per_capita"])
+            .unionByName(
+                _long(
+                    self.regional_change, "regional_change", whole_region, ["intensity_reduction_pct", "gdp_growth_pct"]
+                )
+            )
+            .unionByName(_long(self.coverage, "coverage", whole_region, ["countries_count"]))
+            .unionByName(
+                _long(self.counter_trend, "counter_trend", entity, ["entity_improvement_pct", "group_improvement_pct"])
             )
         )
-        coverage = self.coverage.select(
-            F.lit("coverage").alias("section"),
-            "region",
-            F.lit("countries_count").alias("item"),
-            F.col("countries_count").cast("double").alias("value"),
-        )
-        trend = self.counter_trend.select(
-            F.lit("counter_trend").alias("section"),
-            "region",
-            F.concat_ws(" ", "country", F.concat(F.lit("("), "iso_code", F.lit(")"))).alias("item"),
-            F.col("entity_improvement_pct").alias("value"),
-        )
-        return leaders.unionByName(change).unionByName(coverage).unionByName(trend)
+
+
+def _long(table: DataFrame, section: str, entity: Column, measures: list[str]) -> DataFrame:
+    """One row per row of ``table`` and measure."""
+    pairs = F.array(*(F.struct(F.lit(m).alias("measure"), F.col(m).cast("double").alias("value")) for m in measures))
+    named = table.select(F.lit(section).alias("section"), "region", entity.alias("entity"), F.explode(pairs).alias("_m"))
+    return named.select("section", "region", "entity", "_m.measure", "_m.value")
 
 
 def insight_report(
@@ -238,7 +230,18 @@ class Dashboard:
             F.col("indicator").alias("item"),
             "value",
         )
-        return kpi_long.unionByName(p95).unionByName(top).unionByName(trend).unionByName(index)
+        shown = F.array(
+            *(F.struct(F.lit(c).alias("name"), F.col(c).alias("value")) for c in (i, "color_value"))
+        )
+        colours = self.map_values.select("*", F.explode(shown).alias("_shown")).select(
+            F.lit("map").alias("panel_name"),
+            panel.period,
+            panel.group,
+            F.concat_ws(":", "_shown.name", panel.key, panel.label).alias("item"),
+            "_shown.value",
+        )
+        parts = [p95, top, trend, index, colours]
+        return reduce(DataFrame.unionByName, parts, kpi_long)
 
 
 def dashboard(entity_gold: DataFrame, trends_gold: DataFrame, panel: Panel = CARBON_PANEL) -> Dashboard:

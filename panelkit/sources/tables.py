@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+import csv
 import re
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from panelkit.spec import CARBON_RAW_HEADERS
 
@@ -36,18 +38,44 @@ class Landed:
 
 
 def scan_delivered_csv(
-    spark: SparkSession, path: str, headers: dict[str, str] | None = None
+    spark: SparkSession, path: str, headers: dict[str, str] | None = None, multi_line: bool = True
 ) -> DataFrame:
-    """Read delivered CSV files as landed text, one row per data line, with ``file_name``.
+    """Read delivered CSV files as landed text, one row per record, with ``file_path``.
 
-    Every value stays text. Columns whose CSV header is one of ``headers`` (raw name -> header
-    text, default the carbon panel's six) take the raw name; other headers are lower-cased with
-    runs of other characters turned into ``_`` (``Notes`` becomes ``notes``).
+    Each file is read by its own header line: columns may stand in any order, be missing (null) or
+    additional. Columns whose header is one of ``headers`` (raw name -> header text, default the
+    carbon panel's six) take the raw name; other headers are lower-cased with runs of other
+    characters turned into ``_`` (``Notes`` becomes ``notes``). Of two columns with one name in a
+    file the first counts. Text stays as written; empty text is null.
+
+    Files with equal headers are read together. The header lines come from a first pass over the
+    files as plain lines. Without ``multi_line`` Spark can split large files, but then no field
+    may hold a line break.
     """
     by_header = {text: raw for raw, text in (headers or CARBON_RAW_HEADERS).items()}
-    df = scan_csv(spark, path)
-    names = [by_header.get(c, _plain_name(c)) for c in df.columns]
-    return df.toDF(*names).withColumn("file_name", F.col("_metadata.file_name"))
+    lines = spark.read.option("recursiveFileLookup", True).text(path).select(
+        F.col("_metadata.file_path").alias("file"),
+        F.struct("_metadata.file_block_start", F.monotonically_increasing_id()).alias("place"),
+        "value",
+    )
+    first_lines = lines.groupBy("file").agg(F.min_by("value", "place").alias("header"))
+    groups = first_lines.groupBy("header").agg(F.collect_list("file").alias("files")).orderBy("header").collect()
+    parts = []
+    for header, files in groups:
+        fields = next(csv.reader([header.lstrip("\ufeff").rstrip("\r")]), [])
+        names = [by_header.get(field, _plain_name(field)) for field in fields]
+        schema = StructType([StructField(f"c{i}", StringType()) for i in range(len(names))])
+        rows = scan_csv(spark, files, schema, multi_line)
+        chosen = {name: F.col(f"c{i}") for i, name in reversed(list(enumerate(names))) if name}
+        parts.append(
+            rows.select(
+                *(F.when(chosen[n] != "", chosen[n]).alias(n) for n in dict.fromkeys(names) if n),
+                F.col("_metadata.file_path").alias("file_path"),
+            )
+        )
+    wanted = [*(headers or CARBON_RAW_HEADERS)]
+    empty = spark.createDataFrame([], StructType([StructField(n, StringType()) for n in [*wanted, "file_path"]]))
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts, empty)
 
 
 def _plain_name(header: str) -> str:
@@ -59,14 +87,16 @@ def scan_parquet(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def scan_csv(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
-    """Read delivered CSV files with a header row.
+def scan_csv(
+    spark: SparkSession, path: str | list[str], schema: StructType | None = None, multi_line: bool = True
+) -> DataFrame:
+    """Read CSV files that share one header row.
 
-    With ``schema`` the read takes one pass and nothing is inferred; without it every column is
-    read as text, which keeps the delivered values exactly (as bronze requires) and also
-    avoids an inference pass. Quoted fields may span lines (``notes`` can hold line breaks).
+    With ``schema`` the columns are taken by position; without it every column is read as text under
+    its header. Quoted fields may span lines (``notes`` can hold line breaks) unless ``multi_line``
+    is off, which lets Spark split large files.
     """
-    reader = spark.read.option("header", True).option("multiLine", True).option("escape", '"')
+    reader = spark.read.option("header", True).option("multiLine", multi_line).option("escape", '"')
     if schema is not None:
         reader = reader.schema(schema)
     return reader.csv(path)

@@ -28,9 +28,11 @@ def test_insight_report_sections_match_queries(spark, medium, layers):
     assert_same_rows(spark_rows(report.counter_trend), spark_rows(catalog.counter_trend_countries(spark, medium)))
     long = catalog.insight_report(spark, medium)
     sections = {r.section: r["count"] for r in long.groupBy("section").count().collect()}
-    assert sections["leaders"] == report.leaders.count()
+    assert sections["leaders"] == 2 * report.leaders.count()
     assert sections["regional_change"] == 2 * report.regional_change.count()
-    assert sections["counter_trend"] == report.counter_trend.count()
+    assert sections["counter_trend"] == 2 * report.counter_trend.count()
+    wealth = {r.region: r.value for r in long.where("measure = 'avg_gdp_per_capita'").collect()}
+    assert wealth == pytest.approx({r.region: r.avg_gdp_per_capita for r in report.leaders.collect()})
 
 
 def test_dashboard_numbers_match_queries(spark, medium):
@@ -47,6 +49,8 @@ def test_dashboard_numbers_match_queries(spark, medium):
         assert p95[r.year] == pytest.approx(r.p95_carbon_intensity)
     top = board.where("panel_name = 'top10'").count()
     assert top == catalog.top10_intensity_by_year(spark, medium).count()
+    colours = sorted(r.value for r in board.where("panel_name = 'map' and item like 'color_value%'").collect())
+    assert colours == pytest.approx(sorted(r.color_value for r in catalog.map_values(spark, medium).collect()))
     index = board.where("panel_name = 'base100'").count()
     assert index == catalog.region_base100_index(spark, medium).count()
 
