@@ -15,7 +15,18 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelkit.operators import aggregates, audit, change, labels, order_stats, ranking, versions
+from panelkit.operators import (
+    aggregates,
+    areas,
+    audit,
+    change,
+    development,
+    emissions,
+    labels,
+    order_stats,
+    ranking,
+    versions,
+)
 from panelkit.plans import jobs, reports
 from panelkit.plans.layers import LayerPaths, PanelLayers, write_bronze, write_gold, write_silver
 from panelkit.session import fresh_dir
@@ -522,3 +533,96 @@ def quarantine_reason_counts(spark: SparkSession, root: str) -> DataFrame:
     """Landed lines kept out of silver, counted per first failing check."""
     quarantine = _layers(spark, root).quarantine()
     return quarantine.groupBy("reason").agg(F.count(F.lit(1)).alias("rows"))
+
+
+# Emissions, areas and models.
+
+
+FORECAST_ORIGIN = 2020
+FORECAST_YEARS = 3
+PATH_CLUSTERS = 4
+
+
+def _emissions_rows(spark: SparkSession, root: str) -> DataFrame:
+    return emissions.area_emissions(
+        _current_labelled(spark, root),
+        scan_parquet(spark, f"{root}/area_emissions.parquet"),
+        scan_parquet(spark, f"{root}/area_population.parquet"),
+        keep=("_labels",),
+    )
+
+
+def build_emissions_gold(spark: SparkSession, root: str) -> DataFrame:
+    """Store emissions, GDP and the intensity computed from them per code and year; returns the table."""
+    path = fresh_dir(spark, "gold_emissions")
+    write_gold(_emissions_rows(spark, root).drop("_labels"), path, "gold_emissions")
+    return scan_parquet(spark, path)
+
+
+def build_region_emissions_gold(spark: SparkSession, root: str) -> DataFrame:
+    """Store total emissions, GDP and population of each region's countries by year; returns the table."""
+    path = fresh_dir(spark, "gold_region_emissions")
+    write_gold(emissions.group_emissions(_emissions_rows(spark, root), "_labels"), path, "gold_region_emissions")
+    return scan_parquet(spark, path)
+
+
+def footprint_decoupling(spark: SparkSession, root: str) -> DataFrame:
+    """Per code: fall of total emissions and growth of GDP per capita from 1990 to 2023."""
+    return emissions.footprint_decoupling(_emissions_rows(spark, root), reports.START_YEAR, reports.END_YEAR)
+
+
+def emissions_drivers(spark: SparkSession, root: str) -> DataFrame:
+    """Per code: change in emissions from 1990 to 2023 due to population, wealth and intensity."""
+    return emissions.emissions_drivers(_emissions_rows(spark, root), reports.START_YEAR, reports.END_YEAR)
+
+
+def build_area_dimension(spark: SparkSession, root: str) -> DataFrame:
+    """Store the master list of areas, one record for all spellings of a code; returns it."""
+    return stash(areas.area_dimension(_layers(spark, root).silver()), "areas")
+
+
+def region_label_history(spark: SparkSession, root: str) -> DataFrame:
+    """Store from which publication to which each region label of a code held; returns the table."""
+    return stash(areas.label_history(_published_silver(spark, root)), "region-labels")
+
+
+def region_means_by_vintage(spark: SparkSession, root: str) -> DataFrame:
+    """Region means per year as known at the end of each calendar year with a publication."""
+    layers = _layers(spark, root)
+    years = layers.landed.releases.select(F.year("published_at").alias("y")).distinct().orderBy("y")
+    return versions.group_means_by_vintage(layers.silver_with_release(), [r["y"] for r in years.collect()])
+
+
+def withdraw_release(spark: SparkSession, root: str) -> DataFrame:
+    """Take the latest release out of stored silver and the current panel; returns the panel."""
+    old, new = LayerPaths(fresh_dir(spark, "layers")), LayerPaths(fresh_dir(spark, "layers"))
+    layers = _layers(spark, root)
+    write_silver(layers.silver_with_release(), old.silver)
+    published = scan_parquet(spark, old.silver).where(F.col("published_at").isNotNull())
+    jobs.upsert_current(spark, published, old.current)
+    latest = layers.landed.releases.agg(F.max(F.struct("published_at", "release_id")).alias("r")).first()["r"]
+    jobs.withdraw_release(spark, latest["release_id"], old, new)
+    return scan_parquet(spark, new.current).select(*CURRENT_COLUMNS)
+
+
+def _current_rows(spark: SparkSession, root: str) -> DataFrame:
+    return versions.latest_versions(_published_silver(spark, root))
+
+
+def gdp_intensity_elasticity(spark: SparkSession, root: str) -> DataFrame:
+    """Per region: percent change of intensity that goes with one percent more GDP per capita."""
+    return development.wealth_elasticity(versions.current_entity_gold(_current_labelled(spark, root)))
+
+
+def intensity_forecast(spark: SparkSession, root: str) -> DataFrame:
+    """Per code: intensity forecast from 2020 for the next three years, beside the reported values."""
+    return development.intensity_forecast(
+        stash(_current_rows(spark, root), "current"), FORECAST_ORIGIN, FORECAST_YEARS
+    )
+
+
+def development_path_clusters(spark: SparkSession, root: str) -> DataFrame:
+    """Codes in four groups by how far wealth and intensity moved from 1990 to 2023."""
+    return development.development_paths(
+        _current_rows(spark, root), reports.START_YEAR, reports.END_YEAR, PATH_CLUSTERS
+    )

@@ -474,3 +474,113 @@ FROM country_gold GROUP BY ALL"""
 REGION_P95_INTENSITY = f"""WITH {GOLD}
 SELECT year, region, quantile_cont(avg_carbon_intensity, 0.95) AS p95_carbon_intensity
 FROM country_gold GROUP BY year, region"""
+
+
+_EMISSIONS = f"""{_CURRENT_PAIRED},
+e AS (SELECT * FROM area_emissions WHERE code IS NOT NULL AND year IS NOT NULL
+      QUALIFY row_number() OVER (PARTITION BY code, year ORDER BY record_id DESC) = 1),
+p AS (SELECT * FROM area_population WHERE code IS NOT NULL AND year IS NOT NULL
+      QUALIFY row_number() OVER (PARTITION BY code, year ORDER BY record_id DESC) = 1),
+totals AS (
+  SELECT c.iso_code, e.emissions_t, p.population, c.gdp_per_capita, c.gdp_per_capita * p.population AS gdp_total,
+         c.carbon_intensity AS reported_carbon_intensity, c.year
+  FROM cur c JOIN e ON e.code = c.iso_code AND e.year = c.year JOIN p ON p.code = c.iso_code AND p.year = c.year
+  WHERE isfinite(e.emissions_t) AND p.population > 0),
+emissions_gold AS (
+  SELECT iso_code, emissions_t, population, gdp_per_capita, gdp_total,
+         CASE WHEN gdp_total <> 0 THEN emissions_t * 1000 / gdp_total END AS carbon_intensity,
+         reported_carbon_intensity,
+         CASE WHEN gdp_total <> 0 AND reported_carbon_intensity <> 0
+              THEN (emissions_t * 1000 / gdp_total - reported_carbon_intensity) / reported_carbon_intensity * 100
+         END AS deviation_pct,
+         year
+  FROM totals)"""
+
+BUILD_EMISSIONS_GOLD = f"{_EMISSIONS} SELECT * FROM emissions_gold"
+
+BUILD_REGION_EMISSIONS_GOLD = f"""{_EMISSIONS}
+SELECT region, sum(emissions_t) AS total_emissions_t, sum(gdp_total) AS total_gdp,
+       CAST(sum(population) AS BIGINT) AS total_population,
+       CASE WHEN sum(gdp_total) <> 0 THEN sum(emissions_t) * 1000 / sum(gdp_total) END AS carbon_intensity,
+       count(DISTINCT iso_code) AS countries_count, year
+FROM emissions_gold JOIN lookup USING (iso_code)
+WHERE regexp_full_match(iso_code, '[A-Z]{{3}}') GROUP BY year, region"""
+
+FOOTPRINT_DECOUPLING = f"""{_EMISSIONS},
+pairs AS (
+  SELECT coalesce(a.iso_code, b.iso_code) AS iso_code,
+         CASE WHEN a.emissions_t > 0 THEN (a.emissions_t - b.emissions_t) / a.emissions_t * 100 END AS fell,
+         CASE WHEN a.gdp_per_capita <> 0
+              THEN (b.gdp_per_capita - a.gdp_per_capita) / a.gdp_per_capita * 100 END AS grew
+  FROM (FROM emissions_gold WHERE year = 1990) a
+  FULL JOIN (FROM emissions_gold WHERE year = 2023) b ON a.iso_code = b.iso_code)
+SELECT iso_code, fell AS emissions_reduction_pct, grew AS gdp_growth_pct,
+       CASE WHEN fell IS NOT NULL AND grew IS NOT NULL THEN fell > 0 AND grew > 0 END AS is_decoupled
+FROM pairs"""
+
+EMISSIONS_DRIVERS = f"""{_EMISSIONS},
+pairs AS (
+  SELECT a.iso_code, a.emissions_t AS e0, b.emissions_t AS e1, a.population AS p0, b.population AS p1,
+         a.gdp_per_capita AS g0, b.gdp_per_capita AS g1,
+         CASE WHEN a.emissions_t = b.emissions_t THEN a.emissions_t
+              ELSE (b.emissions_t - a.emissions_t) / (ln(b.emissions_t) - ln(a.emissions_t)) END AS mean
+  FROM emissions_gold a JOIN emissions_gold b ON a.iso_code = b.iso_code AND a.year = 1990 AND b.year = 2023
+  WHERE least(a.emissions_t, b.emissions_t, a.gdp_per_capita, b.gdp_per_capita) > 0)
+SELECT iso_code, e1 - e0 AS emissions_change_t, mean * ln(p1 / p0) AS population_effect_t,
+       mean * ln(g1 / g0) AS gdp_effect_t, mean * ln((e1 / (p1 * g1)) / (e0 / (p0 * g0))) AS intensity_effect_t
+FROM pairs"""
+
+_BLANKS = "' ' || chr(9) || chr(10) || chr(11) || chr(12) || chr(13)"
+
+BUILD_AREA_DIMENSION = f"""WITH {SILVER},
+spelled AS (
+  SELECT upper(trim(iso_code, {_BLANKS})) AS area_code, iso_code, country,
+         trim(nfc_normalize(country), {_BLANKS}) AS name,
+         CASE WHEN region <> 'Unknown' THEN trim(nfc_normalize(region), {_BLANKS}) END AS label
+  FROM silver),
+names AS (SELECT area_code, name FROM spelled WHERE name IS NOT NULL GROUP BY area_code, name
+          QUALIFY row_number() OVER (PARTITION BY area_code ORDER BY count(*) DESC, name) = 1),
+labels AS (SELECT area_code, label FROM spelled WHERE label IS NOT NULL GROUP BY area_code, label
+           QUALIFY row_number() OVER (PARTITION BY area_code ORDER BY count(*) DESC, label) = 1)
+SELECT area_code, any_value(n.name) AS area_name, coalesce(any_value(l.label), 'Unknown') AS region,
+       CASE WHEN regexp_full_match(area_code, '[A-Z]{{3}}-[0-9]{{4}}') THEN left(area_code, 3) END AS parent_code,
+       count(DISTINCT iso_code) AS code_spellings, count(DISTINCT country) AS name_spellings
+FROM spelled LEFT JOIN names n USING (area_code) LEFT JOIN labels l USING (area_code) GROUP BY area_code"""
+
+REGION_LABEL_HISTORY = f"""WITH {_VERSIONED},
+labelled AS (
+  SELECT iso_code, release_id, published_at, region FROM published WHERE region <> 'Unknown'
+  QUALIFY row_number() OVER (PARTITION BY iso_code, release_id ORDER BY file_id DESC, line_number DESC) = 1),
+changes AS (
+  SELECT * FROM labelled QUALIFY region IS DISTINCT FROM
+    lag(region) OVER (PARTITION BY iso_code ORDER BY published_at, release_id))
+SELECT iso_code, release_id AS first_release_id, region, published_at AS valid_from,
+       lead(published_at) OVER (PARTITION BY iso_code ORDER BY published_at, release_id) AS valid_to
+FROM changes"""
+
+REGION_MEANS_BY_VINTAGE = f"""{_CURRENT_PAIRED},
+vintages AS (SELECT DISTINCT CAST(year(published_at) AS INTEGER) AS vintage FROM releases),
+known AS (
+  SELECT v.vintage, p.* FROM vintages v JOIN published p ON year(p.published_at) <= v.vintage
+  QUALIFY row_number() OVER (PARTITION BY v.vintage, p.iso_code, p.year
+        ORDER BY p.published_at DESC, p.release_id DESC, p.file_id DESC, p.line_number DESC) = 1)
+SELECT k.vintage, k.year, l.region, avg(k.carbon_intensity) AS avg_carbon_intensity,
+       avg(k.gdp_per_capita) AS avg_gdp_per_capita, count(DISTINCT k.iso_code) AS countries_count
+FROM known k JOIN lookup l USING (iso_code) GROUP BY ALL"""
+
+WITHDRAW_RELEASE = f"""WITH {_VERSIONED}
+SELECT iso_code, year, country, carbon_intensity, gdp_per_capita, region, release_id, published_at
+FROM published
+WHERE release_id <> (SELECT release_id FROM releases ORDER BY published_at DESC, release_id DESC LIMIT 1)
+QUALIFY row_number() OVER (PARTITION BY iso_code, year
+        ORDER BY published_at DESC, release_id DESC, file_id DESC, line_number DESC) = 1"""
+
+GDP_INTENSITY_ELASTICITY = f"""{_CURRENT_PAIRED},
+logs AS (SELECT iso_code, region, ln(gdp_per_capita) AS x, ln(carbon_intensity) AS y FROM paired
+         WHERE gdp_per_capita > 0 AND carbon_intensity > 0),
+own AS (SELECT iso_code, region, x - avg(x) OVER s AS x, y - avg(y) OVER s AS y,
+               min(x) OVER s < max(x) OVER s AS varies
+        FROM logs WINDOW s AS (PARTITION BY iso_code, region))
+SELECT region, sum(x * y) FILTER (varies) / sum(x * x) FILTER (varies) AS elasticity,
+       count(DISTINCT iso_code) AS areas, count(*) AS observations
+FROM own GROUP BY region"""

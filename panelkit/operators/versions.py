@@ -15,6 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from panelkit.sources.sinks import stash
 from panelkit.spec import CARBON_PANEL, Panel
 
 PRECEDENCE = ["published_at", "release_id", "file_id", "line_number"]
@@ -95,6 +96,34 @@ def current_group_gold(current: DataFrame, panel: Panel = CARBON_PANEL) -> DataF
     ).select(panel.group, *[panel.mean_of(m) for m in panel.measure_names], "countries_count", panel.period)
 
 
+def group_means_by_vintage(rows: DataFrame, vintages: list[int], panel: Panel = CARBON_PANEL) -> DataFrame:
+    """Group means per period as they were known at the end of each publication year.
+
+    ``rows`` are all silver rows with ``published_at`` (null for files of unknown releases), which
+    only lend their labels. A version counts from its publication year up to the next one that
+    brings the cell again, so each cell's releases are read once for all vintages.
+    """
+    packed = F.struct(*PRECEDENCE, *panel.measure_names)
+    labelled = F.when(F.col(panel.group) != panel.unknown_group, F.col(panel.group))
+    latest = rows.groupBy(panel.key, panel.period, F.year("published_at").alias("since")).agg(
+        F.max(packed).alias("version"), F.collect_set(labelled).alias("labels")
+    )
+    values = [F.col(f"version.{m}").alias(m) for m in panel.measure_names]
+    cells = stash(latest.select(panel.key, panel.period, "since", "labels", *values), "cell-vintages")
+    lookup = cells.select(panel.key, F.explode("labels").alias(panel.group)).distinct()
+    following = F.lead("since").over(Window.partitionBy(panel.key, panel.period).orderBy("since"))
+    spans = cells.where("since is not null").withColumn("until", following)
+    holds = F.filter(
+        F.array(*map(F.lit, vintages)).cast("array<int>"),
+        lambda v: (v >= F.col("since")) & (F.col("until").isNull() | (v < F.col("until"))),
+    )
+    known = spans.select(panel.key, panel.period, *panel.measure_names, F.explode(holds).alias("vintage"))
+    return known.join(lookup, panel.key).groupBy("vintage", panel.period, panel.group).agg(
+        *(F.avg(m).alias(panel.mean_of(m)) for m in panel.measure_names),
+        F.count("*").alias("countries_count"),  # a code has one cell per vintage, period and group
+    )
+
+
 def upsert_latest(
     current: DataFrame, incoming: DataFrame, panel: Panel = CARBON_PANEL
 ) -> DataFrame:

@@ -274,6 +274,31 @@ def upsert_current(spark: SparkSession, rows: DataFrame, path: str, panel: Panel
     return WriteReport(path, obs.get)
 
 
+def withdraw_release(
+    spark: SparkSession, release_id: int, old: LayerPaths, new: LayerPaths, panel: Panel = CARBON_PANEL
+) -> None:
+    """Write silver and the current panel anew without one release.
+
+    Stored silver needs the release precedence columns. Only cells that the release had supplied are
+    looked up again among the remaining rows. The old tables stay untouched, so the job can stop at
+    any point and start again; switch readers to ``new`` once it has returned.
+    """
+
+    def write(table: DataFrame, path: str) -> DataFrame:
+        table.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(panel.period).parquet(path)
+        return spark.read.schema(table.schema).parquet(path)
+
+    silver = scan_parquet(spark, old.silver)
+    remaining = write(silver.where(~F.col("release_id").eqNullSafe(F.lit(release_id))), new.silver)
+    current = scan_parquet(spark, old.current)
+    supplied = current.where(F.col("release_id") == release_id).select(panel.key, panel.period)
+    candidates = remaining.where(F.col("published_at").isNotNull()).join(supplied, [panel.key, panel.period], "left_semi")
+    carry = [panel.label, *panel.measure_names, panel.group, "file_id", "line_number"]
+    restored = latest_versions(candidates, panel, carry)
+    result = current.where(F.col("release_id") != release_id).unionByName(restored)
+    write(result.hint("rebalance", panel.period), new.current)
+
+
 __all__ = [
     "IncrementalSilver",
     "append_silver_rows",
@@ -286,4 +311,5 @@ __all__ = [
     "refresh_gold_years",
     "refresh_silver",
     "silver_of_files",
+    "withdraw_release",
 ]

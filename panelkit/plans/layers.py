@@ -183,6 +183,10 @@ class LayerPaths:
     def quarantine(self) -> str:
         return f"{self.root}/silver/quarantine"
 
+    @property
+    def current(self) -> str:
+        return f"{self.root}/silver/current_panel"
+
     @property
     def gold_country(self) -> str:
         return f"{self.root}/gold/carbon_by_country"

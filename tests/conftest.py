@@ -48,7 +48,7 @@ def odd() -> str:
 def duck(root: str) -> duckdb.DuckDBPyConnection:
     """A DuckDB connection with the landed tables of ``root`` registered as views."""
     con = duckdb.connect()
-    for name in ("area_reports", "release_files", "releases"):
+    for name in ("area_reports", "release_files", "releases", "area_emissions", "area_population"):
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{root}/{name}.parquet')")
     return con
 

@@ -66,6 +66,15 @@ CASES = {
     "region_decade_change": ref.REGION_DECADE_CHANGE,
     "entity_decade_means": ref.ENTITY_DECADE_MEANS,
     "region_p95_intensity": ref.REGION_P95_INTENSITY,
+    "build_emissions_gold": ref.BUILD_EMISSIONS_GOLD,
+    "build_region_emissions_gold": ref.BUILD_REGION_EMISSIONS_GOLD,
+    "footprint_decoupling": ref.FOOTPRINT_DECOUPLING,
+    "emissions_drivers": ref.EMISSIONS_DRIVERS,
+    "build_area_dimension": ref.BUILD_AREA_DIMENSION,
+    "region_label_history": ref.REGION_LABEL_HISTORY,
+    "region_means_by_vintage": ref.REGION_MEANS_BY_VINTAGE,
+    "withdraw_release": ref.WITHDRAW_RELEASE,
+    "gdp_intensity_elasticity": ref.GDP_INTENSITY_ELASTICITY,
 }
 
 ORDERED = {"available_years", "available_regions", "layer_preview"}
