@@ -1,64 +1 @@
 """DataFrame -> DataFrame operators over delivered rows, the silver panel and the gold tables."""
-
-from panelkit.operators.aggregates import (
-    approx_distinct_keys,
-    approx_period_quantile,
-    cell_repeats,
-    code_validity,
-    column_range,
-    decade_means,
-    duplicate_lines,
-    entity_coverage,
-    entity_period_means,
-    group_period_means,
-    panel_cube,
-    period_kpis,
-    period_quantile,
-    profile_table,
-)
-from panelkit.operators.audit import landing_volume, release_lateness, validate_files
-from panelkit.operators.change import (
-    decoupled_share,
-    decoupling_flags,
-    endpoint_change,
-    endpoint_values,
-    entity_base100,
-    gap_to_group,
-    group_base100_long,
-    intensity_trend,
-    previous_period_change,
-    rebase_index,
-)
-from panelkit.operators.cleaning import (
-    accepted_files,
-    check_required_columns,
-    classify_landed,
-    header_checks,
-    quarantined_rows,
-    silver_rows,
-)
-from panelkit.operators.labels import (
-    attribute_lookup,
-    backfill_attribute,
-    conflicting_labels,
-    unlabelled_keys,
-)
-from panelkit.operators.order_stats import interpolated_quantile, rank_within, rows_before
-from panelkit.operators.ranking import (
-    best_per_group,
-    counter_trend,
-    efficiency_ranks,
-    top_k_per_group,
-)
-from panelkit.operators.versions import (
-    current_entity_gold,
-    current_group_gold,
-    current_with_labels,
-    latest_versions,
-    release_change_counts,
-    release_versions,
-    revision_summary,
-    upsert_latest,
-)
-
-__all__ = [name for name in dir() if not name.startswith("_")]

@@ -152,18 +152,6 @@ def approx_period_quantile(
     )
 
 
-def approx_distinct_keys(df: DataFrame, by: list[str], key: str, lg_config_k: int = 12) -> DataFrame:
-    """Approximate distinct ``key`` count per ``by`` with a mergeable HLL sketch, and exact rows.
-
-    The sketch keeps an exact list of hashes while a group is small, so small counts are exact;
-    with ``lg_config_k = 12`` the relative standard error is about 1.6%.
-    """
-    return df.groupBy(*by).agg(
-        F.hll_sketch_estimate(F.hll_sketch_agg(key, lg_config_k)).alias("approx_countries"),
-        F.count(F.lit(1)).alias("rows"),
-    )
-
-
 def approx_group_keys(cube: DataFrame, panel: Panel = CARBON_PANEL, lg_config_k: int = 12) -> DataFrame:
     """Per ``(period, group)`` of the backfilled rows: sketch-estimated distinct keys and the
     exact number of backfilled rows, computed from the cube (each key's rows under each of its

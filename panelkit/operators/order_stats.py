@@ -20,7 +20,7 @@ def _cols(by: str | list[str]) -> list[str]:
 
 
 def rows_before(
-    df: DataFrame, by: str | list[str], value: str, descending: bool = False, buckets_per_octave: int = 64
+    df: DataFrame, by: str | list[str], value: str, descending: bool = False, rows_per_bucket: int = 10_000
 ) -> DataFrame:
     """Per distinct ``(by, value)``: its row count ``_n``, ``_before``, the number of the
     group's rows ordered strictly before it (nulls last, ``value`` not NaN), and ``_size``, the
@@ -28,13 +28,15 @@ def rows_before(
 
     A window over a whole group would sort it in one task. Here rows are first counted per
     distinct value (an aggregate, so heavily repeated values combine before shuffling). The
-    running count is split by a value bucket, a fixed monotone function of the value (about
-    ``buckets_per_octave`` buckets per doubling), so each window holds one bucket's distinct
-    values; a bucket's offset is a running sum over the group's bucket totals, a small table.
+    running count is split by a value bucket, a monotone function of the value, so each window holds
+    one bucket's distinct values; a bucket's offset is a running sum over the group's bucket totals, a
+    small table. The buckets get finer as rows are added: 64 per doubling of the value and one more
+    for every ``rows_per_bucket`` rows. ``df`` is counted for that, so pass stored rows.
     Every step is a deterministic function of the data, so recomputing any part agrees.
     """
     keys = _cols(by)
     v = F.col(value)
+    buckets_per_octave = 64 + df.count() // rows_per_bucket
     magnitude = F.signum(v) * F.log1p(F.abs(v)) / math.log(2) * buckets_per_octave
     step = -F.floor(magnitude) if descending else F.floor(magnitude)
     bucket = F.when(v.isNull(), F.lit(_NULL_BUCKET)).otherwise(step).cast("long")
