@@ -1,8 +1,8 @@
 """Best-fit packing of documents into training sequences, keeping related documents apart.
 
 A sequence never holds two documents of one duplicate cluster, nor more than a few of one source.
-Documents are dealt at random into blocks of bounded size, and each block is packed by one task. Only sizes and keys
-take part; texts stay where they are.
+Documents are dealt at random into blocks of bounded size, and each block is packed by one task. Only
+sizes and keys take part; texts stay where they are.
 """
 
 from __future__ import annotations
@@ -13,7 +13,6 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-
 from panelkit.llm.storage import WorkFolder
 
 BLOCK_PIECES = 4096
@@ -26,8 +25,9 @@ def best_fit(
     """Bin and start of each item, given in order of falling size.
 
     Open bins are sorted by the room they have left and carry a bitmap of their sources, with
-    ``per_source`` bits for each, and one of their clusters. The search starts at the first bin with enough room and goes on to the next larger
-    one until both bitmaps allow the item, so it finds the tightest compatible bin there is.
+    ``per_source`` bits for each, and one of their clusters. The search starts at the first bin with
+    enough room and goes on to the next larger one until both bitmaps allow the item, so it finds the
+    tightest compatible bin there is.
     A negative source or cluster is unknown and conflicts with nothing. Sizes are at most ``capacity``.
     """
     open_bins: list[tuple[int, int]] = []  # (room left, bin)
