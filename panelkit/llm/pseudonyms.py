@@ -17,8 +17,15 @@ DAY_FACTORS = (17, 4297)  # their product is DAYS
 
 IPV4 = r"(?<![\d.])(?:\d{1,3}\.){3}\d{1,3}(?!\.?\d)"
 DATE = r"(?<![\d./-])(?:\d{4}-\d{2}-\d{2}|\d{2}[./]\d{2}[./]\d{4})(?![\d/-])"
-PHONE = r"\+\d{1,3}[ .-]?\(?\d{2,4}\)?(?:[ .-]?\d{2,4}){2,3}(?!\d)"
-CARD = r"(?<![\d+-])\d(?:[ -]?\d){12,18}(?![\d-])"
+_GROUP = rf"(?:[ .-]?(?!{IPV4}|{DATE})\d{{1,4}})"
+PHONE = (
+    r"\+(?=(?:[ .()-]{0,3}\d){7})\d{1,3}[ .-]?(?:\(\d\) ?)?"
+    rf"(?:\(?\d{{2,4}}\)?{_GROUP}{{2,3}}|\(?\d\)?{_GROUP}{{2,4}})(?!\d)"
+)
+# A whole row of digit groups; the card numbers in it are found by their check digits.
+CARD = rf"(?<![\d+-])(?=\d(?:[ -]?\d){{12}})\d++(?:[ -](?!{IPV4}|{DATE})\d++)*+(?!-)"
+PRINTED = r"^(?:\d{4,}[ -])*\d{3,}[ -]?$"  # groups of a card number that stands beside other numbers
+PRINTED_GROUPS = 5
 ANY = "|".join((IPV4, DATE, PHONE, CARD))
 
 
@@ -86,11 +93,82 @@ def _spell_like(digits: Column, original: Column) -> Column:
     return F.array_join(F.transform(F.split(original, ""), place), "")
 
 
-def _card(value: Column, key: str, undo: bool) -> Column:
+def _cards_in(groups: Column) -> Column:
+    """Card numbers in a row of digit groups, from left to right: first group, number of groups, text.
+
+    Any run of whole groups may be one. Where valid ones overlap, 16 digits go first, then the longest.
+    Short groups count only if the row holds nothing else, or tables of small numbers would be changed.
+    """
+
+    def run(first: Column, count: Column) -> Column:
+        text = F.array_join(F.slice(groups, first + 1, count), "")
+        length = F.length(F.regexp_replace(text, r"\D", ""))
+        return F.struct(
+            (length != 16).alias("unusual"),
+            (-length).alias("shortness"),
+            first.alias("first"),
+            count.alias("count"),
+            text.alias("text"),
+        )
+
+    size = F.size(groups)
+    firsts = F.sequence(F.lit(0), size - 1)
+    within = F.transform(
+        firsts,
+        lambda first: F.transform(
+            F.sequence(F.lit(1), F.least(F.lit(PRINTED_GROUPS), size - first)), lambda count: run(first, count)
+        ),
+    )
+    runs = F.concat(
+        F.array(run(F.lit(0), size)),
+        F.filter(F.flatten(within), lambda r: (r["count"] < size) & r["text"].rlike(PRINTED)),
+    )
+
+    def is_card(r: Column) -> Column:
+        fits = r["shortness"].between(-19, -13)
+        return F.when(fits, _luhn_sum(F.regexp_replace(r["text"], r"\D", "")) % 10 == 0).otherwise(False)
+
+    def add(kept: Column, r: Column) -> Column:
+        end = r["first"] + r["count"]
+        taken = F.exists(kept, lambda k: (k["first"] < end) & (r["first"] < k["first"] + k["count"]))
+        return F.when(taken, kept).otherwise(F.concat(kept, F.array(r)))
+
+    valid = F.array_sort(F.filter(runs, is_card))
+    chosen = F.aggregate(valid, F.slice(runs, 1, 0), add)
+    return F.array_sort(F.transform(chosen, lambda r: F.struct(r["first"], r["count"], r["text"])))
+
+
+def _digit_groups(value: Column) -> Column:
+    """Groups of digits, each with the separator after it."""
+    return F.split(value, r"(?<=[ -])")
+
+
+def _card_number(value: Column, key: str, undo: bool) -> Column:
     digits = F.regexp_replace(value, r"\D", "")
     body = _permute_digits(F.substr(digits, F.lit(1), F.length(digits) - 1), "card", key, undo)
-    changed = F.transform(F.array(body), lambda b: _spell_like(F.concat(b, _check_digit(b)), value))[0]
-    return F.when(_luhn_sum(digits) % 10 == 0, changed).otherwise(value)
+    return F.transform(F.array(body), lambda b: _spell_like(F.concat(b, _check_digit(b)), value))[0]
+
+
+def _card(value: Column, key: str, undo: bool) -> Column:
+    """Replace the card numbers in a row of digit groups; the other groups stay."""
+
+    def rebuilt(groups: Column, cards: Column) -> Column:
+        def end_of(card: Column) -> Column:
+            return F.coalesce(card["first"] + card["count"], F.lit(0))
+
+        def with_text_before(card: Column, i: Column) -> Column:
+            start = end_of(F.get(cards, i - 1))
+            before = F.array_join(F.slice(groups, start + 1, card["first"] - start), "")
+            return F.concat(before, _card_number(card["text"], key, undo))
+
+        rest = F.slice(groups, end_of(F.get(cards, F.size(cards) - 1)) + 1, F.size(groups))
+        return F.concat(F.array_join(F.transform(cards, with_text_before), ""), F.array_join(rest, ""))
+
+    changed = F.transform(
+        F.array(_digit_groups(value)),
+        lambda groups: F.transform(F.array(_cards_in(groups)), lambda cards: rebuilt(groups, cards))[0],
+    )
+    return changed[0]
 
 
 def _phone(value: Column, key: str, undo: bool) -> Column:
@@ -151,6 +229,13 @@ def pseudonymize(
     text = F.col(text_col)
     found = F.regexp_extract_all(text, F.lit(ANY), F.lit(0))
     swaps = F.transform(found, lambda value: F.struct(value.alias("old"), pseudonym(value, key, undo).alias("new")))
+
+    def changes(swap: Column) -> Column:
+        """One, or the number of cards in a row of digit groups."""
+        is_row = swap["old"].rlike(r"^\d[\d -]*$") & ~swap["old"].rlike(f"^(?:{DATE})$")
+        cards = F.when(is_row, F.size(_cards_in(_digit_groups(swap["old"])))).otherwise(1)
+        return F.when(swap["old"] == swap["new"], 0).otherwise(cards)
+
     has_digits = F.coalesce(text.rlike(ANY), F.lit(False))
     none = F.array().cast("array<struct<old:string,new:string>>")
     swapped = docs.withColumn("_swaps", F.when(has_digits, swaps).otherwise(none))
@@ -159,7 +244,7 @@ def pseudonymize(
         F.transform(between, lambda part, i: F.concat(part, F.coalesce(F.get(F.col("_swaps"), i)["new"], F.lit("")))), ""
     )
     return (
-        swapped.withColumn(count_col, F.size(F.filter("_swaps", lambda s: s["old"] != s["new"])))
+        swapped.withColumn(count_col, F.aggregate("_swaps", F.lit(0), lambda total, s: total + changes(s)))
         .withColumn(text_col, F.when(F.size("_swaps") > 0, rebuilt).otherwise(text))
         .drop("_swaps")
     )

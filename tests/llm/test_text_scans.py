@@ -100,3 +100,30 @@ def test_pseudonyms_keep_format_link_equal_values_and_can_be_undone(spark):
     assert day.split("-") == again.split(".")[::-1]
     back = pseudonyms.pseudonymize(hidden.drop("replaced"), "key one", undo=True)
     assert [r.text for r in back.orderBy("id").collect()] == texts
+
+
+def test_cards_beside_other_numbers_and_phones_with_short_groups_are_replaced(spark):
+    # Invented texts; the card numbers are the customary test cards.
+    card, other = "4111 1111 1111 1111", "5500 0000 0000 0004"
+    texts = [
+        (f"{card} 12/27", [card], 1),
+        ("4111111111111111 123", ["4111111111111111"], 1),
+        (f"12345 {card} 123", [card], 1),
+        (f"{card} {other} 99", [card, other], 2),
+        ("3782 822463 10005 1234", ["3782 822463 10005"], 1),
+        (f"{card} 28.02.2021", [card, "28.02.2021"], 2),
+        ("+33 1 23 45 67 89 2021-02-28", ["1 23 45 67 89", "2021-02-28"], 2),
+        ("+33 (0)1 23 45 67 89", ["1 23 45 67 89"], 1),
+        ("12 15 18 22 31 44 56 61 70 82 93", [], 0),
+        ("+1 2 3 4", [], 0),
+    ]
+    docs = spark.createDataFrame([(i, t) for i, (t, *_) in enumerate(texts)], "id long, text string")
+    hidden = pseudonyms.pseudonymize(docs, "key one")
+    for (text, private, count), row in zip(texts, hidden.orderBy("id").collect()):
+        assert row.replaced == count and not any(p in row.text for p in private), (text, row)
+        assert [c if c in " /.+()-" else "0" for c in row.text] == [c if c in " /.+()-" else "0" for c in text]
+        assert count or row.text == text
+    first, second = (r.text for r in hidden.where("id < 2").orderBy("id").collect())
+    assert first[:19].replace(" ", "") == second[:16] and first[19:] == " 12/27" and second[16:] == " 123"
+    back = pseudonyms.pseudonymize(hidden.drop("replaced"), "key one", undo=True)
+    assert [r.text for r in back.orderBy("id").collect()] == [t for t, *_ in texts]
