@@ -1,8 +1,8 @@
 """Block and allow decisions for pages, carried over to other addresses of the same page.
 
 Rules name a host and the start of a path. Pages that no rule fits take the decision of their
-aliases: addresses connected by redirects, canonical links or spelling. Aliases are the connected
-components of these links, found by a distributed job.
+aliases: addresses connected by redirects, canonical links or spelling, whether or not there is a page
+for them. Aliases are the connected components of these links, found by a distributed job.
 """
 
 from __future__ import annotations
@@ -71,18 +71,46 @@ def plain_address(url: Column) -> Column:
     return F.concat(scheme, F.lit("://"), host_of(url), after_host)
 
 
-def alias_links(pages: DataFrame) -> DataFrame:
-    """Pairs of addresses of one page: redirects and canonical links in its HTML, and plain spelling.
-
-    A link that starts with a slash belongs to the page's own host; other relative ones are left out.
-    """
-    own = plain_address(F.col("url"))
-    site = F.concat(F.lit("https://"), host_of(F.col("url")))
-    targets = F.transform(
-        F.array(F.regexp_extract("html", CANONICAL, 1), F.regexp_extract("html", REFRESH, 1)),
-        lambda t: F.when(t.rlike("^/[^/]"), F.concat(site, t)).when(t.contains("://"), t),
+def _without_dot_segments(address: Column) -> Column:
+    """The address with ``.`` and ``..`` in its path carried out."""
+    site = F.regexp_extract(address, r"(?s)^.*?://[^/?#]*", 0)
+    path = path_of(address)
+    rest = F.substr(address, F.length(site) + F.length(path) + 1)
+
+    def walk(kept: Column, part: Column) -> Column:
+        up = F.slice(kept, 1, F.greatest(F.size(kept) - 1, F.lit(1)))
+        return F.when(part == "..", up).when(part == ".", kept).otherwise(F.concat(kept, F.array(part)))
+
+    parts = F.split(F.regexp_replace(path, r"/\.\.?$", "$0/"), "/")
+    walked = F.aggregate(F.slice(parts, 2, F.size(parts)), F.slice(parts, 1, 1), walk)
+    return F.when(path.rlike(r"/\.\.?(?:/|$)"), F.concat(site, F.array_join(walked, "/"), rest)).otherwise(address)
+
+
+def resolved(target: Column, url: Column) -> Column:
+    """The full address that ``target`` means on the page ``url``; null if it has no host (``mailto:``)."""
+    site = F.regexp_extract(url, r"(?s)^.*?://[^/?#]*", 0)
+    folder = F.regexp_replace(path_of(url), r"[^/]*$", "")
+    full = (
+        F.when(target.rlike(r"^[A-Za-z][A-Za-z0-9+.-]*:"), target)
+        .when(target.startswith("//"), F.concat(F.regexp_extract(url, r"(?s)^.*?:", 0), target))
+        .when(target.startswith("/"), F.concat(site, target))
+        .when(target.startswith("?"), F.concat(site, path_of(url), target))
+        .when(target.startswith("#"), url)
+        .otherwise(F.concat(site, F.when(folder == "", "/").otherwise(folder), target))
     )
-    ends = F.concat(F.array(own), F.coalesce(F.transform(F.array_compact(targets), plain_address), F.array()))
+    cleaned = F.transform(F.array(full), lambda f: F.when(f.contains("://"), _without_dot_segments(f)))
+    return cleaned[0]
+
+
+def link_targets() -> Column:
+    """Full addresses that a page redirects to or names as canonical in its HTML."""
+    found = F.array_compact(F.array(F.regexp_extract("html", CANONICAL, 1), F.regexp_extract("html", REFRESH, 1)))
+    return F.array_compact(F.transform(F.filter(found, lambda t: t != ""), lambda t: resolved(t, F.col("url"))))
+
+
+def alias_links(pages: DataFrame) -> DataFrame:
+    """Pairs of addresses of one page: redirects and canonical links in its HTML, and plain spelling."""
+    ends = F.concat(F.array(plain_address(F.col("url"))), F.transform(link_targets(), plain_address))
     return pages.where(F.col("url").contains("://")).select("url", F.explode(ends).alias("alias"))
 
 
@@ -90,18 +118,30 @@ def judge_pages(pages: DataFrame, rules: list[Rule]) -> DataFrame:
     """One row per page: page_id, host, path, rule, verdict.
 
     The longest rule that fits decides. A page without one takes over its aliases' decision: allow if
-    a rule allows any of them, else block if a rule blocks any, else allow. Null addresses and those
+    a rule allows any of them, else block if a rule blocks any, else allow. Rules also fit redirect and
+    canonical targets that are no page themselves, as they are written. Null addresses and those
     without ``://`` have no alias.
     """
     work = WorkFolder(pages.sparkSession, "url-filter")
     roots = connected_components(alias_links(pages), work).toDF("url", "root")
+
+    def target_allows(target: Column) -> Column:
+        return _longest_rule(host_of(target), path_of(target), rules)["allows"]
+
     judged = work.keep(
-        pages.select("page_id", "url", host_of(F.col("url")).alias("host"), path_of(F.col("url")).alias("path"))
+        pages.select(
+            "page_id",
+            "url",
+            host_of(F.col("url")).alias("host"),
+            path_of(F.col("url")).alias("path"),
+            F.array_max(F.transform(link_targets(), target_allows)).alias("target_allows"),
+        )
         .withColumn("rule", _longest_rule(F.col("host"), F.col("path"), rules))
         .join(roots, "url", "left")
     )
-    groups = judged.where("root is not null and rule is not null").groupBy("root").agg(
-        F.max("rule.allows").alias("alias_allows")
+    known = judged.select("root", F.greatest("rule.allows", "target_allows").alias("allows"))
+    groups = known.where("root is not null and allows is not null").groupBy("root").agg(
+        F.max("allows").alias("alias_allows")
     )
     allows = F.coalesce("rule.allows", "alias_allows", F.lit(True))
     return judged.join(groups, "root", "left").select(

@@ -126,6 +126,27 @@ def test_aliases_share_a_decision_and_allow_comes_first(spark):
     assert url_filter.judge_pages(pages.limit(0), rules).count() == 0
 
 
+def test_rules_fit_targets_without_a_page_and_relative_targets(spark):
+    rules = [Rule("block", "net", "/es/"), Rule("block", "bad.org", "/"), Rule("allow", "good.org", "/")]
+    canonical = '<link rel="canonical" href="{}">'.format
+    rows = [
+        (1, "http://a.org/1", canonical("http://x.example.net/es/1"), "block"),
+        (2, "http://a.org/2", canonical("http://x.example.net/es/"), "block"),
+        (3, "http://b.org/3", canonical("//bad.org/x"), "block"),
+        (4, "http://c.net/de/4?q", canonical("../es/./4"), "block"),
+        (5, "http://d.org/p/5", canonical("other.html"), "block"),
+        (6, "http://d.org/p/other.html", canonical("http://bad.org/"), "block"),
+        (7, "http://e.org/7", canonical("/"), "block"),
+        (8, "http://e.org", canonical("//bad.org/"), "block"),
+        (9, "http://f.org/9", canonical("mailto:x@bad.org"), "allow"),
+        (10, "http://g.org/10", canonical("http://bad.org/10"), "allow"),
+        (11, "http://h.org/11", canonical("http://bad.org/10") + "<meta http-equiv=refresh content='0; url=//good.org/'>", "allow"),
+    ]
+    pages = spark.createDataFrame([r[:3] for r in rows], "page_id long, url string, html string")
+    found = {r.page_id: r.verdict for r in url_filter.judge_pages(pages, rules).collect()}
+    assert found == {r[0]: r[3] for r in rows}
+
+
 def test_pipeline_keeps_clean_documents_once(spark, small):
     docs = spark.read.parquet(f"{small}/documents.parquet")
     packed = corpus_pipeline.run(spark, small)
