@@ -1,12 +1,13 @@
-"""Licence notices in documents, found by winnowed word sequences and measured by alignment.
+"""Licence notices in documents, found by shared word sequences and measured by alignment.
 
-Templates and documents are reduced to the least hash of each few neighbouring word triples. Shared
-hashes, looked up in an inverted index over the templates, point to places where a notice may
-stand. There the template is aligned with the text, which tells how much of it occurs and where.
+Word triples of a document, looked up by hash in an inverted index over the templates, point to
+places where a notice may stand. All triples count, as a short notice with a changed word shares few. There the template is aligned with the text, which tells how much of it occurs and where.
+Words that tell similar licences apart, such as the version, must all be there, and no others of them.
 """
 
 from __future__ import annotations
 
+import re
 from collections import defaultdict
 from collections.abc import Iterator
 
@@ -16,10 +17,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelkit.llm.characters import character_of_byte, lowered
-from panelkit.llm.license_templates import TEMPLATES
+from panelkit.llm.license_templates import TELLING_PAIR, TELLING_WORDS, TEMPLATES
 
 SEQUENCE = 3  # words hashed together
-WINDOW = 3  # neighbouring hashes of which the least is kept
 MIN_COVERAGE = 0.8
 BAND = 3  # words that may be missing or added before the alignment leaves its band
 _WORD_BYTES = bytes(c if c >= 128 or chr(c).isalnum() else 32 for c in range(256))
@@ -30,21 +30,14 @@ def _words(text: str | None) -> list[bytes]:
     return lowered(text).translate(_WORD_BYTES).split()
 
 
-def _winnowed(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Kept hashes and the places of their word sequences.
-
-    Two texts that share ``SEQUENCE + WINDOW - 1`` words in a row share at least one kept hash there.
-    """
-    count = len(words) - SEQUENCE + 1
-    if count < 1:
-        return np.empty(0, dtype=np.uint64), np.empty(0, dtype=np.int64)
+def _hashes(words: np.ndarray) -> np.ndarray:
+    """Hash of the word sequence that starts at each place."""
+    count = max(0, len(words) - SEQUENCE + 1)
     hashes = np.zeros(count, dtype=np.uint64)
     for i in range(SEQUENCE):
         hashes = (hashes + words[i : i + count].astype(np.uint64)) * np.uint64(0x9E3779B97F4A7C15)
         hashes ^= hashes >> np.uint64(29)
-    windows = np.lib.stride_tricks.sliding_window_view(hashes, min(WINDOW, count))
-    places = np.unique(np.arange(len(windows)) + windows.argmin(axis=1))
-    return hashes[places], places
+    return hashes
 
 
 def align(template: list[int], words: list[int], diagonal: int) -> tuple[int, int, int]:
@@ -82,19 +75,31 @@ def align(template: list[int], words: list[int], diagonal: int) -> tuple[int, in
 
 
 class TemplateIndex:
-    """Inverted index from kept hashes to templates and places in them."""
+    """Inverted index from hashes to templates and places in them."""
 
     def __init__(self, templates: dict[str, list[str]]):
         self.names = [name for name, texts in templates.items() for _ in texts]
         texts = [_words(text) for texts in templates.values() for text in texts]
-        self.number = {word: i + 1 for i, word in enumerate(sorted({w for words in texts for w in words}))}
+        told_apart = {word.encode() for word in TELLING_WORDS.union(TELLING_PAIR)}
+        known = {w for words in texts for w in words} | told_apart
+        self.number = {word: i + 1 for i, word in enumerate(sorted(known))}
         self.texts = [[self.number[w] for w in words] for words in texts]
+        self.telling_words = {
+            number for word, number in self.number.items() if word.decode() in TELLING_WORDS or re.search(rb"\d", word)
+        }
+        self.telling_pair = tuple(self.number[word.encode()] for word in TELLING_PAIR)
+        self.telling = [self.telling_in(words) for words in self.texts]
         self.places: dict[int, list[tuple[int, int]]] = defaultdict(list)
         for which, words in enumerate(self.texts):
-            for key, place in zip(*_winnowed(np.array(words))):
-                self.places[int(key)].append((which, int(place)))
+            for place, key in enumerate(_hashes(np.array(words))):
+                self.places[int(key)].append((which, place))
         self.keys = np.array(sorted(self.places), dtype=np.uint64)
 
+    def telling_in(self, words: list[int]) -> set[int]:
+        """Words among these that tell similar licences apart; -1 stands for the telling pair."""
+        found = self.telling_words.intersection(words)
+        return found | {-1} if self.telling_pair in zip(words, words[1:]) else found
+
     def find(self, text: str | None, min_coverage: float) -> list[tuple[str, float, int, int]]:
         """Notices as (licence, coverage, start, end), with places in characters of the text.
 
@@ -102,13 +107,13 @@ class TemplateIndex:
         """
         number = self.number.get
         words = np.array([number(word, 0) for word in _words(text)], dtype=np.int64)
-        hashes, places = _winnowed(words)
-        shared = np.isin(hashes, self.keys)
-        if not shared.any():
+        hashes = _hashes(words)
+        shared = np.flatnonzero(np.isin(hashes, self.keys))
+        if not len(shared):
             return []
         starts = {
             (which, int(place) - offset)
-            for key, place in zip(hashes[shared], places[shared])
+            for key, place in zip(hashes[shared], shared)
             for which, offset in self.places[int(key)]
         }
         matches = []
@@ -119,9 +124,11 @@ class TemplateIndex:
                 continue
             first = max(0, diagonal - BAND)
             region = words[first : diagonal + len(template) + BAND].tolist()
+            if not self.telling[which] <= self.telling_in(region):
+                continue
             matched, start, end = align(template, region, diagonal - first)
             coverage = matched / len(template)
-            if coverage >= min_coverage:
+            if coverage >= min_coverage and self.telling_in(region[start:end]) == self.telling[which]:
                 covered[which] = first + end
                 matches.append((-matched, -coverage, self.names[which], first + start, first + end))
         chosen: list[tuple] = []
@@ -149,7 +156,7 @@ def scan_licenses(
     """One row per notice: document id, ``license``, ``coverage``, ``start`` and ``end`` (characters).
 
     ``coverage`` is the share of the template's words that occur there in order, at least
-    ``min_coverage``. Letter case, punctuation and white space do not count. Null and empty texts
+    ``min_coverage``; version numbers and words like "Lesser" must be the template's. Letter case, punctuation and white space do not count. Null and empty texts
     have no notice; repeated rows are reported once each.
     """
 

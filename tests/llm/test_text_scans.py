@@ -78,6 +78,34 @@ def test_license_notices_with_changes_and_places(spark):
     }
 
 
+def test_similar_notices_name_their_own_licence():
+    index = licenses.TemplateIndex(licenses.TEMPLATES)
+    gnu = (
+        "This {} is free software; you can redistribute it and/or modify it under the terms of the GNU {}General Public "
+        "License as published by the Free Software Foundation; either version {} of the License, or (at your option) "
+        "any later version."
+    )
+    notices = {
+        gnu.format("program", "", "2"): ["GPL-2.0"],
+        gnu.format("library", "", "2"): ["GPL-2.0"],
+        gnu.format("program", "", "3"): ["GPL-3.0"],
+        gnu.format("library", "Library ", "2"): ["LGPL-2.0"],
+        gnu.format("library", "Lesser ", "2.1"): ["LGPL-2.1"],
+        gnu.format("program", "Lesser ", "3"): ["LGPL-3.0"],
+        gnu.format("program", "Affero ", "3"): ["AGPL-3.0"],
+        gnu.format("program", "", "7"): [],
+        "Permission to use, copy, modify, and distribute this software for any purpose with or without fee is hereby "
+        "granted, provided that the above copyright notice and this permission notice appear in all copies.": ["ISC"],
+        "This is free and unencumbered software released into the public domain.": ["Unlicense"],
+        "To the extent possible under law, Ann Example has waived all copyright and related or neighboring rights to "
+        "this work.": ["CC0-1.0"],
+        "This work is licensed under a Creative Commons Attribution-NonCommercial-ShareAlike 3.0 Unported License.": [
+            "CC-BY-NC-SA-3.0"
+        ],
+    }
+    assert {text: [f[0] for f in index.find(text, licenses.MIN_COVERAGE)] for text in notices} == notices
+
+
 def test_pseudonyms_keep_format_link_equal_values_and_can_be_undone(spark):
     # All numbers are invented; 4111 1111 1111 1111 is the customary test card.
     texts = [
