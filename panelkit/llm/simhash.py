@@ -145,10 +145,14 @@ def near_duplicates(
 def keep_one_of_each_group(
     docs: DataFrame, shingle_words: int, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
-    """The documents without near duplicates of a smaller id, all columns unchanged.
+    """One row of each group of near duplicates, all columns unchanged.
 
-    Rows with a null id stay only where their group has no other id.
+    The row with the smallest id stays; one with a null id only where its group has no other. Rows
+    are told apart by a key of their own, so no row goes because another one has the same id.
     """
-    marked = near_duplicates(docs, shingle_words, id_col, text_col)
-    dropped = marked.where(~F.col(id_col).eqNullSafe(F.col("component_id"))).select(F.col(id_col).alias("_dropped"))
-    return docs.join(dropped, docs[id_col].eqNullSafe(dropped["_dropped"]), "left_anti")
+    work = WorkFolder(docs.sparkSession, "near-copies")
+    stored = work.keep(docs.withColumn("_row", F.monotonically_increasing_id()))
+    key = F.struct(F.col(id_col).isNull().alias("no_id"), F.col(id_col).alias("id"), F.col("_row").alias("row"))
+    marked = near_duplicates(stored.withColumn("_key", key), shingle_words, "_key", text_col)
+    dropped = marked.where(F.col("_key.row") != F.col("component_id.row")).select(F.col("_key.row").alias("_row"))
+    return stored.join(dropped, "_row", "left_anti").select(*docs.columns)

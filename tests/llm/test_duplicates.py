@@ -109,3 +109,12 @@ def test_repeated_rows_and_null_ids_leave_one_row(spark):
     assert sorted((r.doc_id or -1, r.text) for r in exact_dedup.drop_copies(docs).collect()) == [(-1, "b"), (1, "a")]
     assert exact_dedup.exact_duplicates(docs.limit(0)).count() == 0
     assert simhash.near_duplicates(docs.limit(0), 3).count() == 0
+
+
+def test_near_copies_go_by_row_and_not_by_id(spark):
+    # Invented texts; the last two ids are null or shared by different texts.
+    words = [" ".join(f"{name}{i}" for i in range(50)) for name in "abcd"]
+    rows = [(1, words[0]), (None, words[0]), (None, words[1]), (5, words[0]), (5, words[2]), (None, words[3]), (None, words[3])]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = [tuple(r) for r in simhash.keep_one_of_each_group(docs, 3).collect()]
+    assert sorted(kept, key=lambda r: r[1]) == [(1, words[0]), (None, words[1]), (5, words[2]), (None, words[3])]
