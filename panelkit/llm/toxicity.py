@@ -26,6 +26,9 @@ FACTORS = 4
 TRAINING_ROWS = 10_000  # labelled texts that the model is fitted on at most
 MIN_TEXTS = 3  # training texts that a term must occur in
 MIN_SURPRISE = 3.0  # standard errors between a term's toxic share and the overall one
+MIN_PAIR_TEXTS = 5  # toxic texts that two terms must share to count as a pair
+MIN_PAIR_SURPRISE = 6.0  # standard errors; more than for terms, as there are far more pairs
+BLOCK = 2048  # texts or terms that are counted at once
 EPOCHS = 12
 _LETTERS_ONLY = bytes(c if c >= 128 or chr(c).isalnum() else 32 for c in range(256))
 
@@ -63,14 +66,53 @@ class FactorizationMachine:
         return float(1 / (1 + np.exp(-np.clip(self.raw_score(slots), -500, 500))))
 
 
-def _telling_terms(texts: list[np.ndarray], labels: np.ndarray) -> np.ndarray:
-    """Slots whose texts are toxic clearly more or less often than all texts."""
-    total = np.bincount(np.concatenate(texts), minlength=SLOTS)
-    toxic = np.bincount(np.concatenate([t for t, y in zip(texts, labels) if y]), minlength=SLOTS)
-    share = labels.mean()
+def _count(texts: list[np.ndarray]) -> np.ndarray:
+    """Number of texts that each slot occurs in."""
+    return np.bincount(np.concatenate([np.empty(0, dtype=np.int32), *texts]), minlength=SLOTS)
+
+
+def _surprise(toxic: np.ndarray, total: np.ndarray, share: np.ndarray | float) -> np.ndarray:
+    """Standard errors by which the toxic texts exceed this share of all of them."""
     expected = total * share
-    surprise = np.abs(toxic - expected) / np.sqrt(np.maximum(expected * (1 - share), 0.05))
-    return np.flatnonzero((total >= MIN_TEXTS) & (surprise >= MIN_SURPRISE))
+    return (toxic - expected) / np.sqrt(np.maximum(expected * (1 - share), 0.05))
+
+
+def _telling_terms(texts: list[np.ndarray], labels: np.ndarray) -> np.ndarray:
+    """Slots whose texts are toxic clearly more or less often than all texts, alone or in a pair."""
+    total = _count(texts)
+    toxic = _count([t for t, y in zip(texts, labels) if y])
+    telling = (total >= MIN_TEXTS) & (np.abs(_surprise(toxic, total, labels.mean())) >= MIN_SURPRISE)
+    # Beside a word that is toxic by itself any other word would seem to make a telling pair.
+    insult = telling & (2 * toxic > total)
+    open_texts = [(t, y) for t, y in zip(texts, labels) if not insult[t].any()]
+    telling[_paired_terms([t for t, _ in open_texts], np.array([y for _, y in open_texts]))] = True
+    return np.flatnonzero(telling)
+
+
+def _paired_terms(texts: list[np.ndarray], labels: np.ndarray) -> np.ndarray:
+    """Slots that occur in toxic texts together with another one clearly more often than either alone."""
+    total = _count(texts)
+    toxic = _count([t for t, y in zip(texts, labels) if y])
+    known = np.flatnonzero(toxic >= MIN_PAIR_TEXTS)
+    place = np.full(SLOTS, -1, dtype=np.int32)
+    place[known] = np.arange(len(known))
+    rows = [r[r >= 0] for r in (place[t] for t in texts)]
+    shares = toxic[known] / total[known]
+    found = np.zeros(len(known), dtype=bool)
+    for first in range(0, len(known), BLOCK):
+        last = min(first + BLOCK, len(known))
+        both = np.zeros((2, last - first, len(known)), dtype=np.float32)  # texts with both terms: all, toxic
+        for at in range(0, len(rows), BLOCK):
+            part, toxic_part = rows[at : at + BLOCK], labels[at : at + BLOCK] > 0
+            holds = np.zeros((len(part), len(known)), dtype=np.float32)
+            holds[np.repeat(np.arange(len(part)), [len(r) for r in part]), np.concatenate(part)] = 1
+            both[0] += holds[:, first:last].T @ holds
+            both[1] += holds[toxic_part, first:last].T @ holds[toxic_part]
+        for i, (all_texts, toxic_texts) in enumerate(zip(*both), first):
+            alone = np.maximum(shares, shares[i])
+            pairs = (toxic_texts >= MIN_PAIR_TEXTS) & (_surprise(toxic_texts, all_texts, alone) >= MIN_PAIR_SURPRISE)
+            found[i] = pairs.any()
+    return known[found]
 
 
 def fit(texts: list[np.ndarray], labels: np.ndarray, seed: int = 7) -> FactorizationMachine:

@@ -23,6 +23,26 @@ def test_toxicity_learns_words_and_pairs_that_are_harmless_alone():
     assert np.mean(np.array(predicted) == np.array(labels[2000:])) > 0.97
 
 
+def test_toxicity_learns_rare_pairs_of_common_words():
+    # Invented: "blob" is toxic, in every ninth text; the common words "group" and "verb" only together.
+    rng = random.Random(2)
+    filler = [f"word{i}" for i in range(2000)]
+
+    def text(*extra: str) -> np.ndarray:
+        return toxicity.terms(" ".join(rng.sample(filler, 30) + list(extra)))
+
+    kinds = [(("group", "verb"), 30), (("group",), 970), (("verb",), 970), ((), 8030)]
+    rows = [(text(*words), int(len(words) == 2)) for words, count in kinds for i in range(count) if i % 9 or len(words) == 2]
+    rows += [(text("blob", *words), 1) for words, count in kinds[1:] for _ in range(0, count, 9)]
+    model = toxicity.fit([t for t, _ in rows], np.array([y for _, y in rows]))
+
+    def flagged(*extra: str) -> float:
+        return np.mean([model.score(text(*extra)) >= 0.5 for _ in range(200)])
+
+    assert flagged("group", "verb") > 0.9 and flagged("blob") > 0.9
+    assert max(flagged("group"), flagged("verb"), flagged()) < 0.02
+
+
 def test_toxicity_of_odd_texts_and_labels(spark):
     docs = spark.createDataFrame([(1, None), (2, ""), (3, "a " * 100_000), (None, "b")], "doc_id long, text string")
     labels = spark.createDataFrame([(1, 1), (1, 1), (2, None), (9, 0), (None, 1)], "doc_id long, toxic int")
