@@ -41,6 +41,8 @@ def hot(spark, odd):
     landed.area_reports.unionByName(extra).write.parquet(f"{root}/area_reports.parquet")
     landed.release_files.write.parquet(f"{root}/release_files.parquet")
     landed.releases.write.parquet(f"{root}/releases.parquet")
+    for name in ("area_emissions", "area_population"):
+        spark.read.parquet(f"{odd}/{name}.parquet").write.parquet(f"{root}/{name}.parquet")
     total = spark.read.parquet(f"{root}/area_reports.parquet")
     share = total.where(F.col("code") == "AGG-WORLD").count() / total.count()
     assert share > 0.5
