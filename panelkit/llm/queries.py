@@ -13,8 +13,10 @@ from panelkit.llm import (
     decontamination,
     exact_dedup,
     licenses,
+    line_dedup,
     packing,
     pseudonyms,
+    search,
     sharding,
     simhash,
     toxicity,
@@ -125,3 +127,14 @@ def shard_layout(spark: SparkSession, root: str) -> DataFrame:
         "slot",
         F.lit(None).cast("int").alias("grown_shard"),
     )
+
+
+def repeated_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Lines each document loses because others share them, and the digest of the text that stays."""
+    cleaned = line_dedup.drop_repeated_lines(table(spark, root, "documents"))
+    return cleaned.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def benchmark_search(spark: SparkSession, root: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    return search.best_documents(table(spark, root, "documents"), table(spark, root, "benchmark"))
