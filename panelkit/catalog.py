@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 import logging
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,9 +23,11 @@ from panelkit.operators import (
     change,
     development,
     emissions,
+    inequality,
     labels,
     order_stats,
     ranking,
+    series,
     versions,
 )
 from panelkit.plans import jobs, reports
@@ -626,3 +629,54 @@ def development_path_clusters(spark: SparkSession, root: str) -> DataFrame:
     return development.development_paths(
         _current_rows(spark, root), reports.START_YEAR, reports.END_YEAR, PATH_CLUSTERS
     )
+
+
+# Series of areas, whatever the spelling of their codes.
+
+
+AREA_CODE = "area_code"
+
+
+def gap_filled_panel(spark: SparkSession, root: str) -> DataFrame:
+    """Per area and year from its first to its last report: both measures, interpolated in gaps."""
+    published = _published_silver(spark, root).withColumn(AREA_CODE, areas.area_code(P.key))
+    by_area = replace(P, key=AREA_CODE)
+    return series.fill_gaps(versions.latest_versions(published, by_area, P.measure_names), AREA_CODE)
+
+
+def trend_breaks(spark: SparkSession, root: str) -> DataFrame:
+    """Per area with ten reported years: when its intensity took a new course, and its change before and after."""
+    return series.trend_breaks(gap_filled_panel(spark, root), AREA_CODE)
+
+
+def robust_trends(spark: SparkSession, root: str) -> DataFrame:
+    """Per area: median yearly change of intensity, and whether it rises or falls beyond chance."""
+    return series.robust_trends(gap_filled_panel(spark, root), AREA_CODE)
+
+
+def income_curve(spark: SparkSession, root: str) -> DataFrame:
+    """Per region: intensity as a curve of GDP per capita, and the GDP per capita at which it turns."""
+    return development.income_curve(versions.current_entity_gold(_current_labelled(spark, root)))
+
+
+def regional_inequality(spark: SparkSession, root: str) -> DataFrame:
+    """Per year: Gini and Theil index of income between countries, and its parts between and within regions."""
+    layers = _layers(spark, root)
+    silver = stash(layers.silver_with_release(), "silver")
+    regions = areas.area_dimension(silver).select(F.col("area_code").alias(P.key), P.group)
+    current = versions.latest_versions(silver.where("published_at is not null"), carry=[P.wealth])
+    population = emissions.latest_records(scan_parquet(spark, f"{root}/area_population.parquet"), "population")
+    people = population.where("population > 0").withColumnRenamed("code", P.key)
+    countries = current.where(F.col(P.key).rlike(emissions.COUNTRY_CODE) & (F.col(P.wealth) > 0))
+    return inequality.inequality(countries.join(people, [P.key, P.period]).join(regions, P.key), "population")
+
+
+def build_clean_emissions(spark: SparkSession, root: str) -> DataFrame:
+    """Store one emissions figure per area and year, all in tonnes; returns the table."""
+    records = scan_parquet(spark, f"{root}/area_emissions.parquet")
+    return stash(emissions.clean_emissions(records), "clean-emissions")
+
+
+def reconciled_emissions(spark: SparkSession, root: str) -> DataFrame:
+    """Per sub-national area and year: emissions adjusted to add up to the country's figure."""
+    return emissions.reconciled_emissions(build_clean_emissions(spark, root))

@@ -584,3 +584,115 @@ own AS (SELECT iso_code, region, x - avg(x) OVER s AS x, y - avg(y) OVER s AS y,
 SELECT region, sum(x * y) FILTER (varies) / sum(x * x) FILTER (varies) AS elasticity,
        count(DISTINCT iso_code) AS areas, count(*) AS observations
 FROM own GROUP BY region"""
+
+_BY_AREA = f"""WITH {_VERSIONED},
+reported AS (
+  SELECT upper(trim(iso_code, {_BLANKS})) AS area_code, year, carbon_intensity, gdp_per_capita FROM published
+  QUALIFY row_number() OVER (PARTITION BY upper(trim(iso_code, {_BLANKS})), year
+    ORDER BY published_at DESC, release_id DESC, file_id DESC, line_number DESC) = 1),
+spans AS (SELECT area_code, min(year) AS y0, max(year) AS y1 FROM reported GROUP BY area_code),
+years AS (SELECT area_code, unnest(range(y0, y1 + 1))::INTEGER AS year FROM spans),
+around AS (
+  SELECT y.area_code, y.year, max(r.year) FILTER (r.year <= y.year) AS a, min(r.year) FILTER (r.year >= y.year) AS b
+  FROM years y JOIN reported r USING (area_code) GROUP BY y.area_code, y.year),
+filled AS (
+  SELECT x.area_code, x.year,
+         CASE WHEN a = b THEN r.carbon_intensity
+              ELSE r.carbon_intensity + (n.carbon_intensity - r.carbon_intensity) * (x.year - a) / (b - a) END AS carbon_intensity,
+         CASE WHEN a = b THEN r.gdp_per_capita
+              ELSE r.gdp_per_capita + (n.gdp_per_capita - r.gdp_per_capita) * (x.year - a) / (b - a) END AS gdp_per_capita,
+         a = b AS is_reported
+  FROM around x JOIN reported r ON r.area_code = x.area_code AND r.year = a
+       JOIN reported n ON n.area_code = x.area_code AND n.year = b)"""
+
+GAP_FILLED_PANEL = f"{_BY_AREA} SELECT * FROM filled"
+
+TREND_BREAKS = f"""{_BY_AREA},
+points AS (SELECT area_code, year, ln(carbon_intensity) AS y FROM filled WHERE is_reported AND carbon_intensity > 0),
+cuts AS (
+  SELECT c.area_code, c.year AS cut,
+         regr_slope(p.y, p.year) FILTER (p.year < c.year) AS change_before,
+         regr_slope(p.y, p.year) FILTER (p.year >= c.year) AS change_after,
+         regr_syy(p.y, p.year) FILTER (p.year < c.year)
+           - coalesce(regr_sxy(p.y, p.year) FILTER (p.year < c.year) ^ 2 / regr_sxx(p.y, p.year) FILTER (p.year < c.year), 0)
+         + regr_syy(p.y, p.year) FILTER (p.year >= c.year)
+           - coalesce(regr_sxy(p.y, p.year) FILTER (p.year >= c.year) ^ 2 / regr_sxx(p.y, p.year) FILTER (p.year >= c.year), 0) AS error,
+         regr_syy(p.y, p.year) - regr_sxy(p.y, p.year) ^ 2 / regr_sxx(p.y, p.year) AS single
+  FROM points c JOIN points p USING (area_code) GROUP BY c.area_code, c.year
+  HAVING count(*) FILTER (p.year < c.year) >= 5 AND count(*) FILTER (p.year >= c.year) >= 5),
+near AS (SELECT * FROM cuts QUALIFY error <= min(error) OVER (PARTITION BY area_code) + 1e-9)
+SELECT area_code, cut AS break_year, change_before, change_after, CASE WHEN single >= 1e-9 THEN error / single END AS error_share
+FROM near QUALIFY row_number() OVER (PARTITION BY area_code ORDER BY cut) = 1"""
+
+ROBUST_TRENDS = f"""{_BY_AREA},
+points AS (SELECT area_code, year, carbon_intensity AS v FROM filled WHERE is_reported),
+pairs AS (
+  SELECT a.area_code, median((b.v - a.v) / (b.year - a.year)) AS median_slope, sum(sign(b.v - a.v)) AS s
+  FROM points a JOIN points b ON a.area_code = b.area_code AND a.year < b.year GROUP BY a.area_code),
+ties AS (
+  SELECT area_code, sum(t)::BIGINT AS n, sum(t * (t - 1) * (2 * t + 5)) AS tied
+  FROM (SELECT area_code, v, count(*) AS t FROM points GROUP BY area_code, v) GROUP BY area_code),
+tested AS (
+  SELECT area_code, n, median_slope,
+         CASE WHEN s = 0 THEN 0.0::DOUBLE ELSE (s - sign(s)) / sqrt((n * (n - 1) * (2 * n + 5) - tied) / 18) END AS z
+  FROM pairs JOIN ties USING (area_code))
+SELECT *, CASE WHEN z > 1.96 THEN 'rising' WHEN z < -1.96 THEN 'falling' ELSE 'none' END AS trend FROM tested"""
+
+REGIONAL_INEQUALITY = f"""{_EMISSIONS},
+areas AS ({BUILD_AREA_DIMENSION}),
+people AS (
+  SELECT c.year, a.region, c.gdp_per_capita AS g, p.population / sum(p.population) OVER (PARTITION BY c.year) AS share
+  FROM cur c JOIN p ON p.code = c.iso_code AND p.year = c.year JOIN areas a ON a.area_code = c.iso_code
+  WHERE regexp_full_match(c.iso_code, '[A-Z]{{3}}') AND p.population > 0 AND c.gdp_per_capita > 0),
+means AS (SELECT year, sum(share * g) AS m, count(*) AS countries FROM people GROUP BY year),
+pairs AS (SELECT a.year, sum(a.share * b.share * abs(a.g - b.g)) AS spread FROM people a JOIN people b USING (year) GROUP BY a.year),
+total AS (SELECT year, sum(share * g / m * ln(g / m)) AS t FROM people JOIN means USING (year) GROUP BY year),
+regions AS (SELECT year, region, sum(share) AS share, sum(share * g) / sum(share) AS g FROM people GROUP BY year, region),
+apart AS (SELECT year, sum(share * g / m * ln(g / m)) AS t FROM regions JOIN means USING (year) GROUP BY year)
+SELECT year, CASE WHEN spread / (2 * m) > 1e-12 THEN spread / (2 * m) ELSE 0 END AS gini,
+       CASE WHEN total.t > 1e-12 THEN total.t ELSE 0 END AS theil,
+       CASE WHEN apart.t > 1e-12 THEN apart.t ELSE 0 END AS theil_between,
+       CASE WHEN total.t - apart.t > 1e-12 THEN total.t - apart.t ELSE 0 END AS theil_within, countries
+FROM means JOIN pairs USING (year) JOIN total USING (year) JOIN apart USING (year)"""
+
+_CLEAN_EMISSIONS = f"""WITH spelled AS (
+  SELECT upper(trim(code, {_BLANKS})) AS area_code, year, record_id, emissions_t AS delivered_t
+  FROM area_emissions WHERE code IS NOT NULL AND year IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY upper(trim(code, {_BLANKS})), year ORDER BY record_id DESC) = 1),
+finite AS (SELECT * FROM spelled WHERE isfinite(delivered_t)),
+sized AS (SELECT *, median(abs(delivered_t)) FILTER (delivered_t <> 0) OVER (PARTITION BY area_code) AS typical FROM finite),
+scales AS (
+  SELECT s.area_code, s.year, s.delivered_t, n FROM sized s, range(-8, 9) r(n)
+  WHERE delivered_t <> 0 OR n = 0
+  QUALIFY row_number() OVER (PARTITION BY s.area_code, s.year
+    ORDER BY CASE WHEN delivered_t <> 0 THEN abs(ln(abs(delivered_t) / typical) + n * ln(1000)) END, abs(n)) = 1),
+clean AS (SELECT area_code, year, delivered_t, delivered_t * 1000.0::DOUBLE ^ n AS emissions_t, n <> 0 AS unit_corrected FROM scales)"""
+
+BUILD_CLEAN_EMISSIONS = f"{_CLEAN_EMISSIONS} SELECT * FROM clean"
+
+RECONCILED_EMISSIONS = f"""{_CLEAN_EMISSIONS},
+parts AS (SELECT area_code, year, left(area_code, 3) AS country_code, emissions_t FROM clean
+          WHERE regexp_full_match(area_code, '[A-Z]{{3}}-[0-9]{{4}}')),
+sums AS (SELECT country_code, year, sum(emissions_t) AS s, sum(abs(emissions_t)) AS a FROM parts GROUP BY country_code, year)
+SELECT p.area_code, p.year, p.country_code, p.emissions_t,
+       CASE WHEN a <> 0 THEN p.emissions_t + (c.emissions_t - s) * abs(p.emissions_t) / a END AS reconciled_t
+FROM parts p JOIN sums USING (country_code, year) LEFT JOIN clean c ON c.area_code = p.country_code AND c.year = p.year"""
+
+INCOME_CURVE = f"""{_CURRENT_PAIRED},
+logs AS (SELECT iso_code, region, gdp_per_capita AS g, ln(gdp_per_capita) - 9 AS x, ln(carbon_intensity) AS y
+         FROM paired WHERE gdp_per_capita > 0 AND carbon_intensity > 0),
+own AS (
+  SELECT *, x - avg(x) OVER s AS dx, x * x - avg(x * x) OVER s AS dz, y - avg(y) OVER s AS dy FROM logs
+  WINDOW s AS (PARTITION BY iso_code, region)),
+bends AS (SELECT region, iso_code, count(DISTINCT g) > 2 AS bends FROM logs GROUP BY region, iso_code),
+sums AS (
+  SELECT region, sum(dx * dx) AS xx, sum(dx * dz) AS xz, sum(dz * dz) AS zz, sum(dx * dy) AS xy, sum(dz * dy) AS zy,
+         min(g) AS low, max(g) AS high, count(DISTINCT iso_code) AS areas, count(*) AS observations, bool_or(bends) AS bends
+  FROM own JOIN bends USING (region, iso_code) GROUP BY region),
+solved AS (
+  SELECT *, CASE WHEN bends THEN (zy * xx - xy * xz) / (xx * zz - xz * xz) END AS c,
+         CASE WHEN bends THEN (xy * zz - zy * xz) / (xx * zz - xz * xz) END AS b FROM sums)
+SELECT region, b - 18 * c AS linear, c AS quadratic,
+       CASE WHEN c <> 0 AND exp(9 - b / (2 * c)) BETWEEN low AND high THEN exp(9 - b / (2 * c)) END AS turning_point_gdp,
+       c < 0 AS is_peak, areas, observations
+FROM solved"""

@@ -44,6 +44,66 @@ def wealth_elasticity(entity_gold: DataFrame, panel: Panel = CARBON_PANEL) -> Da
     return sums.select(panel.group, safe_ratio("xy", "xx").alias("elasticity"), "areas", "observations")
 
 
+def income_curve(entity_gold: DataFrame, panel: Panel = CARBON_PANEL) -> DataFrame:
+    """Per group: how intensity depends on wealth and its square, and the wealth at which it turns.
+
+    Least squares on logarithms over all rows of a group, with a level of its own for every series (one code
+    in one group), so that lasting differences between areas do not count. The sums that this needs
+    combine across series. ``turning_point_gdp`` is null outside the group's range of wealth, and the
+    whole curve is null where no series has three different wealths.
+    """
+    wealth, intensity = F.col(panel.mean_of(panel.wealth)), F.col(panel.mean_of(panel.intensity))
+    rows = stash(
+        entity_gold.where((wealth > 0) & (intensity > 0)).select(
+            panel.key, panel.group, wealth.alias("wealth"), F.log(wealth).alias("log"), F.log(intensity).alias("y")
+        ),
+        "income-curve",
+    )
+    # Logarithms from near their group's mean: far from it, they and their squares look alike.
+    centres = rows.groupBy(panel.group).agg(F.avg("log").alias("centre"))
+    x = F.col("log") - F.col("centre")
+    terms = {"x": x, "z": x * x, "y": F.col("y")}
+    products = [("x", "x"), ("x", "z"), ("z", "z"), ("x", "y"), ("z", "y")]
+    series = (
+        rows.join(centres, panel.group)
+        .groupBy(panel.group, panel.key)
+        .agg(
+            F.count("*").alias("n"),
+            F.size(F.collect_set("wealth")).alias("wealths"),
+            F.min("wealth").alias("poorest"),
+            F.max("wealth").alias("richest"),
+            F.first("centre").alias("centre"),
+            *(F.covar_pop(terms[a], terms[b]).alias(a + b) for a, b in products),
+        )
+    )
+    # With one or two different wealths a series says nothing about the bend, but still about the slope.
+    varies = F.when(F.col("wealths") > 1, F.col("n")).otherwise(0)
+    fit = series.groupBy(panel.group).agg(
+        *(F.sum(F.col(a + b) * varies).alias(a + b) for a, b in products),
+        F.max("wealths").alias("wealths"),
+        F.min("poorest").alias("poorest"),
+        F.max("richest").alias("richest"),
+        F.first("centre").alias("centre"),
+        F.count("*").alias("areas"),
+        F.sum("n").alias("observations"),
+    )
+    determinant = F.expr("xx * zz - xz * xz")
+    solvable = (F.col("wealths") > 2) & (determinant != 0)
+    curve = fit.withColumn("quadratic", F.when(solvable, F.expr("zy * xx - xy * xz") / determinant)).withColumn(
+        "linear", F.when(solvable, F.expr("xy * zz - zy * xz") / determinant) - 2 * F.col("quadratic") * F.col("centre")
+    )
+    turn = F.exp(safe_ratio(-F.col("linear"), 2 * F.col("quadratic")))
+    return curve.select(
+        panel.group,
+        "linear",
+        "quadratic",
+        F.when(turn.between(F.col("poorest"), F.col("richest")), turn).alias("turning_point_gdp"),
+        (F.col("quadratic") < 0).alias("is_peak"),
+        "areas",
+        "observations",
+    )
+
+
 def intensity_forecast(current: DataFrame, origin: int, horizon: int, panel: Panel = CARBON_PANEL) -> DataFrame:
     """Intensity of each code for the ``horizon`` years after ``origin``, beside the reported one.
 

@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelkit.functions.arithmetic import pct_gap, pct_growth, pct_reduction, safe_ratio
+from panelkit.operators.areas import SUB_NATIONAL_CODE, area_code
 from panelkit.spec import CARBON_PANEL, Panel
 
 KG_PER_TONNE = 1000
+UNIT_FACTOR = 1000.0  # between the units that deliveries mix up
 COUNTRY_CODE = r"^[A-Z]{3}\z"
 
 
@@ -126,3 +128,57 @@ def emissions_drivers(areas: DataFrame, start: int, end: int, panel: Panel = CAR
         (weight * wealth).alias("gdp_effect_t"),
         (weight * (growth(e0, e1) - people - wealth)).alias("intensity_effect_t"),
     )
+
+
+def clean_emissions(records: DataFrame) -> DataFrame:
+    """One figure per area and year in one unit, from records that mix tonnes with kilotonnes and the like.
+
+    The latest record of an area and year counts, whatever the spelling of its code; areas and years whose
+    figure is null or not finite are left out. Figures are scaled by the power of 1000 that brings them
+    closest to the area's median size. ``unit_corrected`` tells where that changed one.
+    """
+    spelled = records.select("record_id", area_code("code").alias("code"), "year", "emissions_t")
+    figures = latest_records(spelled, "emissions_t").where(F.abs("emissions_t") < float("inf"))
+    size = F.abs("emissions_t")
+    typical = figures.groupBy("code").agg(F.median(F.when(size > 0, size)).alias("typical"))
+    steps = F.log(F.col("typical") / size) / F.log(F.lit(UNIT_FACTOR))
+    nearest = F.signum(steps) * F.ceil(F.abs(steps) - 0.5)  # halves go towards no change
+    power = F.when(size > 0, nearest).otherwise(0.0)
+    return (
+        figures.join(typical, "code")
+        .withColumn("power", power)
+        .select(
+            F.col("code").alias("area_code"),
+            "year",
+            F.col("emissions_t").alias("delivered_t"),
+            (F.col("emissions_t") * F.pow(F.lit(UNIT_FACTOR), "power")).alias("emissions_t"),
+            (F.col("power") != 0).alias("unit_corrected"),
+        )
+    )
+
+
+def reconciled_emissions(clean: DataFrame) -> DataFrame:
+    """Sub-national figures adjusted so that they add up to their country's in every year.
+
+    The difference is shared out by size, so areas that take up more than they emit are adjusted in the
+    right direction as well. ``reconciled_t`` is null where the country has no figure or all its areas are 0.
+    """
+    code, tonnes = F.col("area_code"), F.col("emissions_t")
+    is_part = code.rlike(SUB_NATIONAL_CODE)
+    family = clean.where(is_part | code.rlike(COUNTRY_CODE)).select(
+        "area_code",
+        "year",
+        F.substring(code, 1, 3).alias("country_code"),
+        "emissions_t",
+        F.when(is_part, tonnes).alias("part_t"),
+        F.when(~is_part, tonnes).alias("country_t"),
+    )
+    # A country has at most ten thousand codes for its areas, and each has one figure a year.
+    country = Window.partitionBy("country_code", "year")
+    total, parts, sizes = (F.sum(c).over(country) for c in ("country_t", "part_t", F.abs("part_t")))
+    adjusted = tonnes + (total - parts) * safe_ratio(F.abs("part_t"), sizes)
+    return (
+        family.withColumn("reconciled_t", adjusted)
+        .where("part_t is not null")
+        .select("area_code", "year", "country_code", "emissions_t", "reconciled_t")
+    )

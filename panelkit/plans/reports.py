@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from panelkit.functions.arithmetic import round_half_up
 from panelkit.operators.aggregates import period_kpis, period_quantile
 from panelkit.operators.change import endpoint_change, group_base100_long
+from panelkit.operators.cleaning import pick_measure
 from panelkit.operators.ranking import best_per_group, counter_trend, top_k_per_group
 from panelkit.spec import CARBON_PANEL, Panel
 
@@ -155,8 +156,9 @@ def top_intensity_by_period(entity_gold: DataFrame, k: int = TOP_K, panel: Panel
 
 
 def group_trend_lines(group_gold: DataFrame, panel: Panel = CARBON_PANEL) -> DataFrame:
-    """Intensity by period, one series per group."""
-    return group_gold.select(panel.group, panel.period, panel.mean_of(panel.intensity))
+    """Intensity by period, one series per group, whichever of its usual names the table gives it."""
+    measure = pick_measure(group_gold, [panel.mean_of(panel.intensity), panel.intensity, "co2"])
+    return group_gold.select(panel.group, panel.period, measure)
 
 
 def paired_series(group_gold: DataFrame, panel: Panel = CARBON_PANEL) -> DataFrame:

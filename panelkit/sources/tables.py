@@ -5,10 +5,9 @@ from __future__ import annotations
 import csv
 import re
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
@@ -48,34 +47,36 @@ def scan_delivered_csv(
     characters turned into ``_`` (``Notes`` becomes ``notes``). Of two columns with one name in a
     file the first counts. Text stays as written; empty text is null.
 
-    Files with equal headers are read together. The header lines come from a first pass over the
-    files as plain lines. Without ``multi_line`` Spark can split large files, but then no field
-    may hold a line break.
+    A first pass over the files as plain lines finds their headers. Only the different headers reach the
+    driver, so the number of files does not matter. Without ``multi_line`` Spark can split large files, but
+    then no field may hold a line break.
     """
     by_header = {text: raw for raw, text in (headers or CARBON_RAW_HEADERS).items()}
     lines = spark.read.option("recursiveFileLookup", True).text(path).select(
-        F.col("_metadata.file_path").alias("file"),
+        F.col("_metadata.file_path").alias("file_path"),
         F.struct("_metadata.file_block_start", F.monotonically_increasing_id()).alias("place"),
         "value",
     )
-    first_lines = lines.groupBy("file").agg(F.min_by("value", "place").alias("header"))
-    groups = first_lines.groupBy("header").agg(F.collect_list("file").alias("files")).orderBy("header").collect()
-    parts = []
-    for header, files in groups:
+    first_lines = lines.groupBy("file_path").agg(F.min_by("value", "place").alias("_header"))
+    places: dict[str, dict[int, list[str]]] = {name: {} for name in headers or CARBON_RAW_HEADERS}
+    width = 1
+    for (header,) in first_lines.select("_header").distinct().orderBy("_header").toLocalIterator():
         fields = next(csv.reader([header.lstrip("\ufeff").rstrip("\r")]), [])
         names = [by_header.get(field, _plain_name(field)) for field in fields]
-        schema = StructType([StructField(f"c{i}", StringType()) for i in range(len(names))])
-        rows = scan_csv(spark, files, schema, multi_line)
-        chosen = {name: F.col(f"c{i}") for i, name in reversed(list(enumerate(names))) if name}
-        parts.append(
-            rows.select(
-                *(F.when(chosen[n] != "", chosen[n]).alias(n) for n in dict.fromkeys(names) if n),
-                F.col("_metadata.file_path").alias("file_path"),
-            )
-        )
+        width = max(width, len(names))
+        for name in filter(None, dict.fromkeys(names)):
+            places.setdefault(name, {}).setdefault(names.index(name), []).append(header)
+    schema = StructType([StructField(f"_c{i}", StringType()) for i in range(width)])
+    rows = scan_csv(spark, path, schema, multi_line, nested=True).select("*", F.col("_metadata.file_path").alias("file_path"))
+
+    def value(name: str) -> Column:
+        """The field that a row's own header calls ``name``."""
+        found = [F.when(F.col("_header").isin(own), F.col(f"_c{i}")) for i, own in places[name].items()]
+        return F.nullif(F.coalesce(*found, F.lit(None).cast("string")), F.lit("")).alias(name)
+
     wanted = [*(headers or CARBON_RAW_HEADERS)]
-    empty = spark.createDataFrame([], StructType([StructField(n, StringType()) for n in [*wanted, "file_path"]]))
-    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts, empty)
+    others = [name for name in places if name not in wanted]
+    return rows.join(first_lines, "file_path").select(*map(value, wanted), "file_path", *map(value, others))
 
 
 def _plain_name(header: str) -> str:
@@ -88,15 +89,15 @@ def scan_parquet(spark: SparkSession, path: str) -> DataFrame:
 
 
 def scan_csv(
-    spark: SparkSession, path: str | list[str], schema: StructType | None = None, multi_line: bool = True
+    spark: SparkSession, path: str, schema: StructType | None = None, multi_line: bool = True, nested: bool = False
 ) -> DataFrame:
     """Read CSV files that share one header row.
 
     With ``schema`` the columns are taken by position; without it every column is read as text under
     its header. Quoted fields may span lines (``notes`` can hold line breaks) unless ``multi_line``
-    is off, which lets Spark split large files.
+    is off, which lets Spark split large files. ``nested`` includes the files of all folders below ``path``.
     """
-    reader = spark.read.option("header", True).option("multiLine", multi_line).option("escape", '"')
+    reader = spark.read.option("recursiveFileLookup", nested).option("header", True).option("multiLine", multi_line).option("escape", '"')
     if schema is not None:
         reader = reader.schema(schema)
     return reader.csv(path)

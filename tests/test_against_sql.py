@@ -75,6 +75,13 @@ CASES = {
     "region_means_by_vintage": ref.REGION_MEANS_BY_VINTAGE,
     "withdraw_release": ref.WITHDRAW_RELEASE,
     "gdp_intensity_elasticity": ref.GDP_INTENSITY_ELASTICITY,
+    "gap_filled_panel": ref.GAP_FILLED_PANEL,
+    "trend_breaks": ref.TREND_BREAKS,
+    "robust_trends": ref.ROBUST_TRENDS,
+    "regional_inequality": ref.REGIONAL_INEQUALITY,
+    "build_clean_emissions": ref.BUILD_CLEAN_EMISSIONS,
+    "reconciled_emissions": ref.RECONCILED_EMISSIONS,
+    "income_curve": ref.INCOME_CURVE,
 }
 
 ORDERED = {"available_years", "available_regions", "layer_preview"}
@@ -89,5 +96,5 @@ def test_query_matches_expected_sql(spark, request, which, name):
     expected_cols = [d[0] for d in expected_rel.description]
     expected = expected_rel.fetchall()
     assert df.columns == expected_cols
-    tol = 1e-6 if name == "entity_intensity_trend" else 1e-9
+    tol = 1e-6 if name in ("entity_intensity_trend", "income_curve") else 1e-9
     assert_same_rows(spark_rows(df), expected, rel=tol, abs_tol=tol, ordered=name in ORDERED)

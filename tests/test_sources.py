@@ -50,3 +50,14 @@ def test_each_csv_file_is_read_by_its_own_header(spark, tmp_path):
         ('Ca\\na "q"\r\nz', None, "2000", None, None),
     ]
     assert [r.carbon_intensity_2017 for r in found] == [None, None, "3"]
+
+
+def test_many_files_with_few_headers(spark, tmp_path):
+    # Made-up deliveries in nested folders; half of them have their columns in another order.
+    for i in range(400):
+        folder = tmp_path / f"day={i % 7}"
+        folder.mkdir(exist_ok=True)
+        text = f"Code,Entity\nC{i},E{i}\n" if i % 2 else f"Entity,Code\nE{i},C{i}\n"
+        (folder / f"{i}.csv").write_text(text, encoding="utf-8")
+    found = scan_delivered_csv(spark, str(tmp_path)).select("code", "entity").collect()
+    assert sorted(map(tuple, found)) == sorted((f"C{i}", f"E{i}") for i in range(400))
