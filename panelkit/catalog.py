@@ -25,6 +25,7 @@ from panelkit.operators import (
     emissions,
     inequality,
     labels,
+    names,
     order_stats,
     ranking,
     series,
@@ -680,3 +681,10 @@ def build_clean_emissions(spark: SparkSession, root: str) -> DataFrame:
 def reconciled_emissions(spark: SparkSession, root: str) -> DataFrame:
     """Per sub-national area and year: emissions adjusted to add up to the country's figure."""
     return emissions.reconciled_emissions(build_clean_emissions(spark, root))
+
+
+def codes_for_unnamed_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Per area name of the rows dropped for lack of a code: the codes of the areas with the most similar name."""
+    layers = _layers(spark, root)
+    unnamed = layers.quarantine().where("reason = 'null_code'")
+    return names.codes_for_names(unnamed, areas.area_dimension(layers.silver()), "entity")

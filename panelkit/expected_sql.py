@@ -696,3 +696,22 @@ SELECT region, b - 18 * c AS linear, c AS quadratic,
        CASE WHEN c <> 0 AND exp(9 - b / (2 * c)) BETWEEN low AND high THEN exp(9 - b / (2 * c)) END AS turning_point_gdp,
        c < 0 AS is_peak, areas, observations
 FROM solved"""
+
+CODES_FOR_UNNAMED_ROWS = f"""WITH rejected AS ({QUARANTINE_REJECTED_ROWS}),
+areas AS ({BUILD_AREA_DIMENSION}),
+unnamed AS (
+  SELECT trim(nfc_normalize(lower(entity)), {_BLANKS}) AS name, count(*) AS rows FROM rejected
+  WHERE reason = 'null_code' AND trim(entity, {_BLANKS}) <> '' GROUP BY 1),
+known AS (SELECT area_code, trim(nfc_normalize(lower(area_name)), {_BLANKS}) AS known FROM areas WHERE area_name <> ''),
+pairs AS (
+  SELECT name, area_code, 1 - levenshtein(name, known)::DOUBLE / greatest(length(name), length(known)) AS similarity
+  FROM unnamed, known WHERE levenshtein(name, known) * 5 <= greatest(length(name), length(known))),
+best AS (SELECT * FROM pairs QUALIFY similarity = max(similarity) OVER (PARTITION BY name)),
+found AS (SELECT name, max(similarity) AS similarity, list(area_code ORDER BY area_code) AS codes FROM best GROUP BY name)
+SELECT name, rows, similarity, coalesce(codes, []) AS proposed_codes FROM unnamed LEFT JOIN found USING (name)"""
+
+OVERDUE_FILES = """
+SELECT release_id, published_at, published_at + INTERVAL 24 HOUR AS due_at FROM releases r
+WHERE NOT EXISTS (SELECT 1 FROM release_files f WHERE f.release_id = r.release_id AND f.landed_at <= r.published_at + INTERVAL 24 HOUR)
+  AND r.published_at + INTERVAL 24 HOUR < (
+    SELECT max(t) FROM (SELECT published_at AS t FROM releases UNION ALL SELECT landed_at FROM release_files))"""

@@ -82,6 +82,7 @@ CASES = {
     "build_clean_emissions": ref.BUILD_CLEAN_EMISSIONS,
     "reconciled_emissions": ref.RECONCILED_EMISSIONS,
     "income_curve": ref.INCOME_CURVE,
+    "codes_for_unnamed_rows": ref.CODES_FOR_UNNAMED_ROWS,
 }
 
 ORDERED = {"available_years", "available_regions", "layer_preview"}
