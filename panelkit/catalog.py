@@ -29,6 +29,7 @@ from panelkit.operators import (
     order_stats,
     ranking,
     series,
+    sketches,
     versions,
 )
 from panelkit.plans import jobs, reports
@@ -688,3 +689,9 @@ def codes_for_unnamed_rows(spark: SparkSession, root: str) -> DataFrame:
     layers = _layers(spark, root)
     unnamed = layers.quarantine().where("reason = 'null_code'")
     return names.codes_for_names(unnamed, areas.area_dimension(layers.silver()), "entity")
+
+
+def stored_sketches(spark: SparkSession, root: str) -> DataFrame:
+    """Per region and span of years: rows, number of areas and median intensity, from one stored summary a year."""
+    stored = stash(sketches.summaries(backfilled_panel(spark, root)), "summaries")
+    return sketches.spans(stored)
