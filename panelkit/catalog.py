@@ -35,6 +35,7 @@ from panelkit.operators import (
 from panelkit.plans import jobs, reports
 from panelkit.plans.layers import LayerPaths, PanelLayers, write_bronze, write_gold, write_silver
 from panelkit.session import fresh_dir
+from panelkit.sources.editions import Editions
 from panelkit.sources.sinks import append_partitions, stash
 from panelkit.sources.tables import Landed, normalize_names, scan_optional, scan_parquet
 from panelkit.spec import CARBON_PANEL
@@ -359,9 +360,9 @@ CURRENT_COLUMNS = [
 def current_panel(spark: SparkSession, root: str) -> DataFrame:
     """Upsert every published version into a current table keyed by code and year (latest
     publication wins); returns the stored table."""
-    path = fresh_dir(spark, "current")
-    jobs.upsert_current(spark, _published_silver(spark, root), path)
-    return scan_parquet(spark, path).select(*CURRENT_COLUMNS)
+    table = Editions(spark, fresh_dir(spark, "current"))
+    jobs.upsert_current(table, _published_silver(spark, root))
+    return table.read().select(*CURRENT_COLUMNS)
 
 
 def _current_labelled(spark: SparkSession, root: str) -> DataFrame:
@@ -600,14 +601,13 @@ def region_means_by_vintage(spark: SparkSession, root: str) -> DataFrame:
 
 def withdraw_release(spark: SparkSession, root: str) -> DataFrame:
     """Take the latest release out of stored silver and the current panel; returns the panel."""
-    old, new = LayerPaths(fresh_dir(spark, "layers")), LayerPaths(fresh_dir(spark, "layers"))
+    silver, current = (Editions(spark, fresh_dir(spark, name)) for name in ("silver", "current"))
     layers = _layers(spark, root)
-    write_silver(layers.silver_with_release(), old.silver)
-    published = scan_parquet(spark, old.silver).where(F.col("published_at").isNotNull())
-    jobs.upsert_current(spark, published, old.current)
+    silver.replace(layers.silver_with_release())
+    jobs.upsert_current(current, silver.read().where(F.col("published_at").isNotNull()))
     latest = layers.landed.releases.agg(F.max(F.struct("published_at", "release_id")).alias("r")).first()["r"]
-    jobs.withdraw_release(spark, latest["release_id"], old, new)
-    return scan_parquet(spark, new.current).select(*CURRENT_COLUMNS)
+    jobs.withdraw_release(latest["release_id"], silver, current)
+    return current.read().select(*CURRENT_COLUMNS)
 
 
 def _current_rows(spark: SparkSession, root: str) -> DataFrame:

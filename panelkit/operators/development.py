@@ -154,15 +154,21 @@ def development_paths(
     spread = points.agg(*(F.stddev_pop(name).alias(name) for name in measures)).first()
     if spread[0] is None:
         return points.withColumn("cluster", F.lit(None).cast("int"))
-    scaled = points.select("*", *((F.col(name) / (spread[name] or 1.0)).alias(f"{name}_scaled") for name in measures))
+    # The last digits of a deviation depend on the order of summation; without them a rerun scales alike.
+    scales = {name: float(f"{spread[name] or 1.0:.9g}") for name in measures}
     axes = [f"{name}_scaled" for name in measures]
+
+    def scaled(rows: DataFrame) -> DataFrame:
+        return rows.select("*", *((F.col(name) / scales[name]).alias(f"{name}_scaled") for name in measures))
+
     vectors = VectorAssembler(inputCols=axes, outputCol="features")
     tasks = int(current.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    distinct = scaled.groupBy(*axes).agg(F.count("*").alias("weight")).repartition(tasks, *axes).sortWithinPartitions(*axes)
+    weighted = points.groupBy(*measures).agg(F.count("*").alias("weight"))
+    distinct = scaled(weighted.repartition(tasks, *measures).sortWithinPartitions(*measures))
     means = KMeans(k=clusters, initMode="random", seed=1, maxIter=200, tol=1e-6, weightCol="weight")
     model = means.fit(vectors.transform(distinct))
     by_wealth = sorted(range(len(model.clusterCenters())), key=lambda i: tuple(model.clusterCenters()[i]))
     numbers = F.array(*(F.lit(by_wealth.index(i) + 1) for i in range(len(by_wealth))))
-    return model.transform(vectors.transform(scaled)).select(
+    return model.transform(vectors.transform(scaled(points))).select(
         panel.key, *measures, F.get(numbers, F.col("prediction")).alias("cluster")
     )

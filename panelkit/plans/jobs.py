@@ -37,7 +37,8 @@ from panelkit.plans.layers import (
     write_gold_tables,
     write_silver,
 )
-from panelkit.sources.sinks import append_partitions, stash, write_partitions
+from panelkit.sources.editions import Editions
+from panelkit.sources.sinks import append_partitions, stash
 from panelkit.sources.tables import Landed, scan_optional, scan_parquet
 from panelkit.spec import CARBON_PANEL, CARBON_RULES, SILVER_COLUMNS, CleaningRules, Panel
 
@@ -253,50 +254,42 @@ def write_file_status(landed: Landed, status_path: str, quarantine_path: str, ru
     return WriteReport(status_path, obs.get)
 
 
-def upsert_current(spark: SparkSession, rows: DataFrame, path: str, panel: Panel = CARBON_PANEL) -> WriteReport:
+def upsert_current(table: Editions, rows: DataFrame, panel: Panel = CARBON_PANEL) -> None:
     """Merge the versions in ``rows`` into the stored current table, keyed by ``(key, period)``.
 
     ``rows`` are silver rows with release precedence columns. They are first reduced to their own
     latest version per cell; the stored years they touch (a list bounded by the year range) are
-    merged with them, keeping the version of highest precedence, and only those year partitions
-    are replaced. Merging the same rows again leaves the table unchanged.
+    merged with them, keeping the version of highest precedence, and only those years are replaced.
+    Merging the same rows again leaves the table unchanged.
     """
-    carry = [panel.label, *panel.measure_names, panel.group, "file_id", "line_number"]
-    incoming = stash(latest_versions(rows, panel, carry), "incoming")
-    existing = scan_optional(spark, path)
-    if existing is not None:
-        years = [r[0] for r in incoming.select(panel.period).distinct().collect()]
-        touched = existing.where(F.col(panel.period).isin(years))
-        incoming = stash(upsert_latest(touched, incoming, panel), "current_merge")
-    columns = [c for c in incoming.columns if c != panel.period] + [panel.period]
-    observed, obs = observe_rows(incoming.select(*columns), "current")
-    write_partitions(observed, path, panel.period)
-    return WriteReport(path, obs.get)
-
-
-def withdraw_release(
-    spark: SparkSession, release_id: int, old: LayerPaths, new: LayerPaths, panel: Panel = CARBON_PANEL
-) -> None:
-    """Write silver and the current panel anew without one release.
+    incoming = stash(latest_versions(rows, panel, _carried(panel)), "incoming")
+    years = table.partition_values(incoming)
+    existing = table.read(values=years)
+    table.replace(incoming if existing is None else upsert_latest(existing, incoming, panel))
+
+
+def _carried(panel: Panel) -> list[str]:
+    return [panel.label, *panel.measure_names, panel.group, "file_id", "line_number"]
 
-    Stored silver needs the release precedence columns. Only cells that the release had supplied are
-    looked up again among the remaining rows. The old tables stay untouched, so the job can stop at
-    any point and start again; switch readers to ``new`` once it has returned.
-    """
 
-    def write(table: DataFrame, path: str) -> DataFrame:
-        table.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(panel.period).parquet(path)
-        return spark.read.schema(table.schema).parquet(path)
-
-    silver = scan_parquet(spark, old.silver)
-    remaining = write(silver.where(~F.col("release_id").eqNullSafe(F.lit(release_id))), new.silver)
-    current = scan_parquet(spark, old.current)
-    supplied = current.where(F.col("release_id") == release_id).select(panel.key, panel.period)
-    candidates = remaining.where(F.col("published_at").isNotNull()).join(supplied, [panel.key, panel.period], "left_semi")
-    carry = [panel.label, *panel.measure_names, panel.group, "file_id", "line_number"]
-    restored = latest_versions(candidates, panel, carry)
-    result = current.where(F.col("release_id") != release_id).unionByName(restored)
-    write(result.hint("rebalance", panel.period), new.current)
+def withdraw_release(release_id: int, silver: Editions, current: Editions, panel: Panel = CARBON_PANEL) -> None:
+    """Take one release out of stored silver and the current panel.
+
+    Stored silver needs the release precedence columns. Only years with rows of the release are written anew,
+    and only cells that it had supplied are looked up again among the remaining rows. Each table changes all
+    at once, so the job can stop at any point and start again.
+    """
+    is_gone = F.col("release_id").eqNullSafe(F.lit(release_id))
+    years = silver.partition_values(silver.read().where(is_gone))
+    if years:
+        silver.replace(silver.read(values=years).where(~is_gone), years)
+    supplied = current.read().where(is_gone).select(panel.key, panel.period)
+    years = current.partition_values(supplied)
+    if not years:
+        return
+    published = silver.read(values=years).where(F.col("published_at").isNotNull())
+    restored = latest_versions(published.join(supplied, [panel.key, panel.period], "left_semi"), panel, _carried(panel))
+    current.replace(current.read(values=years).where(~is_gone).unionByName(restored), years)
 
 
 __all__ = [

@@ -5,7 +5,8 @@ and release tables anew, so files registered while a stream runs are known to th
 
 A batch writes what it adds into a folder of its own, ``batch_id=N``. When a batch is repeated after
 a stop it replaces just that folder, so nothing is lost or counted twice, whichever step the stop
-hit. Readers combine the batches: sums add up, and of versions the latest publication wins.
+hit. Readers combine the batches: their rows and sums add up. The current panel is one table, merged anew
+with each batch.
 """
 
 from __future__ import annotations
@@ -20,7 +21,8 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from panelkit.operators.aggregates import group_means_from_cube, lookup_from_cube, panel_cube
 from panelkit.operators.cleaning import accepted_files, classify_landed, quarantined_rows, silver_rows
-from panelkit.operators.versions import latest_versions
+from panelkit.plans.jobs import upsert_current
+from panelkit.sources.editions import Editions
 from panelkit.sources.sinks import stash, write_partitions
 from panelkit.sources.tables import Landed
 from panelkit.spec import CARBON_PANEL, CARBON_RULES, RAW_COLUMNS, CleaningRules, Panel
@@ -85,15 +87,16 @@ def start_silver_ingest(
 def start_current_panel(
     stream: DataFrame,
     open_tables: OpenTables,
-    versions_path: str,
+    table: Editions,
     checkpoint: str,
     available_now: bool = False,
     rules: CleaningRules = CARBON_RULES,
     panel: Panel = CARBON_PANEL,
 ) -> StreamingQuery:
-    """Keep each batch's latest version per code and year; :func:`current_panel_from` combines them.
+    """Merge each batch into the stored current panel, of which only the years it touches are written anew.
 
-    Versions are compared by publication, so a late-landing older release never wins.
+    Versions are compared by publication, so a late-landing older release never wins, and a repeated
+    batch changes nothing.
     """
 
     def store(batch: DataFrame, batch_id: int) -> None:
@@ -101,21 +104,11 @@ def start_current_panel(
         releases = landed.releases.select("release_id", "published_at")
         files = accepted_files(landed.release_files, rules).join(releases, "release_id")
         classified = classify_landed(batch, files.select("file_id", "release_id", "published_at"), rules, panel)
-        rows = silver_rows(classified, rules, panel, extra=["release_id", "published_at"])
-        _write_batch(latest_versions(rows, panel, _carried(panel)), versions_path, batch_id)
+        upsert_current(table, silver_rows(classified, rules, panel, extra=["release_id", "published_at"]), panel)
 
     return _start(stream, store, checkpoint, available_now)
 
 
-def _carried(panel: Panel) -> list[str]:
-    return [panel.label, *panel.measure_names, panel.group, "file_id", "line_number"]
-
-
-def current_panel_from(versions: DataFrame, panel: Panel = CARBON_PANEL) -> DataFrame:
-    """The latest version per code and year over the stored versions of all batches."""
-    return latest_versions(versions, panel, _carried(panel))
-
-
 @dataclass
 class RegionMeansTables:
     """Tables of the streaming region means: cube rows by batch, and the gold table."""

@@ -59,6 +59,16 @@ def test_paths_are_grouped_around_their_means(spark, medium):
     assert sorted(catalog.development_path_clusters(spark, medium).collect()) == rows
 
 
+def test_paths_do_not_depend_on_partitions(spark):
+    # Made-up changes without clear groups, so that another start would end elsewhere.
+    ends = ["exp(1.3 * rand(5)) AS carbon_intensity", "exp(2 * rand(6)) AS gdp_per_capita"]
+    cells = spark.range(800).selectExpr("concat('A', id) AS iso_code", "2023 AS year", *ends)
+    starts = cells.selectExpr("iso_code", "1990 AS year", "1.0D AS carbon_intensity", "1.0D AS gdp_per_capita")
+    rows = spark.createDataFrame(cells.union(starts).collect(), CELLS)
+    groups = [sorted(development_paths(rows.repartition(n), 1990, 2023, 4).collect()) for n in (1, 3, 7)]
+    assert groups[0] == groups[1] == groups[2]
+
+
 def test_few_different_paths_get_a_cluster_each(spark):
     def cells(code, growth):
         return [(code, 1990, 1.0, 1.0), (code, 2023, 1.0, growth)]

@@ -10,7 +10,7 @@ import pytest
 from panelkit.operators import change, emissions, versions
 from panelkit.operators.order_stats import rows_before
 from panelkit.plans import jobs
-from panelkit.plans.layers import LayerPaths, write_silver
+from panelkit.sources.editions import Editions
 
 GOLD = "country string, iso_code string, region string, year int, avg_carbon_intensity double, avg_gdp_per_capita double"
 VERSIONS = (
@@ -94,23 +94,42 @@ def test_revisions_and_release_changes(delivered):
 
 
 def test_withdrawn_release_gives_way_to_earlier_versions(spark, delivered, tmp_path):
-    old, new = LayerPaths(str(tmp_path / "old")), LayerPaths(str(tmp_path / "new"))
-    write_silver(delivered, old.silver)
-    jobs.upsert_current(spark, spark.read.parquet(old.silver), old.current)
-
-    def current(paths):
-        rows = spark.read.parquet(paths.current).collect()
-        return {r["iso_code"]: (r["release_id"], r["carbon_intensity"]) for r in rows}
-
-    before = current(old)
-    assert before == {"AAA": (3, 0.4), "BBB": (3, 0.1), "CCC": (3, 0.7)}
-    for _ in range(2):  # a rerun gives the same tables
-        jobs.withdraw_release(spark, 3, old, new)
-        assert current(new) == {"AAA": (2, 0.4), "BBB": (2, 0.0)}
-        assert spark.read.parquet(new.silver).where("release_id = 3").isEmpty()
-    assert current(old) == before
-    jobs.withdraw_release(spark, 77, old, new)
-    assert current(new) == before
+    silver, panel = (Editions(spark, str(tmp_path / name)) for name in ("silver", "current"))
+    silver.replace(delivered)
+    jobs.upsert_current(panel, silver.read())
+
+    def current(table):
+        return {r["iso_code"]: (r["release_id"], r["carbon_intensity"]) for r in table.collect()}
+
+    before = panel.read()
+    assert current(before) == {"AAA": (3, 0.4), "BBB": (3, 0.1), "CCC": (3, 0.7)}
+    for release in (3, 3, 77):  # a rerun, and a release without rows, change nothing
+        jobs.withdraw_release(release, silver, panel)
+        assert current(panel.read()) == {"AAA": (2, 0.4), "BBB": (2, 0.0)}
+        assert silver.read().where("release_id = 3").isEmpty()
+    assert current(before) == {"AAA": (3, 0.4), "BBB": (3, 0.1), "CCC": (3, 0.7)}  # whoever had opened it
+
+
+def test_withdrawal_leaves_other_years_and_survives_a_stop(spark, delivered, tmp_path, monkeypatch):
+    silver, panel = (Editions(spark, str(tmp_path / name)) for name in ("silver", "current"))
+    silver.replace(delivered.where("release_id < 3"))
+    jobs.upsert_current(panel, silver.read())
+    before = silver.state()["folders"], panel.state()["folders"]
+
+    def stop(*_):
+        raise InterruptedError("stopped")
+
+    monkeypatch.setattr(panel, "switch", stop)  # silver is done; the panel's files are written, but not in effect
+    with pytest.raises(InterruptedError):
+        jobs.withdraw_release(2, silver, panel)
+    monkeypatch.undo()
+    assert {(r["iso_code"], r["release_id"]) for r in panel.read().collect()} == {("AAA", 2), ("BBB", 2)}
+    jobs.withdraw_release(2, silver, panel)
+    assert [(r["iso_code"], r["release_id"]) for r in panel.read().collect()] == [("AAA", 1)]
+    assert set(before[0]) == {"2000", "2001"} and set(silver.state()["folders"]) == {"2000"}
+    after = silver.state()["folders"], panel.state()["folders"]
+    jobs.upsert_current(panel, delivered.where("year = 2002"))  # another year keeps its files
+    assert panel.state()["folders"]["2000"] == after[1]["2000"] != before[1]["2000"]
 
 
 def test_emissions_effects_add_up(spark):

@@ -11,6 +11,7 @@ from panelkit import catalog
 from panelkit.plans import jobs
 from panelkit.plans.layers import LayerPaths, PanelLayers, write_bronze
 from panelkit.session import fresh_dir
+from panelkit.sources.editions import Editions
 from panelkit.sources.tables import Landed, scan_optional, scan_parquet
 from tests.conftest import assert_same_rows, spark_rows
 
@@ -101,14 +102,14 @@ def test_rewrite_leaves_other_years(spark, small):
 def test_current_upsert_is_idempotent_and_order_free(spark, small):
     landed = Landed.load(spark, small)
     rows = PanelLayers(landed).silver_with_release().where(F.col("published_at").isNotNull())
-    path = fresh_dir(spark, "current")
+    table = Editions(spark, fresh_dir(spark, "current"))
     # Newer files first, then older ones: a late older release must not win.
     cutoff = catalog.landing_cutoff(spark, small)
-    jobs.upsert_current(spark, rows.where(F.col("landed_at") > F.lit(cutoff)), path)
-    jobs.upsert_current(spark, rows.where(F.col("landed_at") <= F.lit(cutoff)), path)
-    once = spark_rows(scan_parquet(spark, path).select(*catalog.CURRENT_COLUMNS))
-    jobs.upsert_current(spark, rows, path)
-    again = spark_rows(scan_parquet(spark, path).select(*catalog.CURRENT_COLUMNS))
+    jobs.upsert_current(table, rows.where(F.col("landed_at") > F.lit(cutoff)))
+    jobs.upsert_current(table, rows.where(F.col("landed_at") <= F.lit(cutoff)))
+    once = spark_rows(table.read().select(*catalog.CURRENT_COLUMNS))
+    jobs.upsert_current(table, rows)
+    again = spark_rows(table.read().select(*catalog.CURRENT_COLUMNS))
     assert_same_rows(again, once)
     assert_same_rows(once, spark_rows(catalog.current_panel(spark, small)))
 
