@@ -31,6 +31,7 @@ from panelkit.operators import (
     series,
     sketches,
     versions,
+    warping,
 )
 from panelkit.plans import jobs, reports
 from panelkit.plans.layers import LayerPaths, PanelLayers, write_bronze, write_gold, write_silver
@@ -695,3 +696,8 @@ def stored_sketches(spark: SparkSession, root: str) -> DataFrame:
     """Per region and span of years: rows, number of areas and median intensity, from one stored summary a year."""
     stored = stash(sketches.summaries(backfilled_panel(spark, root)), "summaries")
     return sketches.spans(stored)
+
+
+def similar_paths(spark: SparkSession, root: str) -> DataFrame:
+    """Per area: the five areas whose wealth and intensity developed most alike, at whatever pace."""
+    return warping.similar_paths(gap_filled_panel(spark, root), AREA_CODE)
