@@ -8,21 +8,21 @@ from pyspark.sql import functions as F
 from panelkit.llm.storage import WorkFolder
 
 
-def _with_least(links: DataFrame) -> DataFrame:
+def _with_least(links: DataFrame, work: WorkFolder) -> DataFrame:
     """Give every link (node, other) the least ``other`` of its node.
 
-    The least value is an aggregate that combines before the shuffle, and the join back has one
-    row per node on its right side, so the links of a hub can be spread over several tasks.
+    The least value is an aggregate that combines before the shuffle. It is stored, so that the join back
+    is one of plain shuffles, in which Spark can spread the links of a hub over several tasks.
     """
-    least = links.groupBy("node").agg(F.min("other").alias("least"))
+    least = work.keep(links.groupBy("node").agg(F.min("other").alias("least")))
     return links.join(least, "node")
 
 
-def _large_star(links: DataFrame) -> DataFrame:
+def _large_star(links: DataFrame, work: WorkFolder) -> DataFrame:
     """Hang each node's larger neighbours on the least node of its neighbourhood."""
     both = links.union(links.select(F.col("other"), F.col("node"))).toDF("node", "other")
     return (
-        _with_least(both)
+        _with_least(both, work)
         .where(F.col("other") > F.col("node"))
         .select(
             F.col("other").alias("node"), F.least("least", "node").alias("other")
@@ -31,9 +31,9 @@ def _large_star(links: DataFrame) -> DataFrame:
     )
 
 
-def _small_star(links: DataFrame) -> DataFrame:
+def _small_star(links: DataFrame, work: WorkFolder) -> DataFrame:
     """Hang each node and its smaller neighbours on the least of them (links point downwards)."""
-    near = _with_least(links)
+    near = _with_least(links, work)
     smaller = near.where(F.col("other") > F.col("least")).select("other", "least")
     own = near.select("node", "least")
     return own.union(smaller).toDF("node", "other").distinct()
@@ -61,7 +61,7 @@ def connected_components(links: DataFrame, work: WorkFolder) -> DataFrame:
         if state == before or state[0] == 0:
             break
         before = state
-        following = work.keep(_small_star(_large_star(current)))
+        following = work.keep(_small_star(work.keep(_large_star(current, work)), work))
         work.drop(current)
         current = following
     roots = current.toDF("node", "root")

@@ -22,6 +22,7 @@ Q = 12
 EDIT_SHARE = 0.05
 BLOCK_BYTES = 16_000_000  # benchmark text searched for in one pass over the documents
 FILTER_BITS = 22
+PLACES_AT_ONCE = 1 << 21
 _UNUSED = bytes(c for c in range(128) if not chr(c).isalnum())
 _KEPT = np.array([c >= 128 or chr(c).isalnum() for c in range(256)])
 _MIX = (np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F))
@@ -89,53 +90,104 @@ def align(passage: bytes, region: bytes, first: int, last: int, budget: int) ->
     return edits, start, int(at[lane]) + len(passage)
 
 
+def _summed(places: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Different places in order, with the sum of their weights."""
+    order = np.argsort(places, kind="stable")
+    places, weights = places[order], weights[order]
+    starts = np.flatnonzero(np.diff(places, prepend=-1))
+    return places[starts], np.add.reduceat(weights, starts) if len(starts) else weights
+
+
 @dataclass
 class PassageIndex:
-    """Pieces of a bounded block of benchmark items, sorted by key."""
+    """Pieces of a bounded block of benchmark items, sorted by key.
+
+    Pieces that repeat from one place to the next, as in a row of equal letters, are held as one run.
+    ``short`` maps passages below the length of a piece to the ids of their items.
+    """
 
     ids: list[int]
     passages: list[bytes]
+    short: dict[bytes, list[int]] = field(default_factory=dict)
     keys: np.ndarray = field(init=False)
     items: np.ndarray = field(init=False)
     offsets: np.ndarray = field(init=False)
+    lengths: np.ndarray = field(init=False)
     seen: np.ndarray = field(init=False)
     least_needed: int = field(init=False)
 
     def __post_init__(self):
         keys = [piece_keys(p) for p in self.passages]
-        self.keys = np.concatenate([*keys, np.empty(0, dtype=np.uint64)])
-        self.items = np.repeat(np.arange(len(keys), dtype=np.int64), [len(k) for k in keys])
-        self.offsets = np.concatenate([*(np.arange(len(k)) for k in keys), np.empty(0, dtype=np.int64)])
-        order = np.argsort(self.keys, kind="stable")
-        self.keys, self.items, self.offsets = self.keys[order], self.items[order], self.offsets[order]
+        items = np.repeat(np.arange(len(keys), dtype=np.int64), [len(k) for k in keys])
+        offsets = np.concatenate([*(np.arange(len(k)) for k in keys), np.empty(0, dtype=np.int64)])
+        keys = np.concatenate([*keys, np.empty(0, dtype=np.uint64)])
+        starts = self._run_starts(keys, offsets, items)
+        runs = keys[starts], items[starts], offsets[starts], np.diff(starts, append=len(keys))
+        order = np.argsort(runs[0], kind="stable")
+        self.keys, self.items, self.offsets, self.lengths = (values[order] for values in runs)
         self.seen = np.zeros(1 << FILTER_BITS, dtype=bool)
         self.seen[_filter_slots(self.keys)] = True
         self.least_needed = min(map(_pieces_needed, map(len, self.passages)), default=1)
 
+    @staticmethod
+    def _run_starts(keys: np.ndarray, places: np.ndarray, items: np.ndarray | None = None) -> np.ndarray:
+        """Where a piece differs from the one a place before it."""
+        new = np.ones(len(keys), dtype=bool)
+        new[1:] = (keys[1:] != keys[:-1]) | (places[1:] != places[:-1] + 1)
+        if items is not None:
+            new[1:] |= items[1:] != items[:-1]
+        return np.flatnonzero(new)
+
+    def _diagonals(self, keys: np.ndarray, places: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Items and diagonals with shared pieces in order, and the number of pieces on each.
+
+        A run of r places and one of s places share pieces on r + s - 1 diagonals, first more and more, then
+        fewer. That takes far less than listing all pairs, and is summed up in portions of bounded size.
+        """
+        starts = self._run_starts(keys, places)
+        runs, at, sizes = keys[starts], places[starts], np.diff(starts, append=len(keys))
+        low = np.searchsorted(self.keys, runs, "left")
+        counts = np.searchsorted(self.keys, runs, "right") - low
+        shift = int(self.offsets.max() + self.lengths.max())
+        span = int(places[-1]) + 2 + shift
+        lengths = np.concatenate([[0], np.cumsum(self.lengths)])
+        work = np.cumsum(counts * sizes + lengths[low + counts] - lengths[low])
+        found = (np.empty(0, dtype=np.int64),) * 2
+        begin = 0
+        while begin < len(runs):
+            done = work[begin - 1] if begin else 0
+            end = max(begin + 1, int(np.searchsorted(work, done + PLACES_AT_ONCE, "right")))
+            part = slice(begin, end)
+            many = counts[part]
+            which = np.repeat(low[part] - np.cumsum(many) + many, many) + np.arange(many.sum())
+            r, s = np.repeat(sizes[part], many), self.lengths[which]
+            first = np.repeat(at[part], many) - self.offsets[which] - s + 1
+            wide = r + s - 1
+            step = np.arange(wide.sum()) - np.repeat(np.cumsum(wide) - wide, wide)
+            r, s, wide_each = (np.repeat(values, wide) for values in (r, s, wide))
+            weights = np.minimum(np.minimum(step + 1, wide_each - step), np.minimum(r, s))
+            codes = np.repeat(self.items[which] * span + first + shift, wide) + step
+            summed = _summed(codes, weights)
+            found = _summed(*(np.concatenate(pair) for pair in zip(found, summed))) if begin else summed
+            begin = end
+        return found[0] // span, found[0] % span - shift, found[1]
+
     def _bands(self, keys: np.ndarray) -> Iterator[tuple[int, int]]:
         """Items and diagonals where enough pieces are shared."""
         places = np.flatnonzero(self.seen[_filter_slots(keys)])
-        if len(places) < self.least_needed:
-            return
-        low = np.searchsorted(self.keys, keys[places], "left")
-        counts = np.searchsorted(self.keys, keys[places], "right") - low
-        places, low, counts = places[counts > 0], low[counts > 0], counts[counts > 0]
-        if not len(places):
+        if not len(self.keys) or len(places) < self.least_needed:
             return
-        which = np.repeat(low, counts) + np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
-        items = self.items[which]
-        diagonals = np.repeat(places, counts) - self.offsets[which]
-        order = np.lexsort((diagonals, items))
-        items, diagonals = items[order], diagonals[order]
+        items, diagonals, pieces = self._diagonals(keys[places], places)
         edges = np.flatnonzero(np.diff(items, prepend=-1, append=-1))
         for a, b in zip(edges[:-1], edges[1:]):
             item, own = int(items[a]), diagonals[a:b]
+            total = np.concatenate([[0], np.cumsum(pieces[a:b])])
             budget = edit_budget(len(self.passages[item]))
             needed = _pieces_needed(len(self.passages[item]))
-            if b - a < needed:
+            if total[-1] < needed:
                 continue
             # Every diagonal opens a band as wide as the budget; overlapping full bands are one region.
-            full = np.searchsorted(own, own + budget, "right") - np.arange(len(own)) >= needed
+            full = total[np.searchsorted(own, own + budget, "right")] - total[:-1] >= needed
             last = None
             for diagonal in own[full].tolist():
                 if last is None or diagonal > last + budget:
@@ -145,6 +197,8 @@ class PassageIndex:
     def find(self, text: str | None) -> list[tuple[int, int, int, int]]:
         """Occurrences as (item id, start, end, edits), with places in characters of the text."""
         data = squeezed(text)
+        if data in self.short:
+            return sorted((item, 0, len(text), 0) for item in self.short[data])
         found = []
         for item, diagonal in self._bands(piece_keys(data)):
             passage = self.passages[item]
@@ -167,23 +221,26 @@ class PassageIndex:
 
 def _blocks(benchmark: DataFrame, id_col: str, text_col: str) -> Iterator[PassageIndex]:
     """Indexes over the benchmark's items, each over a bounded amount of text."""
-    ids, passages, size = [], [], 0
+    ids, passages, short, size = [], [], {}, 0
     for row in benchmark.select(id_col, text_col).toLocalIterator():
         passage = squeezed(row[1])
-        if row[0] is None or len(passage) < Q:
+        if row[0] is None or not passage:
             continue
-        ids.append(row[0])
-        passages.append(passage)
+        if len(passage) < Q:
+            short.setdefault(passage, []).append(row[0])
+        else:
+            ids.append(row[0])
+            passages.append(passage)
         size += len(passage)
         if size >= BLOCK_BYTES:
-            yield PassageIndex(ids, passages)
-            ids, passages, size = [], [], 0
-    if ids:
-        yield PassageIndex(ids, passages)
+            yield PassageIndex(ids, passages, short)
+            ids, passages, short, size = [], [], {}, 0
+    if size:
+        yield PassageIndex(ids, passages, short)
 
 
 def _search(index: PassageIndex, docs: DataFrame, text: Column) -> Column:
-    sent = docs.sparkSession.sparkContext.broadcast((index.ids, index.passages))
+    sent = docs.sparkSession.sparkContext.broadcast((index.ids, index.passages, index.short))
 
     @F.pandas_udf(HITS)
     def hits(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
@@ -202,8 +259,8 @@ def find_passages(
     """One row per occurrence: document id, ``item_id``, ``start``, ``end`` (characters), ``edits``.
 
     Allows edits in up to 5 % of a passage's letters and digits, counted in UTF-8 bytes. Items with
-    fewer than 12 letters and digits, null ones included, are too common to mean anything and are not
-    searched for. Null and empty texts hold no passage. Items with equal text are each reported.
+    fewer than 12 letters and digits occur all over ordinary texts; they are found where they are the whole
+    document. Items without any, or without an id, are left out. Null and empty texts hold no passage. Items with equal text are each reported.
 
     The benchmark is searched for in blocks of bounded size, one pass over the documents each.
     """

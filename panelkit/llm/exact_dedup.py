@@ -1,25 +1,24 @@
 """Exact duplicates of whole texts, with a Bloom filter that keeps unique texts out of the shuffle.
 
-The first pass marks which positions of the filter more than one row touches. The second pass
-checks each row against those positions: a row with a position of its own has no copy and passes
-straight through, and only the rest is grouped. The filter has a fixed size. When it fills up, more
-rows without a copy get grouped as well; the result stays the same.
+The first pass fills Bloom filters where the rows are and combines them into one of hashes seen more than
+once. The second pass checks each row against it: a row that is not in it has no copy and passes
+straight through, and only the rest is grouped. The filter grows with the number of rows. Beyond its
+largest size more rows without a copy get grouped as well; the result stays the same.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 
-import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType
 
+from panelkit.llm.seen_filters import SeenFilters, all_set, filter_bits
 from panelkit.llm.storage import WorkFolder
 
-FILTER_BITS = 1 << 27  # 16 MB on each executor
-HASHES = 2
+FILTER_BITS = 1 << 31  # the largest filter: 256 MB for about 270 million rows
 
 
 def normalized(text: Column) -> Column:
@@ -32,44 +31,32 @@ def text_hash(text: Column) -> Column:
     return F.sha2(normalized(text), 256)
 
 
-def _positions(key: Column, filter_bits: int) -> list[Column]:
-    return [F.pmod(F.xxhash64(key, F.lit(i)), F.lit(filter_bits)) for i in range(HASHES)]
-
-
-def repeated_key_test(keys: DataFrame, filter_bits: int = FILTER_BITS):
+def repeated_key_test(keys: DataFrame, most_bits: int = FILTER_BITS):
     """First pass over a one-column table: a function that tells which keys may occur twice.
 
-    The returned function takes the key column and gives a boolean column. It is false only for
-    keys that occur once. The filter reaches the driver and the executors as a bitmap of
-    ``filter_bits`` bits, whatever the size of the table.
+    Keys are digests in hex. The returned function takes the key column and gives a boolean column, which is
+    false only for keys that occur once. The filter behind it grows with the table up to ``most_bits``.
     """
-    touched = keys.select(F.explode(F.array(*_positions(keys[0], filter_bits))).alias("position"))
-    shared = touched.groupBy("position").count().where("count > 1")
-    words = shared.groupBy(F.shiftright("position", 5).alias("word")).agg(
-        F.bit_or(F.expr("shiftleft(1L, cast(position & 31 AS int))")).alias("bits")
-    )
-    found = words.toPandas()
-    bitmap = np.zeros(filter_bits // 32 + 1, dtype=np.uint32)
-    bitmap[found["word"].to_numpy(dtype=np.int64)] = found["bits"].to_numpy(dtype=np.int64)
-    sent = keys.sparkSession.sparkContext.broadcast(bitmap)
+
+    def start(key: Column) -> Column:
+        return F.unhex(F.substring(key, 1, 32))
+
+    filters = SeenFilters(filter_bits(keys.count(), most_bits), 1, 0)
+    again = keys.sparkSession.sparkContext.broadcast(filters.of_repeats(keys.select(F.array(start(keys[0])))))
 
     @F.pandas_udf(BooleanType())
-    def all_shared(batches: Iterator[tuple[pd.Series, ...]]) -> Iterator[pd.Series]:
-        for columns in batches:
-            result = np.ones(len(columns[0]), dtype=bool)
-            for column in columns:
-                at = column.to_numpy(dtype=np.int64)
-                result &= (sent.value[at >> 5] >> (at & 31).astype(np.uint32)) & 1 == 1
-            yield pd.Series(result)
+    def may_repeat(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        for batch in batches:
+            yield pd.Series(all_set(again.value, filters.places(list(batch))[1]))
 
-    return lambda key: all_shared(*_positions(key, filter_bits))
+    return lambda key: may_repeat(start(key))
 
 
 def exact_duplicates(
     docs: DataFrame,
     id_col: str = "doc_id",
     text_col: str = "text",
-    filter_bits: int = FILTER_BITS,
+    most_bits: int = FILTER_BITS,
 ) -> DataFrame:
     """One row per document: id, ``keep_id``, ``group_size``, ``kept`` and ``text_sha256``.
 
@@ -85,7 +72,7 @@ def exact_duplicates(
             F.monotonically_increasing_id().alias("row"),
         )
     )
-    may_repeat = repeated_key_test(hashed.select("sha"), filter_bits)
+    may_repeat = repeated_key_test(hashed.select("sha"), most_bits)
     marked = hashed.withColumn("repeated", may_repeat(F.col("sha")))
     unique = marked.where(~F.col("repeated")).select(
         "id", F.col("id").alias("keep_id"), F.lit(1).cast("long").alias("group_size"), F.lit(True).alias("kept"), "sha"
@@ -108,7 +95,7 @@ def drop_copies(
     docs: DataFrame,
     id_col: str = "doc_id",
     text_col: str = "text",
-    filter_bits: int = FILTER_BITS,
+    most_bits: int = FILTER_BITS,
 ) -> DataFrame:
     """The documents with one row of each group of equal texts, columns unchanged.
 
@@ -118,7 +105,7 @@ def drop_copies(
     """
     work = WorkFolder(docs.sparkSession, "drop-copies")
     key = text_hash(F.col(text_col))
-    may_repeat = repeated_key_test(work.keep(docs.select(key.alias("sha"))), filter_bits)
+    may_repeat = repeated_key_test(work.keep(docs.select(key.alias("sha"))), most_bits)
     names = [f"c{i}" for i in range(len(docs.columns))]
     marked = docs.toDF(*names)
     text, doc_id = names[docs.columns.index(text_col)], names[docs.columns.index(id_col)]

@@ -14,26 +14,20 @@ import hashlib
 import math
 from collections.abc import Iterator
 from functools import reduce
-from itertools import groupby
-from operator import itemgetter
 
-import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, StructField, StructType
 
+from panelkit.llm.seen_filters import BITS_PER_KEY, SeenFilters, all_set, filter_bits
 from panelkit.llm.storage import WorkFolder
 
 MIN_CHARACTERS = 20
 MIN_DOCUMENTS = 3
 DIGEST_BYTES = 16
-BITS_PER_LINE = 8
-LEAST_BITS = 1 << 20
 MOST_BITS = 1 << 29  # 64 MB, held by every Python worker
-BLOCK_BYTES = 1 << 16
-HASHES = 2
 CLEANED = "text string, n_lines long, n_dropped long"
 
 
@@ -57,73 +51,6 @@ def line_keys(text: Column, min_characters: int) -> Column:
     return keys(text)
 
 
-class LineFilters:
-    """Which lines one share of the documents has seen at all, and which in more than one of them."""
-
-    def __init__(self, bits: int, parts: int, part: int):
-        self.bits, self.parts, self.part = bits, parts, part
-
-    def places(self, keys: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-        """Which keys belong to this part, and their places in the filters."""
-        numbers = np.frombuffer(b"".join(keys), dtype=np.uint64).reshape(-1, 2)
-        mine = np.flatnonzero(numbers[:, 1] % np.uint64(self.parts) == self.part)
-        first, second = numbers[mine, 0], numbers[mine, 1] // np.uint64(self.parts)
-        return mine, np.stack([(first + np.uint64(i) * second) % np.uint64(self.bits) for i in range(HASHES)])
-
-    def fill(self, batches: Iterator[list[bytes]]) -> tuple[np.ndarray, np.ndarray]:
-        """Filters of once and twice seen lines; the keys of one document do not repeat."""
-        once, twice = (np.zeros(self.bits // 8, dtype=np.uint8) for _ in range(2))
-        for keys in batches:
-            places = self.places(keys)[1]
-            places = places[:, np.lexsort(places)]
-            again = _all_set(once, places)
-            again[1:] |= (places[:, 1:] == places[:, :-1]).all(axis=0)
-            for bits, touched in ((twice, places[:, again]), (once, places)):
-                np.bitwise_or.at(bits, touched >> np.uint64(3), _mask(touched))
-        return once, twice
-
-
-def _mask(places: np.ndarray) -> np.ndarray:
-    return np.left_shift(1, (places & np.uint64(7)).astype(np.uint8), dtype=np.uint8)
-
-
-def _all_set(bits: np.ndarray, places: np.ndarray) -> np.ndarray:
-    """Whether a filter holds all places of each column."""
-    return (bits[places >> np.uint64(3)] & _mask(places) != 0).all(axis=0)
-
-
-def _second_filter(keys: DataFrame, filters: LineFilters) -> np.ndarray:
-    """Fill filters over all documents and combine them; returns the one of lines seen again.
-
-    Filters travel in blocks. The tasks that combine them hold one block at a time, and only the
-    finished second filter reaches the driver.
-    """
-
-    def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        once, twice = filters.fill(batch.column(0).flatten().to_pylist() for batch in batches)
-        for at in range(0, len(once), BLOCK_BYTES):
-            block = once[at : at + BLOCK_BYTES]
-            if block.any():
-                again = twice[at : at + BLOCK_BYTES]
-                yield pa.RecordBatch.from_pydict({"at": [at], "once": [block.tobytes()], "twice": [again.tobytes()]})
-
-    def combine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = (row for batch in batches for row in batch.to_pylist())
-        for at, blocks in groupby(rows, key=itemgetter("at")):
-            once = twice = np.uint8(0)
-            for block in blocks:
-                more, again = (np.frombuffer(block[name], dtype=np.uint8) for name in ("once", "twice"))
-                once, twice = once | more, twice | again | (once & more)
-            yield pa.RecordBatch.from_pydict({"at": [at], "twice": [twice.tobytes()]})
-
-    filled = keys.mapInArrow(fill, "at long, once binary, twice binary")
-    combined = filled.repartition("at").sortWithinPartitions("at").mapInArrow(combine, "at long, twice binary")
-    whole = np.zeros(filters.bits // 8, dtype=np.uint8)
-    for row in combined.toLocalIterator():
-        whole[row["at"] : row["at"] + BLOCK_BYTES] = np.frombuffer(row["twice"], dtype=np.uint8)
-    return whole
-
-
 def suspected_repeats(keys: DataFrame, most_bits: int) -> Iterator[DataFrame]:
     """Rows (``id``, ``key``) of all lines that more than one document may have, in one table per part.
 
@@ -131,18 +58,17 @@ def suspected_repeats(keys: DataFrame, most_bits: int) -> Iterator[DataFrame]:
     leaves out lines of a single document. Each part reads the table once with filters of its own.
     """
     lines = keys.agg(F.sum(F.size("keys"))).first()[0] or 0
-    parts = max(1, math.ceil(lines * BITS_PER_LINE / most_bits))
-    bits = min(most_bits, max(LEAST_BITS, 1 << (lines * BITS_PER_LINE // parts).bit_length()))
+    parts = max(1, math.ceil(lines * BITS_PER_KEY / most_bits))
     for part in range(parts):
-        filters = LineFilters(bits, parts, part)
-        again = keys.sparkSession.sparkContext.broadcast(_second_filter(keys.select("keys"), filters))
+        filters = SeenFilters(filter_bits(lines // parts, most_bits), parts, part)
+        again = keys.sparkSession.sparkContext.broadcast(filters.of_repeats(keys.select("keys")))
 
         def repeats(batches: Iterator[pa.RecordBatch], filters=filters, again=again) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 ids, column = batch.columns
                 flat = column.flatten()
                 mine, places = filters.places(flat.to_pylist())
-                hits = pa.array(mine[_all_set(again.value, places)])
+                hits = pa.array(mine[all_set(again.value, places)])
                 yield pa.RecordBatch.from_arrays(
                     [ids.take(column.value_parent_indices().take(hits)), flat.take(hits)], names=["id", "key"]
                 )

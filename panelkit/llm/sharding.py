@@ -16,22 +16,39 @@ from pyspark.sql.window import Window
 from panelkit.llm.storage import WorkFolder
 
 BITS = 5  # 32 value ranges per column
-PREFIX_BYTES = 6
 
 
-def _as_number(df: DataFrame, name: str) -> Column:
-    """A number in the order of the column's values; text counts by its first bytes, null as -1."""
-    if isinstance(df.schema[name].dataType, NumericType):
-        value = F.col(name).cast("double")
-    else:
-        start = F.rpad(F.hex(F.substring(F.encode(F.col(name).cast("string"), "UTF-8"), 1, PREFIX_BYTES)), 2 * PREFIX_BYTES, "0")
-        value = F.conv(start, 16, 10).cast("double")
-    return F.coalesce(value, F.lit(-1.0))
+def _text_bounds(rows: DataFrame, name: str, ranges: int, work: WorkFolder) -> list[str]:
+    """Values that cut a text column into ranges of about equally many rows.
 
+    Whole values are compared, however long their common beginnings. Rows are counted per value, and a running
+    count over the sorted values tells which of them reach the next range; only these come back.
+    """
+    counts = rows.where(F.col(name).isNotNull()).groupBy(F.col(name).cast("string").alias("value")).agg(F.count("*").alias("n"))
+    ordered = counts.repartitionByRange("value").withColumn("part", F.spark_partition_id())
+    placed = work.keep(ordered)
+    before = placed.groupBy("part").agg(F.sum("n").alias("own")).select(
+        "part",
+        (F.sum("own").over(Window.orderBy("part")) - F.col("own")).alias("before"),
+        F.sum("own").over(Window.partitionBy()).alias("total"),
+    )
+    end = F.col("before") + F.sum("n").over(Window.partitionBy("part").orderBy("value"))
+    running = placed.join(F.broadcast(before), "part").withColumn("end", end)  # one row per sorted partition
+    reached = F.expr(f"end * {ranges} div total > (end - n) * {ranges} div total")
+    return [row["value"] for row in running.where(reached).select("value").collect()]
+
+
+def _number_bounds(rows: DataFrame, names: list[str], ranges: int) -> dict[str, list[float]]:
+    """The same for number columns, from approximate quantiles."""
+    cuts = [i / ranges for i in range(1, ranges)]
+    found = rows.agg(F.count("*"), *(F.percentile_approx(F.col(n).cast("double"), cuts, 1000).alias(n) for n in names)).first()
+    return {name: found[name] or [] for name in names}
 
-def _range_of(number: Column, bounds: list[float]) -> Column:
-    """How many of the bounds lie below the number."""
-    return F.size(F.filter(F.array(*map(F.lit, bounds)).cast("array<double>"), lambda bound: bound < number))
+
+def _range_of(value: Column, bounds: list, kind: str) -> Column:
+    """How many of the bounds lie below the value; 0 for a null."""
+    below = F.filter(F.array(*map(F.lit, sorted(set(bounds)))).cast(f"array<{kind}>"), lambda bound: bound < value.cast(kind))
+    return F.size(below)
 
 
 def hilbert_index(coordinates: list[Column], bits: int) -> Column:
@@ -84,11 +101,13 @@ def hilbert_shards(
     rows spreads over tasks and shards. Pass narrow rows (ids and metadata): they are sorted whole.
     """
     work = WorkFolder(rows.sparkSession, "hilbert")
-    numbers = [f"_n{i}" for i in range(len(dimensions))]
-    narrow = work.keep(rows.select("*", *(_as_number(rows, d).alias(n) for d, n in zip(dimensions, numbers))))
-    cuts = [i / (1 << bits) for i in range(1, 1 << bits)]
-    bounds = narrow.agg(*(F.percentile_approx(n, cuts, 1000).alias(n) for n in numbers)).first()
-    ranges = [_range_of(F.col(n), sorted(set(bounds[n] or []))) for n in numbers]
+    narrow = work.keep(rows)
+    numbers = [d for d in dimensions if isinstance(rows.schema[d].dataType, NumericType)]
+    bounds = _number_bounds(narrow, numbers, 1 << bits)
+    ranges = [
+        _range_of(F.col(d), bounds[d], "double") if d in bounds else _range_of(F.col(d), _text_bounds(narrow, d, 1 << bits, work), "string")
+        for d in dimensions
+    ]
     ordered = (
         narrow.withColumn("_curve", hilbert_index(ranges, bits))
         .repartitionByRange("_curve", *tie_break)
@@ -132,13 +151,18 @@ def document_shards(docs: DataFrame, shards: int, id_col: str = "doc_id", text_c
 
 
 def write_shards(docs: DataFrame, placed: DataFrame, path: str, id_col: str = "doc_id") -> None:
-    """Write the documents as ``shard=N`` folders of Parquet files, each file a run of slots."""
-    slots = placed.select(F.col(id_col).alias("_id"), "shard", "slot")
+    """Write the documents as ``shard=N`` folders of Parquet files, each file a run of slots.
+
+    A column of the documents that is itself called ``shard`` gives way to the folder's number.
+    """
+    slots = placed.select(F.col(id_col).alias("_id"), F.struct("shard", "slot").alias("_place"))
+    kept = [name for name in docs.columns if name != "shard"]
     (
         docs.join(slots, docs[id_col] == slots["_id"])
-        .drop("_id")
-        .repartitionByRange("shard", "slot")
-        .sortWithinPartitions("shard", "slot")
+        .select(*kept, F.col("_place.shard").alias("shard"), "_place")
+        .repartitionByRange("shard", "_place")
+        .sortWithinPartitions("shard", "_place")
+        .drop("_place")
         .write.partitionBy("shard")
         .parquet(path)
     )

@@ -25,7 +25,6 @@ from panelkit.llm.storage import WorkFolder
 
 BITS = 64
 SEGMENT_BITS = 3  # the last segment has the one bit that is left
-MAX_DISTANCE = 2
 SHINGLES_AT_ONCE = 1 << 16
 
 
@@ -151,8 +150,9 @@ def keep_one_of_each_group(
     are told apart by a key of their own, so no row goes because another one has the same id.
     """
     work = WorkFolder(docs.sparkSession, "near-copies")
-    stored = work.keep(docs.withColumn("_row", F.monotonically_increasing_id()))
-    key = F.struct(F.col(id_col).isNull().alias("no_id"), F.col(id_col).alias("id"), F.col("_row").alias("row"))
-    marked = near_duplicates(stored.withColumn("_key", key), shingle_words, "_key", text_col)
-    dropped = marked.where(F.col("_key.row") != F.col("component_id.row")).select(F.col("_key.row").alias("_row"))
-    return stored.join(dropped, "_row", "left_anti").select(*docs.columns)
+    stored = work.keep(docs.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("doc")))
+    doc_id = F.col("doc")[id_col]
+    key = F.struct(doc_id.isNull().alias("no_id"), doc_id.alias("id"), "row").alias("key")
+    marked = near_duplicates(stored.select(key, F.col("doc")[text_col].alias("text")), shingle_words, "key", "text")
+    dropped = marked.where(F.col("key.row") != F.col("component_id.row")).select("key.row")
+    return stored.join(dropped, "row", "left_anti").select("doc.*")

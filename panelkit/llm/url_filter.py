@@ -143,8 +143,11 @@ def judge_pages(pages: DataFrame, rules: list[Rule]) -> DataFrame:
     groups = known.where("root is not null and allows is not null").groupBy("root").agg(
         F.max("allows").alias("alias_allows")
     )
+    # Most pages have no alias; together in the join, they would all go to one task.
+    alone = judged.where("root is null").withColumn("alias_allows", F.lit(None).cast("boolean"))
+    linked = judged.where("root is not null").join(work.keep(groups), "root", "left")
     allows = F.coalesce("rule.allows", "alias_allows", F.lit(True))
-    return judged.join(groups, "root", "left").select(
+    return linked.unionByName(alone).select(
         "page_id",
         "host",
         "path",

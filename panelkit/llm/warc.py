@@ -47,7 +47,9 @@ def sha1_base32(payload: bytes) -> str:
     return base64.b32encode(hashlib.sha1(payload).digest()).decode()
 
 
-def page_record(page_id: int, url: str | None, payload: bytes, refers_to: int | None, date: str) -> Record:
+def page_record(
+    page_id: int | str | None, url: str | None, payload: bytes, refers_to: int | str | None, date: str
+) -> Record:
     """A response record with the whole payload, or a revisit of the page that has it."""
     http = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {len(payload)}\r\n\r\n"
     kind = "response" if refers_to is None else "revisit"
@@ -165,8 +167,9 @@ def read_indexed(target: str) -> Iterator[Record]:
             yield next(read_records(inflate([archive.read(size)])))
 
 
-def _page_of(name: str) -> int:
-    return int(name.removeprefix("<urn:page:").removesuffix(">"))
+def _page_of(name: str) -> int | None:
+    number = name.removeprefix("<urn:page:").removesuffix(">")
+    return None if number == "None" else int(number)
 
 
 def describe(record: Record) -> dict:
@@ -224,8 +227,7 @@ def write_archives(pages: DataFrame, folder: str, date: str, min_revisit_bytes:
             def records(row=row):
                 nonlocal left
                 while row is not None:
-                    original = None if pd.isna(row.refers_to) else int(row.refers_to)
-                    yield page_record(row.page_id, row.url, row.payload, original, date)
+                    yield page_record(row.page_id, row.url, row.payload, row.refers_to, date)
                     left -= len(row.payload)
                     row = next(rows, None) if left > 0 else None
 
@@ -233,7 +235,9 @@ def write_archives(pages: DataFrame, folder: str, date: str, min_revisit_bytes:
             write_stream(records(), path)
             yield pd.DataFrame({"path": [path]})
 
-    return with_originals(pages, min_revisit_bytes).mapInPandas(write, "path string")
+    # As text, ids stay exact beside null ones.
+    named = with_originals(pages, min_revisit_bytes).withColumns({c: F.col(c).cast("string") for c in ("page_id", "refers_to")})
+    return named.mapInPandas(write, "path string")
 
 
 def normalize_archives(archives: DataFrame, folder: str) -> DataFrame:
@@ -256,7 +260,7 @@ def read_archives(archives: DataFrame) -> DataFrame:
         for batch in batches:
             for path in batch["path"]:
                 rows = pd.DataFrame([describe(record) for record in read_indexed(path)])
-                yield rows.astype({"refers_to": "Int64"})
+                yield rows.astype({"page_id": "Int64", "refers_to": "Int64"})
 
     return archives.mapInPandas(read, RECORDS)
 
@@ -266,7 +270,8 @@ def archive_pages(pages: DataFrame, min_revisit_bytes: int = 0, date: str = "200
 
     ``pages`` has page_id, url and html; a null html is an empty payload. Of pages with equal payloads of
     at least ``min_revisit_bytes`` bytes, the one with the smallest id holds the payload and the others
-    refer to it. The normalised archives and their indexes stay in the shared folder.
+    refer to it. A page with a null id always holds its payload, and so do all rows that share the smallest id.
+    The normalised archives and their indexes stay in the shared folder.
     """
     spark: SparkSession = pages.sparkSession
     work = WorkFolder(spark, "warc")

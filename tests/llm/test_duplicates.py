@@ -5,6 +5,7 @@ import random
 import re
 
 import xxhash
+from pyspark.sql import functions as F
 
 from panelkit.llm import components, exact_dedup, simhash
 from panelkit.llm.storage import WorkFolder
@@ -92,14 +93,21 @@ def test_exact_duplicates_equal_grouping_by_text(spark):
     for i, text in texts.items():
         same = [j for j, other in texts.items() if other == text]
         expected.append((i, min(same), len(same), i == min(same), hashlib.sha256(text.encode()).hexdigest()))
-    for filter_bits in (exact_dedup.FILTER_BITS, 64):  # the small filter is full, the result stays
-        found = exact_dedup.exact_duplicates(docs, filter_bits=filter_bits)
+    for most_bits in (exact_dedup.FILTER_BITS, 64):  # the small filter is full, the result stays
+        found = exact_dedup.exact_duplicates(docs, most_bits=most_bits)
         assert sorted(tuple(r) for r in found.collect()) == sorted(expected)
-        kept = exact_dedup.drop_copies(docs, filter_bits=filter_bits)
+        kept = exact_dedup.drop_copies(docs, most_bits=most_bits)
         stays = {e[0] for e in expected if e[3]}
         assert sorted(map(repr, kept.collect())) == sorted(repr(r) for r in docs.collect() if r.doc_id in stays)
 
 
+def test_unique_rows_pass_the_filter_at_any_size(spark):
+    for rows in (20_000, 400_000):
+        keys = spark.range(rows + 1000).selectExpr("sha2(cast(id % {} AS string), 256) AS sha".format(rows))
+        suspects = keys.where(exact_dedup.repeated_key_test(keys)(F.col("sha"))).count()
+        assert 2000 <= suspects < 2000 + 0.05 * rows
+
+
 def test_repeated_rows_and_null_ids_leave_one_row(spark):
     docs = spark.createDataFrame([(1, "a", "en", "x")] * 3 + [(None, "a", None, None), (None, "b", None, None)], DOCS)
     found = exact_dedup.exact_duplicates(docs).collect()

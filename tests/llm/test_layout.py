@@ -72,11 +72,20 @@ def test_shards_are_even_and_gapless(spark, tmp_path):
     for r in out:
         data = (rows[r.doc_id][1] or "").encode()
         assert (r.size, r.text_crc32) == (len(data) + 8, zlib.crc32(data))
-    sharding.write_shards(docs.drop("shard").dropDuplicates(["doc_id"]), placed.dropDuplicates(["doc_id"]), str(tmp_path / "out"))
+    sharding.write_shards(docs.dropDuplicates(["doc_id"]), placed.dropDuplicates(["doc_id"]), str(tmp_path / "out"))
     assert spark.read.parquet(str(tmp_path / "out")).where("shard = 3").count() in (20, 21)
     assert sharding.document_shards(docs.limit(0), 24).count() == 0
 
 
+def test_shards_cover_few_sources_with_a_common_beginning(spark):
+    rows = [(i, f"https://crawl.example.org/dumps/{i % 40:03}", i * 7 % 1000) for i in range(8000)]
+    docs = spark.createDataFrame(rows, "doc_id long, source string, size long")
+    placed = sharding.hilbert_shards(docs, ["source", "size"], 16, ["doc_id"])
+    boxes = placed.groupBy("shard").agg(F.count_distinct("source").alias("sources"), (F.max("size") - F.min("size")).alias("width")).collect()
+    assert len(boxes) == 16 and max(b.sources for b in boxes) <= 20
+    assert sum(b.sources for b in boxes) / 16 <= 14 and sum(b.width for b in boxes) / 16 <= 450
+
+
 def test_normalised_archives_hold_the_same_records(tmp_path):
     records = [warc.page_record(i, f"http://a/{i}", bytes([i]) * i * 999, None if i % 3 else 0, "2020-01-01T00:00:00Z") for i in range(40)]
     source, target = str(tmp_path / "a.warc.gz"), str(tmp_path / "b.warc.gz")
@@ -101,6 +110,14 @@ def test_equal_payloads_become_revisits(spark):
     assert warc.archive_pages(pages.limit(0)).count() == 0
 
 
+def test_pages_with_null_and_repeated_ids(spark):
+    rows = [(None, "u", "same"), (2**60 + 1, "u", "same"), (2**60 + 1, "u", "same"), (2**60 + 3, "v", "same"), (None, None, None)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    found = sorted(((r.page_id or 0, r.record_type, r.refers_to) for r in warc.archive_pages(pages).collect()), key=str)
+    whole = [(0, "response", None)] * 2 + [(2**60 + 1, "response", None)] * 2
+    assert found == sorted([*whole, (2**60 + 3, "revisit", 2**60 + 1)], key=str)
+
+
 def test_aliases_share_a_decision_and_allow_comes_first(spark):
     rules = [Rule("allow", "com", "/"), Rule("block", "bad.com", "/en/"), Rule("block", "net", "/")]
     rows = [
