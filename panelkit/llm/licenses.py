@@ -1,7 +1,9 @@
 """Licence notices in documents, found by shared word sequences and measured by alignment.
 
-Word triples of a document, looked up by hash in an inverted index over the templates, point to
-places where a notice may stand. All triples count, as a short notice with a changed word shares few. There the template is aligned with the text, which tells how much of it occurs and where.
+Templates and documents are reduced to fingerprints by winnowing: of the hashed word triples in every window,
+the least one stays. Two texts with four words in a row in common therefore share a fingerprint. An inverted
+index over the templates' fingerprints points to places where a notice may stand. There the template is
+aligned with the text, which tells how much of it occurs and where.
 Words that tell similar licences apart, such as the version, must all be there, and no others of them.
 """
 
@@ -20,6 +22,7 @@ from panelkit.llm.characters import character_of_byte, lowered
 from panelkit.llm.license_templates import TELLING_PAIR, TELLING_WORDS, TEMPLATES
 
 SEQUENCE = 3  # words hashed together
+WINDOW = 2  # the shortest notices have no more than three triples
 MIN_COVERAGE = 0.8
 BAND = 3  # words that may be missing or added before the alignment leaves its band
 _WORD_BYTES = bytes(c if c >= 128 or chr(c).isalnum() else 32 for c in range(256))
@@ -40,6 +43,14 @@ def _hashes(words: np.ndarray) -> np.ndarray:
     return hashes
 
 
+def winnowed(hashes: np.ndarray, window: int = WINDOW) -> np.ndarray:
+    """Places of the hashes that are the least of some window, the last one among equals."""
+    if len(hashes) <= window:
+        return np.array([len(hashes) - 1 - int(np.argmin(hashes[::-1]))]) if len(hashes) else np.arange(0)
+    windows = np.lib.stride_tricks.sliding_window_view(hashes, window)[:, ::-1]
+    return np.unique(np.arange(len(windows)) + window - 1 - np.argmin(windows, axis=1))
+
+
 def align(template: list[int], words: list[int], diagonal: int) -> tuple[int, int, int]:
     """Best local alignment near a diagonal: (matched words, start, end) in ``words``.
 
@@ -75,7 +86,7 @@ def align(template: list[int], words: list[int], diagonal: int) -> tuple[int, in
 
 
 class TemplateIndex:
-    """Inverted index from hashes to templates and places in them."""
+    """Inverted index from fingerprints to templates and places in them."""
 
     def __init__(self, templates: dict[str, list[str]]):
         self.names = [name for name, texts in templates.items() for _ in texts]
@@ -91,8 +102,9 @@ class TemplateIndex:
         self.telling = [self.telling_in(words) for words in self.texts]
         self.places: dict[int, list[tuple[int, int]]] = defaultdict(list)
         for which, words in enumerate(self.texts):
-            for place, key in enumerate(_hashes(np.array(words))):
-                self.places[int(key)].append((which, place))
+            hashes = _hashes(np.array(words))
+            for place in winnowed(hashes).tolist():
+                self.places[int(hashes[place])].append((which, place))
         self.keys = np.array(sorted(self.places), dtype=np.uint64)
 
     def telling_in(self, words: list[int]) -> set[int]:
@@ -108,7 +120,8 @@ class TemplateIndex:
         number = self.number.get
         words = np.array([number(word, 0) for word in _words(text)], dtype=np.int64)
         hashes = _hashes(words)
-        shared = np.flatnonzero(np.isin(hashes, self.keys))
+        prints = winnowed(hashes)
+        shared = prints[np.isin(hashes[prints], self.keys)]
         if not len(shared):
             return []
         starts = {
@@ -156,8 +169,9 @@ def scan_licenses(
     """One row per notice: document id, ``license``, ``coverage``, ``start`` and ``end`` (characters).
 
     ``coverage`` is the share of the template's words that occur there in order, at least
-    ``min_coverage``; version numbers and words like "Lesser" must be the template's. Letter case, punctuation and white space do not count. Null and empty texts
-    have no notice; repeated rows are reported once each.
+    ``min_coverage``; version numbers and words like "Lesser" must be the template's. Letter case,
+    punctuation and white space do not count. Null and empty texts have no notice; repeated rows are
+    reported once each.
     """
 
     @F.pandas_udf(FOUND)

@@ -12,6 +12,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 ROUNDS = 8
+#: Assigned country calling codes: two of one digit, these of two digits, and all others of three.
+COUNTRY_CODE = (
+    "^(?:1|7|20|27|30|31|32|33|34|36|39|40|41|43|44|45|46|47|48|49|51|52|53|54|55|56|57|58"
+    r"|60|61|62|63|64|65|66|81|82|84|86|90|91|92|93|94|95|98|\d{3})"
+)
+TRUNK_ZERO, TRUNK_MARK = r"\(0\)", "(\uE000)"  # a zero only for calls within the country
 FIRST_DAY, DAYS = "1900-01-01", 73049  # up to 2099-12-31
 DAY_FACTORS = (17, 4297)  # their product is DAYS
 
@@ -172,11 +178,13 @@ def _card(value: Column, key: str, undo: bool) -> Column:
 
 
 def _phone(value: Column, key: str, undo: bool) -> Column:
-    """The country code stays, the digits after it change."""
-    code = F.regexp_extract(value, r"^\+\d{1,3}(?=\D)|^\+\d", 0)
-    rest = F.substr(value, F.length(code) + 1)
-    number = _permute_digits(F.regexp_replace(rest, r"\D", ""), "phone", key, undo)
-    return F.concat(code, F.transform(F.array(number), lambda n: _spell_like(n, rest))[0])
+    """The country code stays, the digits after it change, however they are grouped."""
+    spelling = F.regexp_replace(value, TRUNK_ZERO, TRUNK_MARK)
+    digits = F.regexp_replace(spelling, r"\D", "")
+    code = F.regexp_extract(digits, COUNTRY_CODE, 0)
+    number = _permute_digits(F.substr(digits, F.length(code) + 1), "phone", key, undo)
+    spelled = F.transform(F.array(number), lambda n: _spell_like(F.concat(code, n), spelling))[0]
+    return F.replace(spelled, F.lit(TRUNK_MARK), F.lit("(0)"))
 
 
 def _ipv4(value: Column, key: str, undo: bool) -> Column:

@@ -175,3 +175,44 @@ def test_cards_beside_other_numbers_and_phones_with_short_groups_are_replaced(sp
     assert first[:19].replace(" ", "") == second[:16] and first[19:] == " 12/27" and second[16:] == " 123"
     back = pseudonyms.pseudonymize(hidden.drop("replaced"), "key one", undo=True)
     assert [r.text for r in back.orderBy("id").collect()] == [t for t, *_ in texts]
+
+
+def test_equal_phone_numbers_stay_linked_however_they_are_written(spark):
+    # Invented numbers with country codes of one, two and three digits.
+    spellings = [
+        ["+1 (555) 555-0100", "+15555550100", "+1 555 555 0100"],
+        ["+33 1 23 45 67 89", "+33123456789", "+33 (0)1 23 45 67 89", "+33-123-456-789"],
+        ["+353 1 234 5678", "+35312345678"],
+    ]
+    docs = spark.createDataFrame([(i, t) for i, texts in enumerate(spellings) for t in texts], "id long, text string")
+    hidden = pseudonyms.pseudonymize(docs, "key one")
+    numbers = {i: set() for i in range(3)}
+    for row in hidden.collect():
+        numbers[row.id].add("".join(c for c in row.text.replace("(0)", "") if c.isdigit()))
+    for (found,), code, texts in zip(numbers.values(), ["1", "33", "353"], spellings):
+        assert found.startswith(code) and found != texts[1][1:]
+    back = pseudonyms.pseudonymize(hidden.drop("replaced"), "key one", undo=True)
+    assert sorted(r.text for r in back.collect()) == sorted(t for texts in spellings for t in texts)
+
+
+def test_winnowing_finds_edited_notices_that_a_full_alignment_finds():
+    rng = random.Random(4)
+    index = licenses.TemplateIndex(licenses.TEMPLATES)
+    expected = found = 0
+    for name, texts in licenses.TEMPLATES.items():
+        for template in texts:
+            for _ in range(8):
+                words = template.split()
+                for _ in range(rng.randrange(1 + len(words) // 8)):
+                    words[rng.randrange(len(words))] = rng.choice(["", "other", "the new"])
+                before = rng.choices(["some", "text", "of", "the", "file"], k=rng.randrange(9))
+                text = " ".join([*before, *words, "and", "more"])
+                numbers = [index.number.get(word, 0) for word in licenses._words(text)]
+                which = next(i for i, t in enumerate(index.texts) if t == [index.number[w] for w in licenses._words(template)])
+                wanted = index.texts[which]
+                everywhere = (licenses.align(wanted, numbers, at) for at in range(-3, len(numbers)))
+                matched, start, end = max(everywhere, key=lambda match: match[0])
+                if matched >= licenses.MIN_COVERAGE * len(wanted) and index.telling_in(numbers[start:end]) == index.telling[which]:
+                    expected += 1
+                    found += any(hit[0] == name for hit in index.find(text, licenses.MIN_COVERAGE))
+    assert expected > 150 and found >= 0.97 * expected
