@@ -8,6 +8,8 @@ values never share one, and who holds the key can undo them. Numbers that fail v
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -99,49 +101,53 @@ def _spell_like(digits: Column, original: Column) -> Column:
     return F.array_join(F.transform(F.split(original, ""), place), "")
 
 
-def _cards_in(groups: Column) -> Column:
-    """Card numbers in a row of digit groups, from left to right: first group, number of groups, text.
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """Apply ``use`` to a value that is computed once, however often ``use`` names it."""
+    return F.transform(F.array(value), use)[0]
 
-    Any run of whole groups may be one. Where valid ones overlap, 16 digits go first, then the longest.
-    Short groups count only if the row holds nothing else, or tables of small numbers would be changed.
-    """
 
-    def run(first: Column, count: Column) -> Column:
-        text = F.array_join(F.slice(groups, first + 1, count), "")
-        length = F.length(F.regexp_replace(text, r"\D", ""))
-        return F.struct(
-            (length != 16).alias("unusual"),
-            (-length).alias("shortness"),
-            first.alias("first"),
-            count.alias("count"),
-            text.alias("text"),
-        )
+def _run_text(groups: Column, first: Column, count: Column) -> Column:
+    """Text of up to PRINTED_GROUPS groups. Reads single items, as a slice would copy the whole row."""
+    return F.concat_ws("", *(F.when(count > k, F.get(groups, first + k)) for k in range(PRINTED_GROUPS)))
 
+
+def _card_marks(groups: Column) -> Column:
+    """Where the card numbers are in a row of digit groups: one byte a group.
+
+    A letter starts a card number and tells its number of groups (A one, B two), a hyphen continues
+    it, and a dot stands for a group outside. Any run of whole groups may be a card number. Where valid
+    ones overlap, 16 digits go first, then the longest, then the leftmost. Short groups count only if the
+    row holds nothing else, or tables of small numbers would be changed.
+    """
     size = F.size(groups)
-    firsts = F.sequence(F.lit(0), size - 1)
-    within = F.transform(
-        firsts,
-        lambda first: F.transform(
-            F.sequence(F.lit(1), F.least(F.lit(PRINTED_GROUPS), size - first)), lambda count: run(first, count)
-        ),
-    )
-    runs = F.concat(
-        F.array(run(F.lit(0), size)),
-        F.filter(F.flatten(within), lambda r: (r["count"] < size) & r["text"].rlike(PRINTED)),
-    )
 
-    def is_card(r: Column) -> Column:
-        fits = r["shortness"].between(-19, -13)
-        return F.when(fits, _luhn_sum(F.regexp_replace(r["text"], r"\D", "")) % 10 == 0).otherwise(False)
+    def run(first: Column, count: Column, text: Column) -> Column:
+        def described(digits: Column) -> Column:
+            length = F.length(digits)
+            valid = F.when(length.between(13, 19), _luhn_sum(digits) % 10 == 0).otherwise(False)
+            order = ((length != 16).alias("unusual"), (-length).alias("shortness"))
+            return F.when(valid, F.struct(*order, first.alias("first"), count.alias("count")))
+
+        return _once(F.regexp_replace(text, r"\D", ""), described)
+
+    def runs_from(first: Column) -> Column:
+        def printed(count: Column) -> Column:
+            return _once(
+                _run_text(groups, first, count), lambda text: F.when(text.rlike(PRINTED), run(first, count, text))
+            )
 
-    def add(kept: Column, r: Column) -> Column:
-        end = r["first"] + r["count"]
-        taken = F.exists(kept, lambda k: (k["first"] < end) & (r["first"] < k["first"] + k["count"]))
-        return F.when(taken, kept).otherwise(F.concat(kept, F.array(r)))
+        counts = F.filter(F.sequence(F.lit(1), F.lit(PRINTED_GROUPS)), lambda n: (n <= size - first) & (n < size))
+        return F.array_compact(F.transform(counts, printed))
 
-    valid = F.array_sort(F.filter(runs, is_card))
-    chosen = F.aggregate(valid, F.slice(runs, 1, 0), add)
-    return F.array_sort(F.transform(chosen, lambda r: F.struct(r["first"], r["count"], r["text"])))
+    def add(marks: Column, r: Column) -> Column:
+        place, count = r["first"] + 1, r["count"]
+        free = F.substr(marks, place, count) == F.repeat(F.lit("."), count).cast("binary")
+        mark = F.rpad(F.char(count + 64), count, F.lit("-")).cast("binary")
+        return F.when(free, F.overlay(marks, mark, place)).otherwise(marks)
+
+    whole = F.array_compact(F.array(run(F.lit(0), size, F.array_join(groups, ""))))
+    within = F.flatten(F.transform(F.sequence(F.lit(0), size - 1), runs_from))
+    return F.aggregate(F.array_sort(F.concat(whole, within)), F.repeat(F.lit("."), size).cast("binary"), add)
 
 
 def _digit_groups(value: Column) -> Column:
@@ -158,23 +164,19 @@ def _card_number(value: Column, key: str, undo: bool) -> Column:
 def _card(value: Column, key: str, undo: bool) -> Column:
     """Replace the card numbers in a row of digit groups; the other groups stay."""
 
-    def rebuilt(groups: Column, cards: Column) -> Column:
-        def end_of(card: Column) -> Column:
-            return F.coalesce(card["first"] + card["count"], F.lit(0))
-
-        def with_text_before(card: Column, i: Column) -> Column:
-            start = end_of(F.get(cards, i - 1))
-            before = F.array_join(F.slice(groups, start + 1, card["first"] - start), "")
-            return F.concat(before, _card_number(card["text"], key, undo))
+    def rebuilt(groups: Column, marks: Column) -> Column:
+        def part(group: Column, i: Column) -> Column:
+            mark = F.substr(marks, i + 1, F.lit(1)).cast("string")
+            count = F.ascii(mark) - 64
+            text = F.when(count == F.size(groups), value).otherwise(_run_text(groups, i, count))
+            card = _once(text, lambda number: _card_number(number, key, undo))
+            return F.when(mark == ".", group).when(mark == "-", "").otherwise(card)
 
-        rest = F.slice(groups, end_of(F.get(cards, F.size(cards) - 1)) + 1, F.size(groups))
-        return F.concat(F.array_join(F.transform(cards, with_text_before), ""), F.array_join(rest, ""))
+        return F.array_join(F.transform(groups, part), "")
 
-    changed = F.transform(
-        F.array(_digit_groups(value)),
-        lambda groups: F.transform(F.array(_cards_in(groups)), lambda cards: rebuilt(groups, cards))[0],
+    return _once(
+        _digit_groups(value), lambda groups: _once(_card_marks(groups), lambda marks: rebuilt(groups, marks))
     )
-    return changed[0]
 
 
 def _phone(value: Column, key: str, undo: bool) -> Column:
@@ -241,7 +243,8 @@ def pseudonymize(
     def changes(swap: Column) -> Column:
         """One, or the number of cards in a row of digit groups."""
         is_row = swap["old"].rlike(r"^\d[\d -]*$") & ~swap["old"].rlike(f"^(?:{DATE})$")
-        cards = F.when(is_row, F.size(_cards_in(_digit_groups(swap["old"])))).otherwise(1)
+        marks = _once(_digit_groups(swap["old"]), _card_marks).cast("string")
+        cards = F.when(is_row, F.length(F.regexp_replace(marks, "[^A-Z]", ""))).otherwise(1)
         return F.when(swap["old"] == swap["new"], 0).otherwise(cards)
 
     has_digits = F.coalesce(text.rlike(ANY), F.lit(False))

@@ -1,8 +1,10 @@
 """Toxicity, licence, benchmark and pseudonym scans on invented texts."""
 
 import random
+import re
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from panelkit.llm import decontamination, licenses, pseudonyms, toxicity
 from panelkit.llm.decontamination import PassageIndex, edit_budget, squeezed
@@ -216,3 +218,59 @@ def test_winnowing_finds_edited_notices_that_a_full_alignment_finds():
                     expected += 1
                     found += any(hit[0] == name for hit in index.find(text, licenses.MIN_COVERAGE))
     assert expected > 150 and found >= 0.97 * expected
+
+
+def luhn_valid(digits: str) -> bool:
+    doubled = [int(d) * (1 + i % 2) for i, d in enumerate(reversed(digits))]
+    return sum(d // 10 + d % 10 for d in doubled) % 10 == 0
+
+
+def cards_of_row(row: str) -> list[tuple[int, int]]:
+    """Start and end of the card numbers in a row of digit groups, found by trying all runs of groups."""
+    groups = [(m.start(), m.end()) for m in re.finditer(r"\d+", row)]
+    runs = []
+    for i in range(len(groups)):
+        for j in range(i, len(groups)):
+            parts = row[groups[i][0] : groups[j][1]].split(" ")
+            size = sum(map(len, parts))
+            printed = j - i < 5 and all(len(p) >= 4 for p in parts[:-1]) and len(parts[-1]) >= 3
+            if 13 <= size <= 19 and luhn_valid("".join(parts)) and (printed or j - i + 1 == len(groups)):
+                runs.append((size != 16, -size, i, j))
+    taken: set[int] = set()
+    found = []
+    for _, _, i, j in sorted(runs):
+        if taken.isdisjoint(range(i, j + 1)):
+            taken.update(range(i, j + 1))
+            found.append((groups[i][0], groups[j][1]))
+    return sorted(found)
+
+
+def test_rows_of_digit_groups_equal_a_plain_search_for_cards(spark):
+    # Random digits, made up for the test.
+    draw = random.Random(5)
+    rows = [
+        " ".join(str(draw.randrange(10 ** (size - 1), 10**size)) for size in draw.choices((4, 4, 4, 6, 5, 3, 2), k=n))
+        for n in [draw.randint(3, 14) for _ in range(400)]
+    ]
+    rows = [row for row in rows if len(re.sub(r"\D", "", row)) >= 13]
+    cards = {re.sub(r"\D", "", row[a:b]) for row in rows for a, b in cards_of_row(row)}
+    assert len(cards) > 50
+    texts = spark.createDataFrame([(text,) for text in [*rows, *sorted(cards)]], "text string")
+    hidden = pseudonyms.pseudonymize(texts.withColumn("old", F.col("text")), "key one")
+    found = {r["old"]: (r["text"], r["replaced"]) for r in hidden.collect()}
+    for row in rows:
+        expected = list(row)
+        for a, b in cards_of_row(row):
+            digits = iter(found[re.sub(r"\D", "", row[a:b])][0])
+            expected[a:b] = [next(digits) if mark.isdigit() else mark for mark in row[a:b]]
+        assert found[row][0] == "".join(expected)
+
+
+def test_a_row_of_ten_thousand_cards_is_replaced_in_one_go(spark):
+    card = "4111 1111 1111 1111"  # the customary test card
+    alone, row = (
+        pseudonyms.pseudonymize(spark.createDataFrame([(text,)], "text string"), "key one").first()
+        for text in (card, " ".join([card] * 10_000))
+    )
+    assert row["replaced"] == 10_000
+    assert row["text"] == " ".join([alone["text"]] * 10_000)
