@@ -14,7 +14,7 @@ import time
 import uuid
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelkit.operators.aggregates import (
@@ -262,10 +262,13 @@ def upsert_current(table: Editions, rows: DataFrame, panel: Panel = CARBON_PANEL
     merged with them, keeping the version of highest precedence, and only those years are replaced.
     Merging the same rows again leaves the table unchanged.
     """
-    incoming = stash(latest_versions(rows, panel, _carried(panel)), "incoming")
-    years = table.partition_values(incoming)
-    existing = table.read(values=years)
-    table.replace(incoming if existing is None else upsert_latest(existing, incoming, panel))
+    latest = latest_versions(rows, panel, _carried(panel))
+    if table.read() is None:
+        table.replace(latest)
+        return
+    incoming = stash(latest, "incoming")
+    existing = table.read(values=table.partition_values(incoming))
+    table.replace(upsert_latest(existing, incoming, panel))
 
 
 def _carried(panel: Panel) -> list[str]:
@@ -275,19 +278,27 @@ def _carried(panel: Panel) -> list[str]:
 def withdraw_release(release_id: int, silver: Editions, current: Editions, panel: Panel = CARBON_PANEL) -> None:
     """Take one release out of stored silver and the current panel.
 
-    Stored silver needs the release precedence columns. Only years with rows of the release are written anew,
-    and only cells that it had supplied are looked up again among the remaining rows. Each table changes all
-    at once, so the job can stop at any point and start again.
+def publication_month() -> Column:
+    """The month of ``published_at`` as text, for partitions that hold whole releases."""
+    return F.coalesce(F.date_format("published_at", "yyyy-MM"), F.lit("unpublished"))
+
+
+    Stored silver needs the release precedence columns. Only partitions with rows of the release are written
+    anew: few if silver is partitioned by :func:`publication_month`, almost all if by year, as a release re-sends
+    whole histories. Only cells that it had supplied are looked up again among the remaining rows. Each table
+    changes all at once, so the job can stop at any point and start again.
     """
     is_gone = F.col("release_id").eqNullSafe(F.lit(release_id))
-    years = silver.partition_values(silver.read().where(is_gone))
-    if years:
-        silver.replace(silver.read(values=years).where(~is_gone), years)
-    supplied = current.read().where(is_gone).select(panel.key, panel.period)
+    touched = silver.partition_values(silver.read().where(is_gone))
+    if touched:
+        silver.replace(silver.read(values=touched).where(~is_gone), touched)
+    # Stored, so that the planner sees how few cells there are and leaves silver where it is.
+    supplied = stash(current.read().where(is_gone).select(panel.key, panel.period), "supplied-cells")
     years = current.partition_values(supplied)
     if not years:
         return
-    published = silver.read(values=years).where(F.col("published_at").isNotNull())
+    remaining = silver.read(values=years if silver.by == current.by else None)
+    published = remaining.where(F.col("published_at").isNotNull())
     restored = latest_versions(published.join(supplied, [panel.key, panel.period], "left_semi"), panel, _carried(panel))
     current.replace(current.read(values=years).where(~is_gone).unionByName(restored), years)
 
@@ -300,6 +311,7 @@ __all__ = [
     "upsert_current",
     "write_file_status",
     "write_quarantine",
+    "publication_month",
     "refresh_all_layers",
     "refresh_gold_years",
     "refresh_silver",

@@ -6,6 +6,7 @@ import math
 from datetime import datetime
 
 import pytest
+from pyspark.sql import functions as F
 
 from panelkit.operators import change, emissions, versions
 from panelkit.operators.order_stats import rows_before
@@ -110,6 +111,16 @@ def test_withdrawn_release_gives_way_to_earlier_versions(spark, delivered, tmp_p
     assert current(before) == {"AAA": (3, 0.4), "BBB": (3, 0.1), "CCC": (3, 0.7)}  # whoever had opened it
 
 
+def test_withdrawal_leaves_other_months_of_publication(spark, delivered, tmp_path):
+    silver, panel = Editions(spark, str(tmp_path / "silver"), "month"), Editions(spark, str(tmp_path / "current"))
+    silver.replace(delivered.withColumn("month", F.when(F.col("release_id") == 3, "late").otherwise(jobs.publication_month())))
+    jobs.upsert_current(panel, silver.read())
+    before = silver.state()["folders"]
+    jobs.withdraw_release(3, silver, panel)
+    assert {r["iso_code"]: (r["release_id"], r["carbon_intensity"]) for r in panel.read().collect()} == {"AAA": (2, 0.4), "BBB": (2, 0.0)}
+    assert silver.state()["folders"] == {month: found for month, found in before.items() if month != "late"}
+
+
 def test_withdrawal_leaves_other_years_and_survives_a_stop(spark, delivered, tmp_path, monkeypatch):
     silver, panel = (Editions(spark, str(tmp_path / name)) for name in ("silver", "current"))
     silver.replace(delivered.where("release_id < 3"))
