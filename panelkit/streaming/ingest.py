@@ -102,8 +102,10 @@ def start_current_panel(
     def store(batch: DataFrame, batch_id: int) -> None:
         landed = open_tables()
         releases = landed.releases.select("release_id", "published_at")
-        files = accepted_files(landed.release_files, rules).join(releases, "release_id")
-        classified = classify_landed(batch, files.select("file_id", "release_id", "published_at"), rules, panel)
+        published = accepted_files(landed.release_files, rules).join(releases, "release_id")
+        # Stored, so that the planner sees how small the table is and need not shuffle the lines to meet it.
+        files = stash(published.select("file_id", "release_id", "published_at"), "published-files")
+        classified = classify_landed(batch, files, rules, panel)
         upsert_current(table, silver_rows(classified, rules, panel, extra=["release_id", "published_at"]), panel)
 
     return _start(stream, store, checkpoint, available_now)
