@@ -72,14 +72,17 @@ def start_silver_ingest(
 ) -> StreamingQuery:
     """Clean arriving lines into silver (by batch and year) and set dropped lines aside.
 
-    Each line is parsed once; both outputs are written from the stored classification.
+    Each line is parsed once; both outputs are written from the cached classification.
     """
 
     def store(batch: DataFrame, batch_id: int) -> None:
         files = accepted_files(open_tables().release_files, rules).select("file_id")
-        classified = stash(classify_landed(batch, files, rules, panel), "classified")
-        _write_batch(silver_rows(classified, rules, panel), silver_path, batch_id, [panel.period])
-        _write_batch(quarantined_rows(classified, RAW_COLUMNS), quarantine_path, batch_id)
+        classified = classify_landed(batch, files, rules, panel).persist()
+        try:
+            _write_batch(silver_rows(classified, rules, panel), silver_path, batch_id, [panel.period])
+            _write_batch(quarantined_rows(classified, RAW_COLUMNS), quarantine_path, batch_id)
+        finally:
+            classified.unpersist()
 
     return _start(stream, store, checkpoint, available_now)
 
