@@ -147,7 +147,9 @@ def development_paths(
     def at(year: int, measure: str):
         return F.max(F.when((F.col(panel.period) == year) & (F.col(measure) > 0), F.col(measure)))
 
-    changes = current.groupBy(panel.key).agg(
+    # Only these two years' versions need to be compared.
+    ends = current.where(F.col(panel.period).isin(start, end))
+    changes = ends.groupBy(panel.key).agg(
         *(F.log(at(end, measure) / at(start, measure)).alias(name) for name, measure in measures.items())
     )
     points = stash(changes.where(" and ".join(f"{name} is not null" for name in measures)), "development-paths")
