@@ -159,7 +159,7 @@ def append_silver_rows(
 
 
 def silver_of_files(silver: DataFrame, release_files: DataFrame, after=None, until=None) -> DataFrame:
-    """Silver rows whose file landed in ``(after, until]``."""
+    """Silver rows, or landed lines, whose file landed in ``(after, until]``."""
     files = files_landed(release_files, after, until).select("file_id")
     return silver.join(files, "file_id", "left_semi")
 
@@ -185,10 +185,13 @@ def refresh_gold_years(
     new_labels = labelled(new_rows, panel).select(panel.key, panel.group).distinct()
     grown = stash(new_labels.join(old_lookup, [panel.key, panel.group], "left_anti"), "new_labels")
     lookup = stash(old_lookup.unionByName(grown).distinct(), "lookup")
-    relabelled = silver.join(grown.select(panel.key).distinct(), panel.key, "left_semi")
     visible = new_rows.join(lookup.select(panel.key).distinct(), panel.key, "left_semi")
-    changed = visible.select(panel.period).union(relabelled.select(panel.period)).distinct()
-    years = sorted({r[0] for r in changed.collect()} | _unfinished_years(spark, paths))
+    changed = {r[0] for r in visible.select(panel.period).distinct().collect()}
+    # Years that change anyway need not be searched for codes with a new label.
+    others = silver.where(~F.col(panel.period).isin(sorted(changed)))
+    relabelled = others.join(grown.select(panel.key).distinct(), panel.key, "left_semi")
+    changed |= {r[0] for r in relabelled.select(panel.period).distinct().collect()}
+    years = sorted(changed | _unfinished_years(spark, paths))
     if not years:
         return []
     _note_unfinished(spark, paths, years)
@@ -275,14 +278,14 @@ def _carried(panel: Panel) -> list[str]:
     return [panel.label, *panel.measure_names, panel.group, "file_id", "line_number"]
 
 
-def withdraw_release(release_id: int, silver: Editions, current: Editions, panel: Panel = CARBON_PANEL) -> None:
-    """Take one release out of stored silver and the current panel.
-
 def publication_month() -> Column:
     """The month of ``published_at`` as text, for partitions that hold whole releases."""
     return F.coalesce(F.date_format("published_at", "yyyy-MM"), F.lit("unpublished"))
 
 
+def withdraw_release(release_id: int, silver: Editions, current: Editions, panel: Panel = CARBON_PANEL) -> None:
+    """Take one release out of stored silver and the current panel.
+
     Stored silver needs the release precedence columns. Only partitions with rows of the release are written
     anew: few if silver is partitioned by :func:`publication_month`, almost all if by year, as a release re-sends
     whole histories. Only cells that it had supplied are looked up again among the remaining rows. Each table
@@ -308,10 +311,10 @@ __all__ = [
     "append_silver_rows",
     "build_gold_from",
     "files_landed",
+    "publication_month",
     "upsert_current",
     "write_file_status",
     "write_quarantine",
-    "publication_month",
     "refresh_all_layers",
     "refresh_gold_years",
     "refresh_silver",
