@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from panelkit import catalog
-from panelkit.plans import jobs
+from panelkit.plans import jobs, layers
 from panelkit.plans.layers import LayerPaths, PanelLayers, write_bronze
 from panelkit.session import fresh_dir
 from panelkit.sources.editions import Editions
@@ -182,3 +182,18 @@ def test_gold_refresh_finishes_what_a_stopped_one_began(spark, monkeypatch):
     for name in ("gold_country", "gold_region", "gold_trends"):
         stored, full = (scan_parquet(spark, getattr(p, name)) for p in (paths, rebuilt))
         assert_same_rows(spark_rows(stored), spark_rows(full.select(*stored.columns)))
+
+
+def test_landed_lines_are_not_shuffled_to_meet_their_releases(spark, small):
+    files = spark.range(2000).selectExpr("id file_id", "id release_id", "'Entity' header_line", "timestamp_ntz'2020-01-01' landed_at")
+    releases = spark.range(2000).selectExpr("id release_id", "timestamp_ntz'2020-01-01' published_at")
+    lines = Landed.load(spark, small).area_reports
+    plan = PanelLayers(Landed(lines, files, releases)).silver_with_release()._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
+def test_codes_are_dealt_to_more_tasks_as_lines_grow(spark, small, monkeypatch):
+    monkeypatch.setattr(layers, "LINES_PER_TASK", 100)
+    panel = PanelLayers(Landed.load(spark, small))
+    assert panel.tasks == -(-panel.landed.area_reports.count() // 100)
+    assert f"{panel.tasks}), REPARTITION_BY_NUM" in panel.country_gold()._jdf.queryExecution().executedPlan().toString()
