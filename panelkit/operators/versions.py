@@ -140,22 +140,26 @@ def upsert_latest(
     return latest.select(*cols)
 
 
-def release_versions(rows: DataFrame, panel: Panel = CARBON_PANEL) -> DataFrame:
+def release_versions(rows: DataFrame, panel: Panel = CARBON_PANEL, bucket: str | None = None) -> DataFrame:
     """One row per ``(key, period, release)``: that release's version of the cell.
 
-    The version is the release's line with the greatest ``(file_id, line_number)``.
+    The version is the release's line with the greatest ``(file_id, line_number)``. With a ``bucket`` (``"day"``)
+    the rows are dealt by cell and publication bucket and keep it as ``_bucket``, so that
+    :func:`previous_versions` finds them in place and does not shuffle them again.
     """
-    carry = [*panel.measure_names]
-    packed = F.struct("file_id", "line_number", *carry)
-    per_release = rows.groupBy(panel.key, panel.period, "release_id").agg(
+    keys = [panel.key, panel.period]
+    if bucket:
+        keys.append("_bucket")
+        rows = rows.withColumn("_bucket", F.date_trunc(bucket, "published_at")).repartition(*keys)
+    packed = F.struct("file_id", "line_number", *panel.measure_names)
+    per_release = rows.groupBy(*keys, "release_id").agg(
         F.max(packed).alias("_v"), F.max("published_at").alias("published_at")
     )
     return per_release.select(
-        panel.key,
-        panel.period,
+        *keys,
         "release_id",
         "published_at",
-        *[F.col(f"_v.{c}").alias(c) for c in carry],
+        *[F.col(f"_v.{m}").alias(m) for m in panel.measure_names],
     )
 
 
@@ -186,30 +190,29 @@ def previous_versions(
 
     A cell re-sent by every release has as many versions as there are releases, so one window
     over a whole cell could hold a large share of all rows. The versions are split into time
-    buckets of publication (``date_trunc(bucket)``): ``lag`` runs within ``(cell, bucket)``; for
-    the first version of a bucket, the previous value is the last version of the nearest earlier
-    bucket, taken from a per-bucket ``max`` (an aggregate) and a window over the few buckets of a
-    cell. Adds ``_prev`` (struct of the measures, null when there is no earlier release).
+    buckets of publication (``date_trunc(bucket)``): ``lag`` runs within ``(cell, bucket)``. Only a
+    bucket's first version is left without a previous one. It is the last of the nearest earlier
+    bucket, found by a second ``lag`` over the first and last versions of the cell's buckets.
+    Adds ``_prev`` (struct of the measures, null when there is no earlier release).
     """
-    measures = panel.measure_names
     cell = [panel.key, panel.period]
-    b = versions.withColumn("_bucket", F.date_trunc(bucket, F.col("published_at")))
     order = ["published_at", "release_id"]
+    values = F.struct(*panel.measure_names)
+    if "_bucket" not in versions.columns:
+        versions = versions.withColumn("_bucket", F.date_trunc(bucket, "published_at"))
     in_bucket = Window.partitionBy(*cell, "_bucket").orderBy(*order)
-    values = F.struct(*[F.col(m) for m in measures])
-    b = b.withColumn("_prev_in_bucket", F.lag(values).over(in_bucket))
-
-    last_of_bucket = b.groupBy(*cell, "_bucket").agg(
-        F.max(F.struct(*order, values.alias("v"))).alias("_last")
-    )
-    across = Window.partitionBy(*cell).orderBy("_bucket")
-    carried = last_of_bucket.select(
-        *cell, "_bucket", F.lag(F.col("_last.v")).over(across).alias("_prev_bucket")
+    marked = versions.select(
+        "*", F.lag(values).over(in_bucket).alias("_prev"), F.lead("release_id").over(in_bucket).isNull().alias("_is_last")
+    )
+    marked = stash(marked.drop("_bucket"), "release-versions")
+    across = Window.partitionBy(*cell).orderBy(*order)
+    ends = marked.where(F.col("_prev").isNull() | F.col("_is_last"))
+    first = ends.withColumn("_before", F.lag(values).over(across)).where(F.col("_prev").isNull())
+    return (
+        marked.where(F.col("_prev").isNotNull())
+        .unionByName(first.withColumn("_prev", F.col("_before")).drop("_before"))
+        .drop("_is_last")
     )
-    joined = b.join(carried, [*cell, "_bucket"], "inner")
-    return joined.withColumn(
-        "_prev", F.coalesce(F.col("_prev_in_bucket"), F.col("_prev_bucket"))
-    ).drop("_bucket", "_prev_in_bucket", "_prev_bucket")
 
 
 def release_change_counts(versions: DataFrame, panel: Panel = CARBON_PANEL) -> DataFrame:

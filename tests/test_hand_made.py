@@ -167,3 +167,22 @@ def test_finer_buckets_count_the_same_rows(spark):
     df = spark.range(3000).selectExpr("id % 2 AS g", "cast(id * 7 % 500 AS double) / 500 AS v")
     coarse, fine = (sorted(rows_before(df, "g", "v", rows_per_bucket=n).collect()) for n in (10_000, 2))
     assert coarse == fine and len(fine) == 500
+
+
+def test_previous_versions_are_found_without_a_join(spark):
+    """Within a day and across days, for cells that releases skip too."""
+    # Made up for the test: (code, release, publication, intensity); two releases share a day, and release 4 a time.
+    delivered = [
+        ("AAA", 1, "2020-01-01 08:00", 1.0), ("AAA", 2, "2020-01-01 09:00", 2.0), ("AAA", 3, "2020-01-05 08:00", 2.0),
+        ("AAA", 4, "2020-01-05 08:00", 3.0), ("BBB", 2, "2020-01-01 09:00", 5.0), ("BBB", 4, "2020-01-05 08:00", 5.0),
+    ]
+    rows = spark.createDataFrame(
+        [(code, 2000, release, at, 1, 1, value, 1.0) for code, release, at, value in delivered],
+        "iso_code string, year int, release_id long, at string, file_id long, line_number long, carbon_intensity double, gdp_per_capita double",
+    ).withColumn("published_at", F.to_timestamp("at"))
+    found = versions.previous_versions(versions.release_versions(rows, bucket="day"))
+    previous = {(r.iso_code, r.release_id): r._prev and r._prev.carbon_intensity for r in found.collect()}
+    assert previous == {
+        ("AAA", 1): None, ("AAA", 2): 1.0, ("AAA", 3): 2.0, ("AAA", 4): 2.0, ("BBB", 2): None, ("BBB", 4): 5.0
+    }
+    assert "Join" not in found._jdf.queryExecution().executedPlan().toString()
