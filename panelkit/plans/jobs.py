@@ -221,10 +221,10 @@ def _note_unfinished(spark: SparkSession, paths: LayerPaths, years: list[int]) -
 
 
 def build_gold_from(
-    spark: SparkSession, silver: DataFrame, paths: LayerPaths, panel: Panel = CARBON_PANEL
+    spark: SparkSession, silver: DataFrame, paths: LayerPaths, panel: Panel = CARBON_PANEL, tasks: int | None = None
 ) -> None:
-    """Write the three gold tables from a silver DataFrame (its own label lookup)."""
-    cube = stash(panel_cube(silver, panel), "cube")
+    """Write the three gold tables from a silver DataFrame (its own label lookup), its rows dealt among ``tasks``."""
+    cube = stash(panel_cube(silver, panel, tasks), "cube")
     lookup = lookup_from_cube(cube, panel)
     write_gold(entity_means_from_cube(cube, lookup, panel), paths.gold_country, "gold_country", panel)
     write_gold(group_means_from_cube(cube, lookup, panel), paths.gold_region, "gold_region", panel)

@@ -197,3 +197,11 @@ def test_codes_are_dealt_to_more_tasks_as_lines_grow(spark, small, monkeypatch):
     panel = PanelLayers(Landed.load(spark, small))
     assert panel.tasks == -(-panel.landed.area_reports.count() // 100)
     assert f"{panel.tasks}), REPARTITION_BY_NUM" in panel.country_gold()._jdf.queryExecution().executedPlan().toString()
+
+
+def test_lines_are_dealt_among_tasks_before_they_are_summed(spark, small, monkeypatch):
+    monkeypatch.setattr(layers, "LINES_PER_TASK", 100)
+    panel = PanelLayers(Landed.load(spark, small))
+    plan = panel.cube._jdf.queryExecution().executedPlan().toString()
+    exchange = plan.index(f"{panel.tasks}), REPARTITION_BY_NUM")
+    assert "HashAggregate" in plan[:exchange] and "HashAggregate" not in plan[exchange:]
